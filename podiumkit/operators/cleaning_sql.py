@@ -81,13 +81,15 @@ athletes_clean AS (
 
 _MEDAL = r"NULLIF(lower(regexp_replace(medal, '^[\s\x{0b}\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\x{0b}\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g')), '')"
 
-RESULTS_CLEAN_CTE = f"""
-results_clean AS (
-    SELECT athlete_id, name, gender, discipline, event, medal, points,
+def clean_results_select(source: str, passthrough: tuple[str, ...] = ()) -> str:
+    """The eleven cleaned result columns of ``source``, after any ``passthrough`` columns."""
+    keep = "".join(f"{c}, " for c in passthrough)
+    return f"""
+    SELECT {keep}athlete_id, name, gender, discipline, event, medal, points,
            CASE WHEN points > 0 THEN 'Medalist' ELSE 'non-Medalist' END AS performance_result,
            position, games_year, season
     FROM (
-        SELECT
+        SELECT {keep}
             {valid_integer('athlete_id')} AS athlete_id,
             replace(as_name, '-', ' ') AS name,
             {whole_word('event', 'Men', 'Women')} AS gender,
@@ -98,9 +100,11 @@ results_clean AS (
             {valid_integer("replace(pos, '=', '')", 'INTEGER')} AS position,
             {_year('games')} AS games_year,
             {whole_word('games', 'Summer', 'Winter', 'Fall', 'Spring')} AS season
-        FROM (SELECT *, {_MEDAL} AS clean_medal FROM event_results)
-    )
-)"""
+        FROM (SELECT *, {_MEDAL} AS clean_medal FROM {source})
+    )"""
+
+
+RESULTS_CLEAN_CTE = f"results_clean AS ({clean_results_select('event_results')}\n)"
 
 ATHLETES_CLEAN = f"WITH {ATHLETES_CLEAN_CTE}\nSELECT * FROM athletes_clean"
 
@@ -108,21 +112,27 @@ QUARANTINE_ATHLETES = f"SELECT * FROM athlete_bios WHERE {valid_integer('athlete
 
 RESULTS_CLEAN = f"WITH {RESULTS_CLEAN_CTE}\nSELECT * FROM results_clean"
 
-MASTER_CTE = f"""
-master AS (
-    SELECT *,
+def master_select(results: str, passthrough: tuple[str, ...] = ()) -> str:
+    """Rows of ``results`` left-joined to ``athletes_clean`` with age, age group and BMI."""
+    keep = "".join(f"{c}, " for c in passthrough)
+    bmi = rounded_ratio("CAST(weight_kg AS BIGINT) * 10000", "CAST(height_cm AS BIGINT) * CAST(height_cm AS BIGINT)")
+    return f"""
+    SELECT {keep}athlete_id, name, gender, discipline, event, medal, points, performance_result,
+        position, games_year, season, height_cm, weight_kg, born_year, death_year, country, age,
         CASE WHEN age IS NULL THEN 'Unknown' WHEN age < 13 THEN '11-12' WHEN age < 20 THEN '13-19'
              WHEN age < 30 THEN '20-29' WHEN age < 40 THEN '30-39' WHEN age < 50 THEN '40-49'
              WHEN age < 60 THEN '50-59' WHEN age < 70 THEN '60-69' WHEN age < 80 THEN '70-79'
              ELSE '80+' END AS age_group,
-        {rounded_ratio('CAST(weight_kg AS BIGINT) * 10000', 'CAST(height_cm AS BIGINT) * CAST(height_cm AS BIGINT)')} AS bmi
+        {bmi} AS bmi
     FROM (
         SELECT r.*, a.height_cm, a.weight_kg, a.born_year, a.death_year, a.country,
                r.games_year - a.born_year AS age
-        FROM results_clean r
+        FROM {results} r
         LEFT JOIN athletes_clean a ON r.athlete_id = a.athlete_id
-    )
-)"""
+    )"""
+
+
+MASTER_CTE = f"master AS ({master_select('results_clean')}\n)"
 
 # The three shared definitions, ready to precede a query's final SELECT.
 MASTER_VIEWS = f"WITH {ATHLETES_CLEAN_CTE},\n{RESULTS_CLEAN_CTE},\n{MASTER_CTE}\n"
