@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podiumkit.operators import analytics, columns, master, quality, reports
+from podiumkit.operators import analytics, columns, identity, master, models, quality, reports
 from podiumkit.operators.cleaning import clean_athletes as _clean_athletes
 from podiumkit.operators.cleaning import clean_results as _clean_results
 from podiumkit.operators.cleaning import quarantine_athletes as _quarantine_athletes
@@ -172,6 +172,21 @@ def approx_median_age_by_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_median_age_by_games(master_of(spark, data_dir))
 
 
+def athlete_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids linked through a shared lower-cased name and birth year, chained into clusters."""
+    return identity.athlete_identity_clusters(athletes_clean_of(spark, data_dir))
+
+
+def medalist_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every master row scored with its fitted chance of a medal."""
+    return models.medalist_classifier(master_of(spark, data_dir))
+
+
+def impute_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned athletes with missing height and weight estimated."""
+    return models.impute_measurements(athletes_clean_of(spark, data_dir))
+
+
 # Audits, profiles and previews.
 
 
