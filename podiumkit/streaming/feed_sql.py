@@ -1,7 +1,8 @@
 """The final results of the live-feed streams stated in DuckDB SQL, for the tests.
 
 A stream's final result after the whole feed has been processed is a plain
-function of the feed table, which is what these queries state.
+function of the feed table, which is what these queries state.  A message is
+its earliest copy: its arrival and, should copies ever disagree, its content.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ _RAW = ("games", "event", "pos", "medal", "as_name", "athlete_id", "noc", "disci
 MESSAGES_CTE = (
     """
 messages AS (
-    SELECT msg_id, any_value(sent_at) AS sent_at, min(landed_at) AS arrived_at, """
-    + ", ".join(f"any_value({c}) AS {c}" for c in _RAW)
-    + """,
-           epoch_us(min(landed_at)) - epoch_us(any_value(sent_at)) AS delay_us
-    FROM result_feed GROUP BY msg_id
+    SELECT *, epoch_us(arrived_at) - epoch_us(sent_at) AS delay_us FROM (
+        SELECT msg_id, arg_min_null(sent_at, landed_at) AS sent_at, min(landed_at) AS arrived_at, """
+    + ", ".join(f"arg_min_null({c}, landed_at) AS {c}" for c in _RAW)
+    + """
+        FROM result_feed GROUP BY msg_id
+    )
 ),
 on_time AS (SELECT * FROM messages WHERE delay_us <= 3600000000),
 clean_feed AS ("""
