@@ -3,11 +3,11 @@
 The feed delivers some messages more than once.  A message's copies share
 ``msg_id``, ``sent_at`` and content; its arrival is its earliest
 ``landed_at``, and it is late when it arrives more than an hour after it was
-sent.  The ingest keeps one row per message with a keyed stateful operator:
-per ``msg_id`` it emits the earliest copy of the first micro-batch that holds
-the message and remembers the id, so later copies add nothing.  The state of
-an id is dropped once the ``landed_at`` watermark has passed its arrival by
-``retention``, which bounds the state by the rate of new messages.
+sent.  The ingest keeps one row per message: copies within a micro-batch are
+reduced to the earliest per ``msg_id``, and Spark's streaming deduplication
+remembers every id it has passed, so copies in later micro-batches add
+nothing.  An id is forgotten once the ``landed_at`` watermark has passed its
+arrival by ``retention``, which bounds the state by the rate of new messages.
 
 Each micro-batch is then split: on-time messages are cleaned exactly as
 batch results are and appended to the results table; late ones go to the
@@ -20,11 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from podiumkit import schemas
 from podiumkit.functions.numeric import int_div
@@ -43,9 +44,6 @@ ARRIVALS = T.StructType(
     + list(schemas.EVENT_RESULTS.fields)
 )
 
-_SEEN = T.StructType([T.StructField("arrived_ms", T.LongType(), False)])
-
-
 def read_feed_stream(
     spark: SparkSession,
     folder: str,
@@ -61,50 +59,41 @@ def read_feed_stream(
     return reader.parquet(folder)
 
 
-def _interval_ms(text: str) -> int:
-    number, unit = text.split()
-    factor = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(float(number) * factor * 1000)
+def earliest_copies():
+    """A ``mapInArrow`` function keeping, per ``msg_id``, the copy with the earliest ``landed_at``.
 
+    It runs once per partition of a micro-batch on Arrow data, vectorised:
+    the partition is ordered by (msg_id, landed_at) and the first row of each
+    id is kept.  It is built here so that it travels to the executors by value.
+    """
 
-def _first_copy(retention_ms: int):
-    def keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
+    def keep_earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
+        if not tables:
             return
-        if state.exists:
-            return
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-        first = rows.loc[[rows["landed_at"].idxmin()]]
-        arrived_ms = int(pd.Timestamp(first["landed_at"].iloc[0]).value // 1_000_000)
-        state.update((arrived_ms,))
-        state.setTimeoutTimestamp(arrived_ms + retention_ms)
-        out = first.rename(columns={"landed_at": "arrived_at"})
-        yield out[ARRIVALS.fieldNames()]
+        table = pa.concat_tables(tables) if len(tables) > 1 else tables[0]
+        order = pc.sort_indices(table, sort_keys=[("msg_id", "ascending"), ("landed_at", "ascending")])
+        table = table.take(order)
+        ids = table.column("msg_id").to_numpy(zero_copy_only=False)
+        first = np.ones(len(ids), dtype=bool)
+        first[1:] = ids[1:] != ids[:-1]
+        yield from table.filter(pa.array(first)).to_batches(max_chunksize=10_000)
 
-    return keep_first
+    return keep_earliest
 
 
-def first_arrivals(feed: DataFrame, retention: str = "3 days", disorder: str = "15 minutes") -> DataFrame:
+def first_arrivals(feed: DataFrame, retention: str = "3 days") -> DataFrame:
     """One row per message, its earliest copy, with ``arrived_at``; later copies are dropped.
 
-    ``disorder`` is how far ``landed_at`` may run backwards in the stream;
-    ``retention`` is how long after its arrival a message id is remembered.
+    Copies of a message that land in the same micro-batch meet in one
+    partition after a hash repartition on ``msg_id`` and are reduced to the
+    earliest there.  Spark's streaming deduplication then remembers each id
+    for ``retention`` of landing time, so copies in later micro-batches,
+    which land later, add nothing.
     """
-    return (
-        feed.withWatermark("landed_at", disorder)
-        .groupBy("msg_id")
-        .applyInPandasWithState(
-            _first_copy(_interval_ms(retention)),
-            outputStructType=ARRIVALS,
-            stateStructType=_SEEN,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+    collapsed = feed.repartition("msg_id").mapInArrow(earliest_copies(), feed.schema)
+    first = collapsed.withWatermark("landed_at", retention).dropDuplicatesWithinWatermark(["msg_id"])
+    return first.withColumnRenamed("landed_at", "arrived_at").select(*ARRIVALS.fieldNames())
 
 
 def delay_seconds():
