@@ -61,9 +61,13 @@ EVENT_NAME = r"(.*), "
 # Integer text: an optional sign and ASCII digits.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
-# White space stripped around a medal: ASCII, Unicode separators, the
-# information separators and the next-line character.
-OUTER_SPACE = r"^[\s\p{Z}\x1c-\x1f\x85]+|[\s\p{Z}\x1c-\x1f\x85]+$"
+# White space stripped around a medal: ASCII white space, the information
+# separators, next line, and the Unicode space and line/paragraph separators.
+OUTER_SPACE = (
+    " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Medal points: gold 3, silver 2, bronze 1; anything else scores 0.
 MEDAL_POINTS = {"gold": 3, "silver": 2, "bronze": 1}

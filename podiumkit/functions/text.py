@@ -147,7 +147,7 @@ def event_name(c: Column | str) -> Column:
 
 def normalize_medal(c: Column | str) -> Column:
     """Medal text with surrounding white space removed, lower-cased; empty is NULL."""
-    return empty_to_null(F.lower(F.regexp_replace(_col(c), P.OUTER_SPACE, "")))
+    return empty_to_null(F.lower(F.btrim(_col(c), F.lit(P.OUTER_SPACE))))
 
 
 def medal_points(medal: Column | str) -> Column:

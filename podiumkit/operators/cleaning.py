@@ -62,17 +62,21 @@ def quarantine_athletes(bios: DataFrame) -> DataFrame:
     return malformed_ids(bios).select(*schemas.ATHLETE_BIOS.fieldNames())
 
 
-def clean_results_columns(strict_season: bool = False) -> list:
-    """The eleven typed result columns as expressions over the raw result columns."""
-    medal = X.normalize_medal("medal")
-    points = X.medal_points(medal)
+def clean_results_columns(strict_season: bool = False, medal: str = "medal") -> list:
+    """The eleven typed result columns as expressions over the raw result columns.
+
+    ``medal`` names a column that already holds the normalised medal, when
+    the caller has computed it in an earlier projection.
+    """
+    clean_medal = F.col(medal) if medal != "medal" else X.normalize_medal("medal")
+    points = X.medal_points(clean_medal)
     return [
         X.athlete_id("athlete_id").alias("athlete_id"),
         X.clean_name("as_name", "-").alias("name"),
         X.gender("event").alias("gender"),
         X.discipline("discipline").alias("discipline"),
         X.event_name("event").alias("event"),
-        medal.alias("medal"),
+        clean_medal.alias("medal"),
         points.alias("points"),
         X.performance_result(points).alias("performance_result"),
         X.position("pos").alias("position"),
@@ -81,6 +85,16 @@ def clean_results_columns(strict_season: bool = False) -> list:
     ]
 
 
+def with_clean_medal(results: DataFrame, name: str = "_clean_medal") -> DataFrame:
+    """Adds the normalised medal as a column, so the points and the flag reuse it.
+
+    Spark does not merge a projection into the next one when that would
+    evaluate a costly expression more than once, so the medal is normalised
+    once per row instead of once per branch of the points expression.
+    """
+    return results.select("*", X.normalize_medal("medal").alias(name))
+
+
 def clean_results(results: DataFrame, strict_season: bool = False) -> DataFrame:
     """Typed results: one row per raw row, repeats too; a malformed id becomes NULL."""
-    return results.select(*clean_results_columns(strict_season))
+    return with_clean_medal(results).select(*clean_results_columns(strict_season, "_clean_medal"))

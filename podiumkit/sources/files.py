@@ -45,14 +45,29 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spreads a table over at least ``min_partitions`` tasks when its scan yields fewer.
+
+    A raw table held in one small file with one row group scans as a single
+    task, which would parse every row on one core.  Large inputs have a
+    split per file block and are returned untouched, so this never adds a
+    shuffle where the scan is already parallel.  ``min_partitions`` defaults
+    to the cluster's default parallelism.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
 def read_athlete_bios(spark: SparkSession, path: str) -> DataFrame:
     """Raw biographies, sixteen text columns."""
     return read_parquet(spark, path, schemas.ATHLETE_BIOS)
 
 
 def read_event_results(spark: SparkSession, path: str) -> DataFrame:
-    """Raw results, eight text columns."""
-    return read_parquet(spark, path, schemas.EVENT_RESULTS)
+    """Raw results, eight text columns, spread over the cluster when the file is small."""
+    return spread(read_parquet(spark, path, schemas.EVENT_RESULTS))
 
 
 def read_result_feed(spark: SparkSession, path: str) -> DataFrame:

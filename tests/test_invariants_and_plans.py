@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from podiumkit import schemas
 from podiumkit.operators import reports
 from podiumkit.operators.cleaning import clean_athletes, clean_results, quarantine_athletes
 from podiumkit.operators.master import build_master
 from podiumkit.plans import jobs
+from podiumkit.sources import files
 
 
 def plan_text(df) -> str:
@@ -84,12 +86,21 @@ def test_a_repeated_athlete_doubles_its_results(spark):
 
 
 def test_cleaning_plans_have_no_shuffle_and_no_python(spark, small):
-    for df in (jobs.clean_athletes(spark, small), jobs.clean_results(spark, small)):
+    bios = files.read_parquet(spark, files.table_path(small, "athlete_bios"), schemas.ATHLETE_BIOS)
+    results = files.read_parquet(spark, files.table_path(small, "event_results"), schemas.EVENT_RESULTS)
+    for df in (clean_athletes(bios), clean_results(results)):
         text = plan_text(df)
         assert "Exchange" not in text
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_spread_only_touches_inputs_with_too_few_partitions(spark, small):
+    results = files.read_parquet(spark, files.table_path(small, "event_results"), schemas.EVENT_RESULTS)
+    assert files.spread(results, 4).rdd.getNumPartitions() == 4
+    many = results.repartition(6)
+    assert files.spread(many, 4) is many
+
+
 def test_reports_run_without_python_and_prune_columns(spark, small):
     df = jobs.year_total_points(spark, small)
     text = plan_text(df)
