@@ -12,6 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,7 +47,11 @@ def medal_model(max_iter: int = 200) -> Pipeline:
     medalists overall and within every category of every one-hot input, so
     the mean predicted chance matches the medal share of each discipline.
     """
-    indexers = [StringIndexer(inputCol=f"{c}_cat", outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=[f"{c}_cat" for c in CATEGORICAL],
+        outputCols=[f"{c}_idx" for c in CATEGORICAL],
+        handleInvalid="keep",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL],
         outputCols=[f"{c}_vec" for c in CATEGORICAL],
@@ -57,13 +62,22 @@ def medal_model(max_iter: int = 200) -> Pipeline:
     regression = LogisticRegression(
         featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.0, tol=1e-8
     )
-    return Pipeline(stages=[*indexers, encoder, assembler, regression])
+    return Pipeline(stages=[indexer, encoder, assembler, regression])
 
 
 def medalist_classifier(master: DataFrame, max_iter: int = 200) -> DataFrame:
-    """Every master row with ``medal_prob``, the fitted chance that the entry is a medal."""
+    """Every master row with ``medal_prob``, the fitted chance that the entry is a medal.
+
+    The training rows are persisted (memory, spilling to disk) while the
+    optimiser makes its passes, and released once the model is fitted; the
+    scoring pass reads the master rows again.
+    """
     inputs = _model_inputs(master)
-    fitted = medal_model(max_iter).fit(inputs)
+    inputs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = medal_model(max_iter).fit(inputs)
+    finally:
+        inputs.unpersist()
     scored = fitted.transform(inputs)
     prob = vector_to_array(F.col("probability"))[1]
     return scored.select(*master.columns, prob.cast("double").alias("medal_prob"))
