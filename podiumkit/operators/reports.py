@@ -113,7 +113,7 @@ def restrict_to(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> Data
 
     ``keys`` must be small and bounded, such as a top-k list; it is broadcast.
     """
-    return df.join(F.broadcast(keys), on, "left_semi")
+    return df.join(F.broadcast(keys), on, "left_semi").select(*df.columns)
 
 
 def pivot_medals(podium_by_country: DataFrame, labels: Sequence[str] = P.AGE_LABELS + (P.UNKNOWN_AGE,)) -> DataFrame:

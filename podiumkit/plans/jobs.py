@@ -10,16 +10,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podiumkit import schemas
 from podiumkit.operators import analytics, columns, identity, master, models, quality, reports
 from podiumkit.operators.cleaning import clean_athletes as _clean_athletes
 from podiumkit.operators.cleaning import clean_results as _clean_results
 from podiumkit.operators.cleaning import quarantine_athletes as _quarantine_athletes
+from podiumkit.operators.cleaning import valid_ids as _valid_ids
 from podiumkit.plans import pipeline
 from podiumkit.session import run_folder
 from podiumkit.sources import files
 
 BIOS, RESULTS, FEED = "athlete_bios", "event_results", "result_feed"
 
+# The cleaned athlete columns that the reports use.
+KEPT_ATHLETE_COLUMNS = (
+    "athlete_id", "name", "sex", "noc", "height_cm", "weight_kg", "born_date", "death_date",
+    "born_year", "death_year", "city", "region", "country",
+)
+# Biography text that the cleaning has parsed, or never uses.
+DROPPED_BIO_COLUMNS = (
+    "roles", "full_name", "used_name", "born", "died", "measurements", "affiliations",
+    "nick_petnames", "titles", "other_names", "nationality", "original_name", "name_order",
+)
+
 
 def bios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw biographies of a data folder."""
@@ -244,6 +257,83 @@ def athletes_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.athletes_quality_summary(bios(spark, data_dir))
 
 
+# Sources, sinks and projections.
+
+
+def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw results read from Parquet with the declared all-string schema."""
+    return results(spark, data_dir)
+
+
+def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned results written as Parquet, replacing earlier output, and read back."""
+    path = f"{run_folder(spark, 'sink_parquet')}/results_clean"
+    files.write_parquet(results_clean_of(spark, data_dir), path)
+    return files.read_parquet(spark, path, schemas.RESULTS_CLEAN)
+
+
+def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned results written as CSV with a header row, and read back with their schema."""
+    path = f"{run_folder(spark, 'sink_csv')}/results_clean"
+    files.write_csv(results_clean_of(spark, data_dir), path)
+    return files.read_csv(spark, path, schemas.RESULTS_CLEAN)
+
+
+def select_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight raw result columns."""
+    return columns.select_results(results(spark, data_dir))
+
+
+def keep_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned athletes kept to the thirteen columns the reports use, in order."""
+    return columns.keep_columns(athletes_clean_of(spark, data_dir), KEPT_ATHLETE_COLUMNS)
+
+
+def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw biographies without the text columns that the cleaning has parsed or never uses."""
+    return columns.drop_columns(bios(spark, data_dir), DROPPED_BIO_COLUMNS)
+
+
+def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw results under their original spreadsheet headers."""
+    return columns.with_original_headers(results(spark, data_dir), schemas.RESULT_HEADERS)
+
+
+def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw results with the id as a 64-bit integer and the position as an integer; other text kept."""
+    return columns.coerce_types(results(spark, data_dir), {"athlete_id": "bigint", "pos": "int"})
+
+
+def valid_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw biographies whose id is a valid integer, all columns unchanged."""
+    return _valid_ids(bios(spark, data_dir))
+
+
+def filter_games_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master rows of the 2022 Games."""
+    return reports.for_year(master_of(spark, data_dir), 2022)
+
+
+def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned result with its athlete's height, weight, birth and death years and country."""
+    return master.join_athletes(
+        results_clean_of(spark, data_dir), athletes_clean_of(spark, data_dir), "left", schemas.MASTER_ATHLETE_COLUMNS
+    )
+
+
+def join_semi_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2022 podium rates by country and age group of the ten leading countries only."""
+    table = master_of(spark, data_dir)
+    podium = reports.podium_rate_by_country(reports.for_year(table, 2022))
+    return reports.restrict_to(podium, reports.top_countries(table, 2022, 10).select("country"), "country")
+
+
+def pivot_medals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country by age-group matrix of 2022 medal appearances, every age group a column."""
+    podium = reports.podium_rate_by_country(reports.for_year(master_of(spark, data_dir), 2022))
+    return reports.pivot_medals(podium.filter(podium["country"].isNotNull()))
+
+
 # Publishing.
 
 
