@@ -81,6 +81,7 @@ athletes_clean AS (
 
 _MEDAL = r"NULLIF(lower(regexp_replace(medal, '^[\s\x{0b}\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\x{0b}\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g')), '')"
 
+
 def clean_results_select(source: str, passthrough: tuple[str, ...] = ()) -> str:
     """The eleven cleaned result columns of ``source``, after any ``passthrough`` columns."""
     keep = "".join(f"{c}, " for c in passthrough)
@@ -112,6 +113,7 @@ QUARANTINE_ATHLETES = f"SELECT * FROM athlete_bios WHERE {valid_integer('athlete
 
 RESULTS_CLEAN = f"WITH {RESULTS_CLEAN_CTE}\nSELECT * FROM results_clean"
 
+
 def master_select(results: str, passthrough: tuple[str, ...] = ()) -> str:
     """Rows of ``results`` left-joined to ``athletes_clean`` with age, age group and BMI."""
     keep = "".join(f"{c}, " for c in passthrough)

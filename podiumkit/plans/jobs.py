@@ -2,8 +2,11 @@
 
 The folder holds ``athlete_bios.parquet``, ``event_results.parquet`` and
 ``result_feed.parquet``.  Every job reads the whole tables with declared
-schemas and returns a DataFrame; jobs that publish output write it under a
-fresh folder inside the shared ``spark.checkpoint.dir``.
+schemas and returns a DataFrame.  The cleaning, master and report jobs also
+publish their table into its layer (clean, quarantine or transformed) under
+a stable root for the data folder, inside the shared ``spark.checkpoint.dir``,
+replacing the earlier output; they return the rows read back.  Other jobs
+that write use a fresh folder there for each run.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from podiumkit.operators.cleaning import clean_results as _clean_results
 from podiumkit.operators.cleaning import quarantine_athletes as _quarantine_athletes
 from podiumkit.operators.cleaning import valid_ids as _valid_ids
 from podiumkit.plans import pipeline
-from podiumkit.session import run_folder
+from podiumkit.session import layers_root, run_folder
 from podiumkit.sources import files
 
 BIOS, RESULTS, FEED = "athlete_bios", "event_results", "result_feed"
@@ -56,27 +59,40 @@ def master_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.build_master(results_clean_of(spark, data_dir), athletes_clean_of(spark, data_dir))
 
 
+def published(spark: SparkSession, data_dir: str, layer: str, name: str, df: DataFrame) -> DataFrame:
+    """Writes a table into its layer under the data folder's layer root and reads it back."""
+    path = pipeline.layer_path(layers_root(spark, data_dir), layer, name)
+    files.write_parquet(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 # Cleaning and the master table.
 
 
 def clean_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed athletes from biographies with a valid id."""
-    return athletes_clean_of(spark, data_dir)
+    """Typed athletes from biographies with a valid id, published with the quarantined rest."""
+    raw = bios(spark, data_dir)
+    published(spark, data_dir, pipeline.QUARANTINE, "athletes_quarantine", _quarantine_athletes(raw))
+    return published(spark, data_dir, pipeline.CLEAN, "athletes_clean", _clean_athletes(raw))
 
 
 def quarantine_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Biographies set aside for a missing or malformed id."""
-    return _quarantine_athletes(bios(spark, data_dir))
+    """Biographies set aside for a missing or malformed id, published unchanged."""
+    return published(spark, data_dir, pipeline.QUARANTINE, "athletes_quarantine", _quarantine_athletes(bios(spark, data_dir)))
 
 
 def clean_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed results, one per raw row."""
-    return results_clean_of(spark, data_dir)
+    """Typed results, one per raw row, published to the clean layer."""
+    return published(spark, data_dir, pipeline.CLEAN, "results_clean", results_clean_of(spark, data_dir))
 
 
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every result with its athlete's physique, birth data, age, age group and BMI."""
-    return master_of(spark, data_dir)
+    """Every result with its athlete's physique, birth data, age, age group and BMI, published."""
+    return published(spark, data_dir, pipeline.TRANSFORMED, "master", master_of(spark, data_dir))
+
+
+def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return published(spark, data_dir, pipeline.TRANSFORMED, name, pipeline.REPORTS[name](master_of(spark, data_dir)))
 
 
 def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,24 +114,28 @@ def gender_sex_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_total_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Medal points per Games year and age group."""
-    return reports.year_total_points(master_of(spark, data_dir))
+    """Medal points per Games year and age group, published to the transformed layer."""
+    return _report(spark, data_dir, "year_total_points")
 
 
 def podium_rate_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.podium_rate_by_age(master_of(spark, data_dir))
+    """Entries, medals and medal percentage per Games year and age group, published."""
+    return _report(spark, data_dir, "podium_rate_by_age")
 
 
 def podium_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.podium_rate_by_country(master_of(spark, data_dir))
+    """The same per Games year, birth country and age group, published."""
+    return _report(spark, data_dir, "podium_rate_by_country")
 
 
 def podium_rate_by_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.podium_rate_by_discipline(master_of(spark, data_dir))
+    """The same per Games year, age group and discipline, published."""
+    return _report(spark, data_dir, "podium_rate_by_discipline")
 
 
 def physical_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.physical_stats(master_of(spark, data_dir))
+    """Height and weight means and deviations per year, discipline and flag, published."""
+    return _report(spark, data_dir, "physical_stats")
 
 
 def medals_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,8 +358,8 @@ def pivot_medals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole batch run into a fresh root; returns rows per published table."""
-    root = run_folder(spark, "publish_layers")
+    """The whole batch run into the data folder's layer root; returns rows per published table."""
+    root = layers_root(spark, data_dir)
     return pipeline.run_pipeline(spark, bios(spark, data_dir), results(spark, data_dir), root)
 
 

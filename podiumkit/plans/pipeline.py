@@ -13,7 +13,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from podiumkit import schemas
 from podiumkit.operators import reports
@@ -33,15 +32,6 @@ REPORTS = {
     "physical_stats": reports.physical_stats,
 }
 
-PUBLISHED_SCHEMA = T.StructType(
-    [
-        T.StructField("layer", T.StringType(), True),
-        T.StructField("table_name", T.StringType(), True),
-        T.StructField("row_count", T.LongType(), True),
-    ]
-)
-
-
 def layer_path(root: str, layer: str, name: str) -> str:
     """Location of a published table: ``root/layer/name``."""
     return f"{root.rstrip('/')}/{layer}/{name}"
@@ -103,7 +93,7 @@ def published_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-# CSV exports: folder name -> (schema, function of the clean tables and master).
+# The folders written by the CSV export.
 CSV_EXPORTS = ("athletes_clean", "results_clean", "year_total_points", "podium_rate_by_country", "physical_stats")
 
 

@@ -7,6 +7,8 @@ must be shared storage (HDFS, S3, ...), never a machine-local path.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,3 +58,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/podiumkit/{job}/{uuid.uuid4().hex}"
+
+
+def layers_root(spark: SparkSession, data_dir: str) -> str:
+    """The stable root of the layers published from one data folder.
+
+    Every run from the same folder writes to the same root, so a rerun
+    replaces the earlier output of each table it publishes.
+    """
+    name = re.sub(r"[^A-Za-z0-9._-]+", "_", data_dir.rstrip("/").rsplit("/", 1)[-1]) or "data"
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    return f"{checkpoint_root(spark)}/podiumkit/layers/{name}-{digest}"

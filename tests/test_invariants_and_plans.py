@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from podiumkit import schemas
@@ -102,7 +104,7 @@ def test_spread_only_touches_inputs_with_too_few_partitions(spark, small):
 
 
 def test_reports_run_without_python_and_prune_columns(spark, small):
-    df = jobs.year_total_points(spark, small)
+    df = reports.year_total_points(jobs.master_of(spark, small))
     text = plan_text(df)
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     # The points report needs only the id and birth text of the biographies.
@@ -143,3 +145,14 @@ def test_pivot_has_every_age_group_column(spark, small):
     matrix = jobs.top_country_medal_matrix(spark, small)
     assert matrix.columns[0] == "country"
     assert len(matrix.columns) == 11
+
+
+def test_published_report_replaces_earlier_output(spark, small):
+    first = jobs.year_total_points(spark, small).count()
+    again = jobs.year_total_points(spark, small)
+    assert again.count() == first
+    assert bag_of(again) == bag_of(reports.year_total_points(jobs.master_of(spark, small)))
+
+
+def bag_of(df):
+    return Counter(tuple(r) for r in df.collect())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql
+from rowcheck import assert_matches_sql
 from podiumkit.operators import analytics_sql, cleaning_sql, master_sql, quality_sql, reports_sql
 from podiumkit.plans import jobs, pipeline_sql
 

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import bag
+from rowcheck import bag
 from podiumkit import schemas
 from podiumkit.operators.columns import to_snake_case, with_original_headers
 from podiumkit.plans import jobs, pipeline

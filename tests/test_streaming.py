@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, bag, duck
+from rowcheck import assert_matches_sql, bag, duck
 from podiumkit import schemas
 from podiumkit.plans import stream_jobs
 from podiumkit.streaming import feed, feed_sql
