@@ -23,8 +23,9 @@ BORN_FORMAT = r"^\d+ " + WORD + r"+ \d{4}"
 # The first four digits in a row: a year.
 FIRST_YEAR = r"(\d{4})"
 
-# Everything after the first "in " of a birth text is the place.
-BIRTH_LOCATION = r"in (.*)"
+# Everything after the first "in " of a birth text is the place; (?s) lets
+# "." match line breaks too, so no character ends the text early.
+BIRTH_LOCATION = r"(?s)in (.*)"
 # "City, Region (CODE)", one field at a time.
 CITY = r"^(" + WORD_OR_SPACE + r"+),"
 REGION = r",\s(" + WORD_OR_SPACE + r"+)\s\("
@@ -54,12 +55,13 @@ GENDERS = ("Men", "Women")
 GENDER = whole_word(*GENDERS)
 
 # A parenthesised qualifier after a discipline, up to the last ')'.
-DISCIPLINE_QUALIFIER = r"\s\(.*\)"
+DISCIPLINE_QUALIFIER = r"(?s)\s\(.*\)"
 # Event name: the text before the last ", ".
-EVENT_NAME = r"(.*), "
+EVENT_NAME = r"(?s)(.*), "
 
-# Integer text: an optional sign and ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Integer text: an optional sign and ASCII digits, nothing else (\z, unlike $,
+# does not match before a final line break).
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # White space stripped around a medal: ASCII white space, the information
 # separators, next line, and the Unicode space and line/paragraph separators.

@@ -52,7 +52,7 @@ def _year(text: str) -> str:
     return f"TRY_CAST({extract(text, r'(\d{4})')} AS INTEGER)"
 
 
-_LOCATION = extract("born", "in (.*)")
+_LOCATION = extract("born", "(?s)in (.*)")
 
 ATHLETES_CLEAN_CTE = f"""
 athletes_clean AS (
@@ -94,8 +94,8 @@ def clean_results_select(source: str, passthrough: tuple[str, ...] = ()) -> str:
             {valid_integer('athlete_id')} AS athlete_id,
             replace(as_name, '-', ' ') AS name,
             {whole_word('event', 'Men', 'Women')} AS gender,
-            NULLIF(regexp_replace(discipline, '\\s\\(.*\\)', ' ', 'g'), '') AS discipline,
-            {extract('event', '(.*), ')} AS event,
+            NULLIF(regexp_replace(discipline, '(?s)\\s\\(.*\\)', ' ', 'g'), '') AS discipline,
+            {extract('event', '(?s)(.*), ')} AS event,
             clean_medal AS medal,
             CAST(CASE clean_medal WHEN 'gold' THEN 3 WHEN 'silver' THEN 2 WHEN 'bronze' THEN 1 ELSE 0 END AS BIGINT) AS points,
             {valid_integer("replace(pos, '=', '')", 'INTEGER')} AS position,

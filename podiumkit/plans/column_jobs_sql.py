@@ -25,7 +25,7 @@ def _year(text: str) -> str:
     return f"TRY_CAST({extract(text, r'(\d{4})')} AS INTEGER)"
 
 
-_LOCATION = extract("born", "in (.*)")
+_LOCATION = extract("born", "(?s)in (.*)")
 _POINTS = "CAST(CASE m WHEN 'gold' THEN 3 WHEN 'silver' THEN 2 WHEN 'bronze' THEN 1 ELSE 0 END AS BIGINT)"
 _AGE_GROUP = """CASE WHEN age IS NULL THEN 'Unknown' WHEN age < 13 THEN '11-12' WHEN age < 20 THEN '13-19'
      WHEN age < 30 THEN '20-29' WHEN age < 40 THEN '30-39' WHEN age < 50 THEN '40-49'
@@ -57,10 +57,10 @@ GAMES_YEAR = f"SELECT games, {_year('games')} AS games_year FROM event_results"
 SEASON = f"SELECT games, {whole_word('games', 'Summer', 'Winter', 'Fall', 'Spring')} AS season FROM event_results"
 GENDER = f"SELECT event, {whole_word('event', 'Men', 'Women')} AS gender FROM event_results"
 DISCIPLINE = (
-    "SELECT discipline, NULLIF(regexp_replace(discipline, '\\s\\(.*\\)', ' ', 'g'), '') AS clean_discipline "
+    "SELECT discipline, NULLIF(regexp_replace(discipline, '(?s)\\s\\(.*\\)', ' ', 'g'), '') AS clean_discipline "
     "FROM event_results"
 )
-EVENT_NAME = f"SELECT event, {extract('event', '(.*), ')} AS event_name FROM event_results"
+EVENT_NAME = f"SELECT event, {extract('event', '(?s)(.*), ')} AS event_name FROM event_results"
 EMPTY_TO_NULL = "SELECT " + ", ".join(
     f"NULLIF({c}, '') AS {c}" for c in ("games", "event", "pos", "medal", "as_name", "athlete_id", "noc", "discipline")
 ) + " FROM event_results"

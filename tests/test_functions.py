@@ -180,3 +180,11 @@ def test_exact_rounding_of_half_cents(spark):
     df = spark.createDataFrame([(201, 200), (-201, 200), (1005, 1000), (-3, 8)], "n bigint, d bigint")
     got = [r[0] for r in df.select(X.rounded_ratio("n", "d")).collect()]
     assert got == [1.01, -1.01, 1.01, -0.38]
+
+
+def test_line_breaks_do_not_end_the_text_early(spark):
+    # Made-up texts with line breaks and other line separators inside.
+    assert apply(spark, X.event_name, ["Two\nLines, Men", "A B, x, Women"]) == ["Two\nLines", "A B, x"]
+    assert apply(spark, X.birth_location, ["1900 in Port\rAsh, Vale (ABC)"]) == ["Port\rAsh, Vale (ABC)"]
+    assert apply(spark, X.discipline, ["Diving (Aqua\ntics)", "Relay (x)\n(y)"]) == ["Diving ", "Relay "]
+    assert apply(spark, X.athlete_id, ["7\n", "\n7", "7\r"]) == [None, None, None]
