@@ -85,13 +85,16 @@ def earliest_copies():
 def first_arrivals(feed: DataFrame, retention: str = "3 days") -> DataFrame:
     """One row per message, its earliest copy, with ``arrived_at``; later copies are dropped.
 
-    Copies of a message that land in the same micro-batch meet in one
-    partition after a hash repartition on ``msg_id`` and are reduced to the
-    earliest there.  Spark's streaming deduplication then remembers each id
-    for ``retention`` of landing time, so copies in later micro-batches,
+    Copies are first reduced within each input partition, before any
+    shuffle, so even a message delivered a great many times sends at most
+    one row per input partition across the network.  The survivors meet in
+    one partition after a hash repartition on ``msg_id`` and are reduced to
+    the earliest there.  Spark's streaming deduplication then remembers each
+    id for ``retention`` of landing time, so copies in later micro-batches,
     which land later, add nothing.
     """
-    collapsed = feed.repartition("msg_id").mapInArrow(earliest_copies(), feed.schema)
+    local = feed.mapInArrow(earliest_copies(), feed.schema)
+    collapsed = local.repartition("msg_id").mapInArrow(earliest_copies(), feed.schema)
     first = collapsed.withWatermark("landed_at", retention).dropDuplicatesWithinWatermark(["msg_id"])
     return first.withColumnRenamed("landed_at", "arrived_at").select(*ARRIVALS.fieldNames())
 

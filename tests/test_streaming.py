@@ -94,3 +94,20 @@ def test_earliest_copy_decides_arrival_and_lateness(spark):
     assert on_time[1].points == 3 and on_time[1].athlete_id == 7
     assert sorted(late) == [2, 3]
     assert late[2].delay_seconds == 61 * 60
+
+
+def test_a_storm_of_copies_collapses_before_the_shuffle(spark):
+    # Made-up feed: one message delivered 3,000 times across six files, next to ordinary messages.
+    t = dt.datetime(2028, 7, 21, 9, 0, 0)
+    row = ("2028 Summer Games", "Relay, Women", "2", "silver", "Bo Yu", "8", "BBB", "Rowing")
+    storm = [(99, t, t + dt.timedelta(seconds=i % 900), *row) for i in range(3000)]
+    others = [(i, t, t + dt.timedelta(seconds=i), *row) for i in range(1, 50)]
+    work = tempfile.mkdtemp(prefix="podiumkit-feed-")
+    landing = os.path.join(work, "landing")
+    spark.createDataFrame(storm + others, schemas.RESULT_FEED).repartition(6).write.parquet(landing)
+    folder = stream_jobs.LiveFolder(os.path.join(work, "live"))
+    stream = feed.read_feed_stream(spark, landing)
+    feed.ingest_feed(stream, folder.results, folder.late, folder.checkpoint("ingest")).awaitTermination()
+    rows = {r.msg_id: r for r in feed.read_table(spark, folder.results, feed.RESULTS_TABLE).collect()}
+    assert len(rows) == 50
+    assert rows[99].arrived_at == t
