@@ -156,3 +156,30 @@ def test_published_report_replaces_earlier_output(spark, small):
 
 def bag_of(df):
     return Counter(tuple(r) for r in df.collect())
+
+
+def test_the_shared_id_is_split_when_the_join_shuffles(spark, medium):
+    """With athletes too big to broadcast, adaptive execution splits the hot id's partition."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        df = jobs.master_of(spark, medium)
+        rows = df.collect()
+        plan = plan_text(df)
+        assert "SortMergeJoin(skew=true)" in plan
+        assert len(rows) == jobs.master_of(spark, medium).count()
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
