@@ -114,3 +114,50 @@ def approx_median_age_by_games(master: DataFrame, accuracy: int = 1000) -> DataF
             F.count(F.lit(1)).alias("aged_entries"),
         )
     )
+
+
+def athletes_by_birth_country(master: DataFrame) -> DataFrame:
+    """Per birth country: athletes with an entry, entries, medal-winning entries and Games span.
+
+    The NULL country (unknown birthplace) is a group of its own.
+    """
+    return (
+        master.filter(F.col("athlete_id").isNotNull())
+        .groupBy("country")
+        .agg(
+            F.countDistinct("athlete_id").alias("athletes"),
+            F.count(F.lit(1)).alias("entries"),
+            F.count_if(F.col("points") > 0).alias("medal_entries"),
+            F.min("games_year").alias("first_games_year"),
+            F.max("games_year").alias("last_games_year"),
+        )
+    )
+
+
+def feed_health_by_hour(feed: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per UTC hour of landing: deliveries, first arrivals, redeliveries, late and early arrivals.
+
+    A message arrives with its earliest copy; every other copy, exact
+    repeats included, is a redelivery.  Both sides are aggregates with one
+    row per hour, joined on the hour.
+    """
+    hour = F.window("landed_at", "1 hour").start
+    deliveries = feed.groupBy(hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("deliveries"))
+    messages = feed.groupBy("msg_id").agg(
+        F.min("landed_at").alias("arrived_at"), F.min_by("sent_at", "landed_at").alias("sent_at")
+    )
+    delay = F.unix_micros("arrived_at") - F.unix_micros("sent_at")
+    arrivals = messages.groupBy(F.window("arrived_at", "1 hour").start.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(delay > F.lit(late_after_seconds * 1_000_000)).alias("late_messages"),
+        F.count_if(delay < 0).alias("early_messages"),
+    )
+    joined = deliveries.join(arrivals, "hour_start", "left")
+    return joined.select(
+        "hour_start",
+        "deliveries",
+        F.coalesce("messages", F.lit(0)).alias("messages"),
+        (F.col("deliveries") - F.coalesce("messages", F.lit(0))).alias("redelivered"),
+        F.coalesce("late_messages", F.lit(0)).alias("late_messages"),
+        F.coalesce("early_messages", F.lit(0)).alias("early_messages"),
+    )

@@ -53,3 +53,32 @@ SELECT CAST(born_year - (born_year % 10) AS INTEGER) AS birth_decade, count(*) A
        min(lifespan_years) AS min_lifespan, max(lifespan_years) AS max_lifespan,
        {rounded_ratio('sum(lifespan_years)', 'count(lifespan_years)')} AS mean_lifespan
 FROM athletes_clean WHERE lifespan_years IS NOT NULL GROUP BY 1"""
+
+ATHLETES_BY_BIRTH_COUNTRY = (
+    MASTER_VIEWS
+    + """
+SELECT country, count(DISTINCT athlete_id) AS athletes, count(*) AS entries,
+       count_if(coalesce(points > 0, false)) AS medal_entries,
+       min(games_year) AS first_games_year, max(games_year) AS last_games_year
+FROM master WHERE athlete_id IS NOT NULL GROUP BY country"""
+)
+
+FEED_HEALTH_BY_HOUR = """
+WITH deliveries AS (
+    SELECT time_bucket(INTERVAL 1 HOUR, landed_at) AS hour_start, count(*) AS deliveries
+    FROM result_feed GROUP BY 1
+),
+messages AS (
+    SELECT msg_id, min(landed_at) AS arrived_at, arg_min(sent_at, landed_at) AS sent_at
+    FROM result_feed GROUP BY msg_id
+),
+arrivals AS (
+    SELECT time_bucket(INTERVAL 1 HOUR, arrived_at) AS hour_start, count(*) AS messages,
+           count_if(epoch_us(arrived_at) - epoch_us(sent_at) > 3600000000) AS late_messages,
+           count_if(epoch_us(arrived_at) - epoch_us(sent_at) < 0) AS early_messages
+    FROM messages GROUP BY 1
+)
+SELECT d.hour_start, d.deliveries, coalesce(a.messages, 0) AS messages,
+       d.deliveries - coalesce(a.messages, 0) AS redelivered,
+       coalesce(a.late_messages, 0) AS late_messages, coalesce(a.early_messages, 0) AS early_messages
+FROM deliveries d LEFT JOIN arrivals a ON d.hour_start = a.hour_start"""

@@ -88,3 +88,24 @@ LAST_ROWS = PHYSICAL_STATS.replace(
     "ORDER BY games_year DESC NULLS LAST, discipline DESC NULLS LAST, performance_result DESC NULLS LAST\n"
     "LIMIT 10",
 )
+
+TOP_COUNTRY_MEDAL_MATRIX = (
+    MASTER_VIEWS
+    + """,
+podium AS (
+    SELECT country, age_group, count(medal) AS medals FROM master
+    WHERE games_year = 2022 AND country IS NOT NULL GROUP BY country, age_group
+),
+top AS (
+    SELECT country FROM (
+        SELECT country, row_number() OVER (ORDER BY sum(medals) DESC, country) AS rank
+        FROM podium GROUP BY country
+    ) WHERE rank <= 10
+)
+SELECT country, """
+    + ", ".join(
+        f"CAST(sum(medals) FILTER (WHERE age_group = '{label}') AS BIGINT) AS \"{label}\""
+        for label in ("11-12", "13-19", "20-29", "30-39", "40-49", "50-59", "60-69", "70-79", "80+", "Unknown")
+    )
+    + "\nFROM podium WHERE country IN (SELECT country FROM top) GROUP BY country"
+)

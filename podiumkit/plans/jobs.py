@@ -205,6 +205,16 @@ def approx_median_age_by_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_median_age_by_games(master_of(spark, data_dir))
 
 
+def athletes_by_birth_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes with an entry, entries, medal-winning entries and Games span per birth country."""
+    return analytics.athletes_by_birth_country(master_of(spark, data_dir))
+
+
+def feed_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries, first arrivals, redeliveries, late and early arrivals per hour of landing."""
+    return analytics.feed_health_by_hour(files.read_result_feed(spark, files.table_path(data_dir, FEED)))
+
+
 def athlete_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids linked through a shared lower-cased name and birth year, chained into clusters."""
     return identity.athlete_identity_clusters(athletes_clean_of(spark, data_dir))

@@ -132,11 +132,10 @@ def stream_medals_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     run_ingest(spark, data_dir, folder)
     emitted = _append(live.medals_per_hour(_results_stream(spark, folder)), folder, "medals_per_hour")
     emitted = emitted.select("window_start", "messages", "medals", "points")
-    last = emitted.agg(F.max("window_start")).first()[0]
+    after_last = emitted.agg(F.max("window_start") + F.expr("INTERVAL 1 HOUR")).scalar()
     rows = ingest.read_table(spark, folder.results, ingest.RESULTS_TABLE)
-    if last is not None:
-        rows = rows.filter(F.col("sent_at") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
-    return emitted.unionByName(live.medals_per_hour_batch(rows))
+    open_rows = rows.filter(F.col("sent_at") >= F.coalesce(after_last, F.col("sent_at")))
+    return emitted.unionByName(live.medals_per_hour_batch(open_rows))
 
 
 def stream_podium_rate_by_discipline(spark: SparkSession, data_dir: str) -> DataFrame:

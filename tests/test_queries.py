@@ -6,7 +6,7 @@ import pytest
 
 from rowcheck import assert_matches_sql
 from podiumkit.operators import analytics_sql, cleaning_sql, master_sql, quality_sql, reports_sql
-from podiumkit.plans import jobs, pipeline_sql
+from podiumkit.plans import column_jobs, column_jobs_sql, jobs, pipeline_sql
 
 CASES = {
     "clean_athletes": (jobs.clean_athletes, cleaning_sql.ATHLETES_CLEAN),
@@ -50,8 +50,32 @@ CASES = {
     "export_reports_csv": (jobs.export_reports_csv, pipeline_sql.EXPORT_REPORTS_CSV),
     "publish_master_partitioned": (jobs.publish_master_partitioned, pipeline_sql.PUBLISH_MASTER_PARTITIONED),
     "master_from_clean_views": (jobs.master_from_clean_views, pipeline_sql.MASTER_FROM_CLEAN_VIEWS),
+    "top_country_medal_matrix": (jobs.top_country_medal_matrix, reports_sql.TOP_COUNTRY_MEDAL_MATRIX),
+    "athletes_by_birth_country": (jobs.athletes_by_birth_country, analytics_sql.ATHLETES_BY_BIRTH_COUNTRY),
+    "feed_health_by_hour": (jobs.feed_health_by_hour, analytics_sql.FEED_HEALTH_BY_HOUR),
 }
 
+# One parsing step or one table operation at a time, over whole tables.
+STEP_JOBS = [
+    "athlete_name", "entry_name", "measurements", "life_date_text", "life_dates", "life_years",
+    "birth_location", "split_location", "position", "games_year", "season", "gender", "discipline",
+    "event_name", "empty_to_null", "normalize_medal", "medal_points", "medalist_flag", "age_at_games",
+    "lifespan", "age_bucket", "age_group", "bmi", "percentage",
+]
+TABLE_JOBS = [
+    "scan_parquet", "sink_parquet", "sink_csv", "select_results", "keep_columns", "drop_columns",
+    "rename_columns", "coerce_types", "valid_ids", "filter_games_year", "join_left", "join_semi_top",
+    "pivot_medals",
+]
+STEPS = {name: (getattr(column_jobs, name), getattr(column_jobs_sql, name.upper())) for name in STEP_JOBS}
+STEPS.update({name: (getattr(jobs, name), getattr(column_jobs_sql, name.upper())) for name in TABLE_JOBS})
+
+
+@pytest.mark.parametrize("name", sorted(STEPS))
+def test_steps_match_sql_on_odd_tables(spark, odd, name):
+    job, sql = STEPS[name]
+    assert_matches_sql(job(spark, odd), sql, odd)
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql_on_small_tables(spark, small, name):
