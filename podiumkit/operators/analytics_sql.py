@@ -1,7 +1,7 @@
 """The exact analytics stated in DuckDB SQL, for the tests.
 
-The approximate queries have no entry: their contract is an error bound,
-which the tests check against the exact counterparts here.
+The approximate queries have no statement: their results are only bounded in
+error, and the tests check those bounds against the exact counterparts here.
 """
 
 from __future__ import annotations
