@@ -1,9 +1,10 @@
 """Learned estimates: the chance of a medal and missing physique values.
 
-Both are fitted and applied with Spark: the classifier is a Spark ML
-pipeline whose logistic regression trains with distributed L-BFGS
-(tree-aggregated gradients, no data on the driver), and the imputation is a
-per-sex least-squares fit computed from one aggregation of sums.
+Both are fitted and applied with Spark.  The classifier is a Spark ML
+pipeline: its logistic regression trains with distributed L-BFGS on the
+master rows aggregated to distinct input combinations, and scores every row
+in a map-only pass.  The imputation is a per-sex least-squares fit computed
+from one aggregation of sums.
 """
 
 from __future__ import annotations
@@ -16,36 +17,59 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from podiumkit import functions as X
 from podiumkit.functions import patterns as P
 
-# Categorical inputs of the medal model; a NULL is its own category.
-CATEGORICAL = ("discipline", "gender", "season", "age_group")
-# Numeric inputs; a NULL is filled with the column mean and flagged.
-NUMERIC = ("age", "height_cm", "weight_kg")
+# Inputs of the medal model, all categorical; a NULL is a category of its own.
+# Height and weight enter as bands of BAND_WIDTH centimetres or kilograms.
+CATEGORICAL = ("discipline", "gender", "season", "age_group", "height_band", "weight_band")
+BAND_WIDTH = 5
 # Fewest athletes with both height and weight for a sex's regression line.
 MIN_PAIRS = 30
 
 
 def _model_inputs(master: DataFrame) -> DataFrame:
-    """Master rows with categorical inputs as text (NULL as a marker) and numeric inputs filled."""
-    means = master.agg(*[F.avg(c).alias(c) for c in NUMERIC]).first()
+    """Master rows with every model input as text, NULL as its own marker, and the label."""
+    bands = {
+        "height_band": X.int_div(F.col("height_cm"), F.lit(BAND_WIDTH)),
+        "weight_band": X.int_div(F.col("weight_kg"), F.lit(BAND_WIDTH)),
+    }
     cols = [F.col(c) for c in master.columns]
     for c in CATEGORICAL:
-        cols.append(F.coalesce(F.col(c), F.lit("<null>")).alias(f"{c}_cat"))
-    for c in NUMERIC:
-        fill = float(means[c]) if means[c] is not None else 0.0
-        cols.append(F.coalesce(F.col(c).cast("double"), F.lit(fill)).alias(f"{c}_num"))
-        cols.append(F.col(c).isNull().cast("double").alias(f"{c}_missing"))
+        value = bands.get(c, F.col(c))
+        cols.append(F.coalesce(value.cast("string"), F.lit("<null>")).alias(f"{c}_cat"))
     cols.append((F.col("performance_result") == P.MEDALIST).cast("double").alias("label"))
     return master.select(*cols)
 
 
-def medal_model(max_iter: int = 200) -> Pipeline:
-    """One-hot categories plus filled numeric inputs into an unregularised logistic regression.
+def training_rows(inputs: DataFrame) -> DataFrame:
+    """Distinct input combinations with their medal and non-medal counts as two weighted rows.
+
+    One partially aggregated pass over the master rows; the result is bounded
+    by the number of category combinations, not by the number of rows, so the
+    optimiser's many passes run over a small table.
+    """
+    cats = [f"{c}_cat" for c in CATEGORICAL]
+    counts = inputs.groupBy(*cats).agg(
+        F.sum("label").alias("medals"), F.count(F.lit(1)).alias("rows")
+    )
+    return counts.select(
+        *cats,
+        F.explode(
+            F.array(
+                F.struct(F.lit(1.0).alias("label"), F.col("medals").cast("double").alias("weight")),
+                F.struct(F.lit(0.0).alias("label"), (F.col("rows") - F.col("medals")).cast("double").alias("weight")),
+            )
+        ).alias("w"),
+    ).select(*cats, "w.label", "w.weight").filter(F.col("weight") > 0)
+
+
+def medal_model(max_iter: int = 100) -> Pipeline:
+    """One-hot categories into an unregularised, weighted logistic regression.
 
     Without regularisation the fitted probabilities sum to the number of
-    medalists overall and within every category of every one-hot input, so
-    the mean predicted chance matches the medal share of each discipline.
+    medalists overall and within every category of every input, so the mean
+    predicted chance matches the medal share of each discipline.
     """
     indexer = StringIndexer(
         inputCols=[f"{c}_cat" for c in CATEGORICAL],
@@ -57,27 +81,26 @@ def medal_model(max_iter: int = 200) -> Pipeline:
         outputCols=[f"{c}_vec" for c in CATEGORICAL],
         handleInvalid="keep",
     )
-    features = [f"{c}_vec" for c in CATEGORICAL] + [f"{c}_num" for c in NUMERIC] + [f"{c}_missing" for c in NUMERIC]
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL], outputCol="features")
     regression = LogisticRegression(
-        featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.0, tol=1e-8
+        featuresCol="features", labelCol="label", weightCol="weight", maxIter=max_iter, regParam=0.0, tol=1e-7
     )
     return Pipeline(stages=[indexer, encoder, assembler, regression])
 
 
-def medalist_classifier(master: DataFrame, max_iter: int = 200) -> DataFrame:
+def medalist_classifier(master: DataFrame, max_iter: int = 100) -> DataFrame:
     """Every master row with ``medal_prob``, the fitted chance that the entry is a medal.
 
-    The training rows are persisted (memory, spilling to disk) while the
-    optimiser makes its passes, and released once the model is fitted; the
-    scoring pass reads the master rows again.
+    The model trains on the aggregated input combinations, persisted while
+    the optimiser makes its passes; scoring is a map-only pass over the
+    master rows.
     """
     inputs = _model_inputs(master)
-    inputs.persist(StorageLevel.MEMORY_AND_DISK)
+    train = training_rows(inputs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fitted = medal_model(max_iter).fit(inputs)
+        fitted = medal_model(max_iter).fit(train)
     finally:
-        inputs.unpersist()
+        train.unpersist()
     scored = fitted.transform(inputs)
     prob = vector_to_array(F.col("probability"))[1]
     return scored.select(*master.columns, prob.cast("double").alias("medal_prob"))
