@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowcheck import assert_matches_sql, bag, duck
 from podiumkit import schemas
 from podiumkit.plans import stream_jobs
-from podiumkit.streaming import feed, feed_sql
+from podiumkit.streaming import feed, feed_sql, live
 
 STREAM_CASES = {
     "stream_clean_feed": (stream_jobs.stream_clean_feed, feed_sql.STREAM_CLEAN_FEED),
@@ -111,3 +111,29 @@ def test_a_storm_of_copies_collapses_before_the_shuffle(spark):
     rows = {r.msg_id: r for r in feed.read_table(spark, folder.results, feed.RESULTS_TABLE).collect()}
     assert len(rows) == 50
     assert rows[99].arrived_at == t
+
+
+def test_hourly_windows_are_emitted_once_across_restarts(spark, odd):
+    """The feed lands in three parts; ingest and the hourly report run after each part."""
+    raw = spark.read.schema(schemas.RESULT_FEED).parquet(os.path.join(odd, "result_feed.parquet"))
+    ordered = raw.withColumn("part", F.ntile(3).over(Window.orderBy("landed_at", "msg_id")))
+    work = tempfile.mkdtemp(prefix="podiumkit-feed-")
+    landing = os.path.join(work, "landing")
+    folder = stream_jobs.LiveFolder(os.path.join(work, "live"))
+    emitted_per_run = []
+    for part in (1, 2, 3):
+        rows = ordered.filter(F.col("part") == part).drop("part").orderBy("landed_at", "msg_id")
+        rows.coalesce(1).write.parquet(os.path.join(landing, f"part={part}"))
+        stream = feed.read_feed_stream(spark, f"{landing}/part=*", max_files_per_trigger=1)
+        feed.ingest_feed(stream, folder.results, folder.late, folder.checkpoint("ingest")).awaitTermination()
+        report = live.medals_per_hour(feed.stream_table(spark, folder.results, feed.RESULTS_TABLE))
+        emitted_per_run.append(stream_jobs._append(report, folder, "medals_per_hour").count())
+    emitted = spark.read.parquet(folder.output("medals_per_hour"))
+    starts = [r.window_start for r in emitted.collect()]
+    assert len(starts) == len(set(starts))
+    assert emitted_per_run[0] < emitted_per_run[1] < emitted_per_run[2]
+    want = bag(duck(odd).execute(feed_sql.STREAM_MEDALS_PER_HOUR).fetchall())
+    got = bag(emitted.select("window_start", "messages", "medals", "points").collect())
+    # Every emitted window is final and correct; only the newest, still open, may be missing.
+    assert not (got - want)
+    assert 0 < sum((want - got).values()) <= 3
