@@ -1,7 +1,7 @@
 """Audits, profiles and previews for data stewards.
 
 Summaries are a single pass: one global aggregate of conditional counts,
-combined partially in every task, then turned into rows with ``stack``.
+combined partially in every task, then turned into one row per figure.
 """
 
 from __future__ import annotations

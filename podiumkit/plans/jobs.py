@@ -48,14 +48,17 @@ def results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def athletes_clean_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned athletes of a data folder, not published."""
     return _clean_athletes(bios(spark, data_dir))
 
 
 def results_clean_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned results of a data folder, not published."""
     return _clean_results(results(spark, data_dir))
 
 
 def master_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master table of a data folder, not published."""
     return master.build_master(results_clean_of(spark, data_dir), athletes_clean_of(spark, data_dir))
 
 
@@ -159,10 +162,12 @@ def sorted_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medal_breakdown_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold, silver and bronze counts per Games year and birth country."""
     return reports.medal_breakdown_by_country(master_of(spark, data_dir))
 
 
 def country_points_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medal points and medal-winning entries per Games year and birth country."""
     return reports.country_points_by_year(master_of(spark, data_dir))
 
 
@@ -170,38 +175,47 @@ def country_points_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def games_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries, distinct athlete ids and medal appearances per Games year and season."""
     return analytics.games_participation(results_clean_of(spark, data_dir))
 
 
 def approx_distinct_athletes_by_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct athlete ids per Games year and season."""
     return analytics.approx_distinct_athletes_by_games(results_clean_of(spark, data_dir))
 
 
 def event_programme_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct events, entries and gendered entries per Games year, season and discipline."""
     return analytics.event_programme_size(results_clean_of(spark, data_dir))
 
 
 def athlete_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries, medals, points, Games span and disciplines per athlete id."""
     return analytics.athlete_career_summary(master_of(spark, data_dir))
 
 
 def age_stats_by_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Youngest, oldest and mean age at the Games per season and discipline."""
     return analytics.age_stats_by_discipline(master_of(spark, data_dir))
 
 
 def bmi_stats_by_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean BMI of medalists and non-medalists per discipline."""
     return analytics.bmi_stats_by_discipline(master_of(spark, data_dir))
 
 
 def lifespan_by_birth_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifespan of deceased athletes by decade of birth."""
     return analytics.lifespan_by_birth_decade(athletes_clean_of(spark, data_dir))
 
 
 def approx_height_quantiles_by_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th height percentiles per discipline."""
     return analytics.approx_height_quantiles_by_discipline(master_of(spark, data_dir))
 
 
 def approx_median_age_by_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median age at the Games per Games year and season."""
     return analytics.approx_median_age_by_games(master_of(spark, data_dir))
 
 
@@ -234,18 +248,22 @@ def impute_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight biography columns that the cleaning uses."""
     return columns.select_athletes(bios(spark, data_dir))
 
 
 def audit_born_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Biographies whose birth text does not start with a full date."""
     return quality.audit_born_format(bios(spark, data_dir))
 
 
 def audit_games_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results whose Games text holds no year followed by two words."""
     return quality.audit_games_format(results(spark, data_dir))
 
 
 def audit_unknown_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master rows without an age at the Games."""
     return quality.unknown_age(master_of(spark, data_dir))
 
 
@@ -255,35 +273,43 @@ def count_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Youngest and oldest age at the Games over the master table."""
     return quality.value_range(master_of(spark, data_dir), "age", "min_age", "max_age")
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, type and non-null count of every cleaned result column."""
     return quality.profile(results_clean_of(spark, data_dir))
 
 
 def first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 cleaned results under an order by every column."""
     return quality.first_rows(results_clean_of(spark, data_dir), 20)
 
 
 def last_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 10 rows of the physique report in key order."""
     stats = reports.physical_stats(master_of(spark, data_dir))
     return quality.last_rows(stats, 10, ["games_year", "discipline", "performance_result"])
 
 
 def duplicate_result_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw result rows that occur more than once, with their number of copies."""
     return quality.duplicate_rows(results(spark, data_dir), "copies")
 
 
 def duplicate_athlete_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athlete ids listed in more than one cleaned biography."""
     return quality.duplicate_athlete_ids(athletes_clean_of(spark, data_dir))
 
 
 def results_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw values present and parsed per typed result field."""
     return quality.results_quality_summary(results(spark, data_dir))
 
 
 def athletes_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw values present and parsed per typed athlete field, valid ids only."""
     return quality.athletes_quality_summary(bios(spark, data_dir))
 
 
@@ -382,11 +408,13 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV exports of the clean tables and three reports into a fresh folder; rows per folder."""
     root = run_folder(spark, "export_reports_csv")
     return pipeline.export_reports_csv(spark, bios(spark, data_dir), results(spark, data_dir), root)
 
 
 def publish_master_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master table published with a folder per Games year, read back."""
     path = run_folder(spark, "publish_master_partitioned")
     return pipeline.publish_master_partitioned(spark, master_of(spark, data_dir), path)
 
