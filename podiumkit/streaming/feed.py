@@ -91,7 +91,9 @@ def first_arrivals(feed: DataFrame, retention: str = "3 days") -> DataFrame:
     one partition after a hash repartition on ``msg_id`` and are reduced to
     the earliest there.  Spark's streaming deduplication then remembers each
     id for ``retention`` of landing time, so copies in later micro-batches,
-    which land later, add nothing.
+    which land later, add nothing.  The deduplication needs its own hash
+    exchange on ``msg_id`` (an Arrow map does not carry its partitioning
+    forward); by then it moves at most one row per message.
     """
     local = feed.mapInArrow(earliest_copies(), feed.schema)
     collapsed = local.repartition("msg_id").mapInArrow(earliest_copies(), feed.schema)
