@@ -88,15 +88,16 @@ def medal_model(max_iter: int = 100) -> Pipeline:
     return Pipeline(stages=[indexer, encoder, assembler, regression])
 
 
-def medalist_classifier(master: DataFrame, max_iter: int = 100) -> DataFrame:
+def medalist_classifier(master: DataFrame, max_iter: int = 100, train_on: DataFrame | None = None) -> DataFrame:
     """Every master row with ``medal_prob``, the fitted chance that the entry is a medal.
 
-    The model trains on the aggregated input combinations, persisted while
-    the optimiser makes its passes; scoring is a map-only pass over the
-    master rows.
+    The model trains on the aggregated input combinations of ``train_on``
+    (by default the master rows themselves), persisted while the optimiser
+    makes its passes; scoring is a map-only pass over the master rows.
     """
     inputs = _model_inputs(master)
-    train = training_rows(inputs).persist(StorageLevel.MEMORY_AND_DISK)
+    source = inputs if train_on is None else _model_inputs(train_on)
+    train = training_rows(source).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = medal_model(max_iter).fit(train)
     finally:

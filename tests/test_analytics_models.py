@@ -155,3 +155,36 @@ def test_a_long_chain_settles_in_few_rounds(spark):
     labels = identity.connected_labels(identity.identity_keys(df), max_rounds=12)
     got = {r.athlete_id: r.label for r in labels.collect()}
     assert len(got) == 201 and set(got.values()) == {0}
+
+
+def held_out_split(df, share_percent=20):
+    """Rows split by a hash of their content: about ``share_percent`` percent held out."""
+    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(100))
+    return df.filter(bucket >= share_percent), df.filter(bucket < share_percent)
+
+
+def test_medal_chance_holds_on_rows_the_model_never_saw(spark, medium):
+    master = jobs.master_of(spark, medium)
+    train, test = held_out_split(master)
+    scored = models.medalist_classifier(test, train_on=train)
+    medal = (F.col("performance_result") == "Medalist").cast("double")
+    got = scored.agg(F.avg("medal_prob"), F.avg(medal), F.count(F.lit(1))).first()
+    assert got[2] == test.count()
+    assert abs(got[0] - got[1]) <= 0.02
+
+
+def test_imputed_heights_track_hidden_known_heights(spark, medium):
+    athletes = jobs.athletes_clean_of(spark, medium).filter(F.col("height_cm").isNotNull())
+    keep, hide = held_out_split(athletes)
+    hidden = hide.withColumn("true_height", F.col("height_cm")).withColumn("height_cm", F.lit(None).cast("int"))
+    both = keep.withColumn("true_height", F.col("height_cm")).unionByName(hidden)
+    out = models.impute_measurements(both.drop("true_height"))
+    truth = hidden.select("athlete_id", "true_height", "sex").dropDuplicates(["athlete_id"])
+    joined = out.filter("height_imputed").dropDuplicates(["athlete_id"]).join(truth.drop("sex"), "athlete_id")
+    by_sex = joined.groupBy("sex").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("height_cm").alias("est"), F.avg("true_height").alias("true")
+    )
+    judged = [r for r in by_sex.collect() if r.n >= 30]
+    assert judged
+    for r in judged:
+        assert abs(r.est - r.true) <= 3

@@ -1,4 +1,7 @@
-"""Column expressions on small hand-built rows with literal expected values."""
+"""Column expressions on small hand-built rows with literal expected values.
+
+Every name, place, date and id in these rows is made up for the tests.
+"""
 
 from __future__ import annotations
 

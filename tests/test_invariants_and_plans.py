@@ -1,4 +1,7 @@
-"""Laws between tables, and the shape of the physical plans."""
+"""Laws between tables, and the shape of the physical plans.
+
+Rows built inside the tests (names, ids, places) are made up for them.
+"""
 
 from __future__ import annotations
 

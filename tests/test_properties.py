@@ -1,4 +1,7 @@
-"""Column expressions against plain-Python statements of the same rules, on generated values."""
+"""Column expressions against plain-Python statements of the same rules, on generated values.
+
+The values are generated for the tests and stand for no real athlete or result.
+"""
 
 from __future__ import annotations
 
