@@ -21,7 +21,7 @@ def athlete_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entry_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Competed-as names with hyphens replaced by spaces."""
-    return results(spark, data_dir).select("as_name", X.clean_name("as_name", "-").alias("name"))
+    return results(spark, data_dir, spread_small=False).select("as_name", X.clean_name("as_name", "-").alias("name"))
 
 
 def measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,54 +67,54 @@ def split_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finishing positions without tie markers; other text is NULL."""
-    return results(spark, data_dir).select("pos", X.position("pos").alias("position"))
+    return results(spark, data_dir, spread_small=False).select("pos", X.position("pos").alias("position"))
 
 
 def games_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games years, the start year of a span."""
-    return results(spark, data_dir).select("games", X.games_year("games").alias("games_year"))
+    return results(spark, data_dir, spread_small=False).select("games", X.games_year("games").alias("games_year"))
 
 
 def season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season words of the Games labels."""
-    return results(spark, data_dir).select("games", X.season("games").alias("season"))
+    return results(spark, data_dir, spread_small=False).select("games", X.season("games").alias("season"))
 
 
 def gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole word Men or Women of each event."""
-    return results(spark, data_dir).select("event", X.gender("event").alias("gender"))
+    return results(spark, data_dir, spread_small=False).select("event", X.gender("event").alias("gender"))
 
 
 def discipline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disciplines with the qualifier replaced by a space."""
-    return results(spark, data_dir).select("discipline", X.discipline("discipline").alias("clean_discipline"))
+    return results(spark, data_dir, spread_small=False).select("discipline", X.discipline("discipline").alias("clean_discipline"))
 
 
 def event_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event names without the gender part."""
-    return results(spark, data_dir).select("event", X.event_name("event").alias("event_name"))
+    return results(spark, data_dir, spread_small=False).select("event", X.event_name("event").alias("event_name"))
 
 
 def empty_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw result column with the empty string turned into NULL."""
-    raw = results(spark, data_dir)
+    raw = results(spark, data_dir, spread_small=False)
     return raw.select(*[X.empty_to_null(c).alias(c) for c in raw.columns])
 
 
 def normalize_medal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medals stripped of outer white space and lower-cased."""
-    return results(spark, data_dir).select("medal", X.normalize_medal("medal").alias("clean_medal"))
+    return results(spark, data_dir, spread_small=False).select("medal", X.normalize_medal("medal").alias("clean_medal"))
 
 
 def medal_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points of each medal text."""
-    return results(spark, data_dir).select("medal", X.medal_points(X.normalize_medal("medal")).alias("points"))
+    return results(spark, data_dir, spread_small=False).select("medal", X.medal_points(X.normalize_medal("medal")).alias("points"))
 
 
 def medalist_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medalist or non-Medalist for each medal text."""
     points = X.medal_points(X.normalize_medal("medal"))
-    return results(spark, data_dir).select("medal", X.performance_result(points).alias("performance_result"))
+    return results(spark, data_dir, spread_small=False).select("medal", X.performance_result(points).alias("performance_result"))
 
 
 def age_at_games(spark: SparkSession, data_dir: str) -> DataFrame:

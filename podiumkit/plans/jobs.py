@@ -42,9 +42,9 @@ def bios(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_athlete_bios(spark, files.table_path(data_dir, BIOS))
 
 
-def results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw results of a data folder."""
-    return files.read_event_results(spark, files.table_path(data_dir, RESULTS))
+def results(spark: SparkSession, data_dir: str, spread_small: bool = True) -> DataFrame:
+    """Raw results of a data folder; ``spread_small=False`` for light projections."""
+    return files.read_event_results(spark, files.table_path(data_dir, RESULTS), spread_small)
 
 
 def athletes_clean_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +259,7 @@ def audit_born_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_games_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results whose Games text holds no year followed by two words."""
-    return quality.audit_games_format(results(spark, data_dir))
+    return quality.audit_games_format(results(spark, data_dir, spread_small=False))
 
 
 def audit_unknown_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,7 +318,7 @@ def athletes_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw results read from Parquet with the declared all-string schema."""
-    return results(spark, data_dir)
+    return results(spark, data_dir, spread_small=False)
 
 
 def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,7 +337,7 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight raw result columns."""
-    return columns.select_results(results(spark, data_dir))
+    return columns.select_results(results(spark, data_dir, spread_small=False))
 
 
 def keep_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,12 +352,12 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw results under their original spreadsheet headers."""
-    return columns.with_original_headers(results(spark, data_dir), schemas.RESULT_HEADERS)
+    return columns.with_original_headers(results(spark, data_dir, spread_small=False), schemas.RESULT_HEADERS)
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw results with the id as a 64-bit integer and the position as an integer; other text kept."""
-    return columns.coerce_types(results(spark, data_dir), {"athlete_id": "bigint", "pos": "int"})
+    return columns.coerce_types(results(spark, data_dir, spread_small=False), {"athlete_id": "bigint", "pos": "int"})
 
 
 def valid_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,11 +52,12 @@ def publish_athletes(spark: SparkSession, data_dir: str, folder: LiveFolder) ->
     return spark.read.parquet(folder.athletes)
 
 
-def _results_stream(spark: SparkSession, folder: LiveFolder) -> DataFrame:
+def results_stream(spark: SparkSession, folder: LiveFolder) -> DataFrame:
+    """The ingest's results table as a stream of its new batch folders."""
     return ingest.stream_table(spark, folder.results, ingest.RESULTS_TABLE)
 
 
-def _append(df: DataFrame, folder: LiveFolder, name: str) -> DataFrame:
+def run_append_report(df: DataFrame, folder: LiveFolder, name: str) -> DataFrame:
     """Runs an append-mode report into a Parquet sink and returns the sink's rows."""
     query = (
         df.writeStream.format("parquet")
@@ -70,7 +71,7 @@ def _append(df: DataFrame, folder: LiveFolder, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder.output(name))
 
 
-def _complete(df: DataFrame, folder: LiveFolder, name: str, finish=None) -> DataFrame:
+def run_complete_report(df: DataFrame, folder: LiveFolder, name: str, finish=None) -> DataFrame:
     """Runs a complete-mode report; every micro-batch replaces the report table."""
     path = folder.output(name)
 
@@ -108,7 +109,7 @@ def stream_master_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = LiveFolder(run_folder(spark, "stream_master_enrich"))
     run_ingest(spark, data_dir, folder)
     athletes = publish_athletes(spark, data_dir, folder)
-    out = _append(live.enrich(_results_stream(spark, folder), athletes), folder, "master_enrich")
+    out = run_append_report(live.enrich(results_stream(spark, folder), athletes), folder, "master_enrich")
     return out.select(*live.ENRICHED_COLUMNS)
 
 
@@ -117,7 +118,7 @@ def stream_unattributed_messages(spark: SparkSession, data_dir: str) -> DataFram
     folder = LiveFolder(run_folder(spark, "stream_unattributed_messages"))
     run_ingest(spark, data_dir, folder)
     athletes = publish_athletes(spark, data_dir, folder)
-    out = _append(live.unattributed(_results_stream(spark, folder), athletes), folder, "unattributed")
+    out = run_append_report(live.unattributed(results_stream(spark, folder), athletes), folder, "unattributed")
     return out.select("msg_id", "sent_at", "athlete_id", "as_name", "reason")
 
 
@@ -130,7 +131,7 @@ def stream_medals_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = LiveFolder(run_folder(spark, "stream_medals_per_hour"))
     run_ingest(spark, data_dir, folder)
-    emitted = _append(live.medals_per_hour(_results_stream(spark, folder)), folder, "medals_per_hour")
+    emitted = run_append_report(live.medals_per_hour(results_stream(spark, folder)), folder, "medals_per_hour")
     emitted = emitted.select("window_start", "messages", "medals", "points")
     after_last = emitted.agg(F.max("window_start") + F.expr("INTERVAL 1 HOUR")).scalar()
     rows = ingest.read_table(spark, folder.results, ingest.RESULTS_TABLE)
@@ -143,8 +144,8 @@ def stream_podium_rate_by_discipline(spark: SparkSession, data_dir: str) -> Data
     folder = LiveFolder(run_folder(spark, "stream_podium_rate_by_discipline"))
     run_ingest(spark, data_dir, folder)
     athletes = publish_athletes(spark, data_dir, folder)
-    enriched = live.enrich(_results_stream(spark, folder), athletes)
-    return _complete(live.podium_rate_by_discipline(enriched), folder, "podium_rate_by_discipline")
+    enriched = live.enrich(results_stream(spark, folder), athletes)
+    return run_complete_report(live.podium_rate_by_discipline(enriched), folder, "podium_rate_by_discipline")
 
 
 def stream_year_total_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,5 +157,5 @@ def stream_year_total_points(spark: SparkSession, data_dir: str) -> DataFrame:
     files.write_parquet(reports.year_total_points(master), archive_path)
     archive = spark.read.parquet(archive_path)
     run_ingest(spark, data_dir, folder)
-    live_points = live.live_year_points(live.enrich(_results_stream(spark, folder), athletes))
-    return _complete(live_points, folder, "year_total_points", lambda batch: live.combine_year_points(archive, batch))
+    live_points = live.live_year_points(live.enrich(results_stream(spark, folder), athletes))
+    return run_complete_report(live_points, folder, "year_total_points", lambda batch: live.combine_year_points(archive, batch))

@@ -65,9 +65,15 @@ def read_athlete_bios(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schemas.ATHLETE_BIOS)
 
 
-def read_event_results(spark: SparkSession, path: str) -> DataFrame:
-    """Raw results, eight text columns, spread over the cluster when the file is small."""
-    return spread(read_parquet(spark, path, schemas.EVENT_RESULTS))
+def read_event_results(spark: SparkSession, path: str, spread_small: bool = True) -> DataFrame:
+    """Raw results, eight text columns.
+
+    With ``spread_small`` a table that scans as fewer tasks than the default
+    parallelism is spread over the cluster first, which pays off before the
+    costly parsing of the cleaning; light projections read it as it is.
+    """
+    raw = read_parquet(spark, path, schemas.EVENT_RESULTS)
+    return spread(raw) if spread_small else raw
 
 
 def read_result_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -44,6 +44,21 @@ ARRIVALS = T.StructType(
     + list(schemas.EVENT_RESULTS.fields)
 )
 
+# The results table: cleaned on-time messages, with the raw id and name text.
+CLEAN_FEED_COLUMNS = ["msg_id", "sent_at", "arrived_at"] + schemas.RESULTS_CLEAN.fieldNames()
+RESULTS_TABLE = T.StructType(
+    [ARRIVALS["msg_id"], ARRIVALS["sent_at"], ARRIVALS["arrived_at"]]
+    + list(schemas.RESULTS_CLEAN.fields)
+    + [T.StructField("raw_athlete_id", T.StringType(), True)]
+    + [T.StructField("raw_as_name", T.StringType(), True)]
+)
+# The late-arrivals table.
+LATE_TABLE = T.StructType(
+    [ARRIVALS["msg_id"], ARRIVALS["sent_at"], ARRIVALS["arrived_at"]]
+    + [T.StructField("delay_seconds", T.LongType(), True)]
+)
+
+
 def read_feed_stream(
     spark: SparkSession,
     folder: str,
@@ -178,21 +193,13 @@ def ingest_feed(
         .writeStream.foreachBatch(batch_writer(results_path, late_path))
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
 
-CLEAN_FEED_COLUMNS = ["msg_id", "sent_at", "arrived_at"] + schemas.RESULTS_CLEAN.fieldNames()
-RESULTS_TABLE = T.StructType(
-    [ARRIVALS["msg_id"], ARRIVALS["sent_at"], ARRIVALS["arrived_at"]]
-    + list(schemas.RESULTS_CLEAN.fields)
-    + [T.StructField("raw_athlete_id", T.StringType(), True), T.StructField("raw_as_name", T.StringType(), True)]
-)
-LATE_TABLE = T.StructType(
-    [ARRIVALS["msg_id"], ARRIVALS["sent_at"], ARRIVALS["arrived_at"], T.StructField("delay_seconds", T.LongType(), True)]
-)
-
-
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A table written by the ingest, read whole; empty when no batch has been written yet."""
     if not _path_exists(spark, path):

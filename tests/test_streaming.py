@@ -127,7 +127,7 @@ def test_hourly_windows_are_emitted_once_across_restarts(spark, odd):
         stream = feed.read_feed_stream(spark, f"{landing}/part=*", max_files_per_trigger=1)
         feed.ingest_feed(stream, folder.results, folder.late, folder.checkpoint("ingest")).awaitTermination()
         report = live.medals_per_hour(feed.stream_table(spark, folder.results, feed.RESULTS_TABLE))
-        emitted_per_run.append(stream_jobs._append(report, folder, "medals_per_hour").count())
+        emitted_per_run.append(stream_jobs.run_append_report(report, folder, "medals_per_hour").count())
     emitted = spark.read.parquet(folder.output("medals_per_hour"))
     starts = [r.window_start for r in emitted.collect()]
     assert len(starts) == len(set(starts))
