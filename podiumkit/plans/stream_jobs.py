@@ -57,37 +57,107 @@ def results_stream(spark: SparkSession, folder: LiveFolder) -> DataFrame:
     return ingest.stream_table(spark, folder.results, ingest.RESULTS_TABLE)
 
 
-def run_append_report(df: DataFrame, folder: LiveFolder, name: str) -> DataFrame:
-    """Runs an append-mode report into a Parquet sink and returns the sink's rows."""
-    query = (
+def _trigger(writer, processing_time: str | None):
+    """Available-now (process what has landed, then stop) or a processing-time trigger."""
+    return writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+
+
+def start_append_report(df: DataFrame, folder: LiveFolder, name: str, processing_time: str | None = None):
+    """Starts an append-mode report into a Parquet sink; Spark's sink log makes it exactly once."""
+    writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
         .option("path", folder.output(name))
         .option("checkpointLocation", folder.checkpoint(name))
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
-    return df.sparkSession.read.parquet(folder.output(name))
+    return _trigger(writer, processing_time).start()
 
 
-def run_complete_report(df: DataFrame, folder: LiveFolder, name: str, finish=None) -> DataFrame:
-    """Runs a complete-mode report; every micro-batch replaces the report table."""
+def start_complete_report(df: DataFrame, folder: LiveFolder, name: str, finish=None, processing_time: str | None = None):
+    """Starts a complete-mode report; every micro-batch replaces the report table.
+
+    ``finish`` turns the complete aggregate into the published table, for
+    instance by adding archive totals.
+    """
     path = folder.output(name)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
         out.write.mode("overwrite").parquet(path)
 
-    query = (
+    writer = (
         df.writeStream.outputMode("complete")
         .foreachBatch(replace)
         .option("checkpointLocation", folder.checkpoint(name))
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
-    return df.sparkSession.read.parquet(path)
+    return _trigger(writer, processing_time).start()
+
+
+def run_append_report(df: DataFrame, folder: LiveFolder, name: str) -> DataFrame:
+    """Runs an append-mode report over what has landed and returns the sink's rows."""
+    start_append_report(df, folder, name).awaitTermination()
+    return df.sparkSession.read.parquet(folder.output(name))
+
+
+def run_complete_report(df: DataFrame, folder: LiveFolder, name: str, finish=None) -> DataFrame:
+    """Runs a complete-mode report over what has landed and returns the report table."""
+    start_complete_report(df, folder, name, finish).awaitTermination()
+    return df.sparkSession.read.parquet(folder.output(name))
+
+
+def start_live_feed(
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    athletes_clean: DataFrame,
+    archive_points: DataFrame | None = None,
+    processing_time: str = "1 minute",
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> dict:
+    """Starts the ingest and every live report as concurrent streaming queries.
+
+    ``landing`` is the folder the feed files land in, ``root`` the shared
+    folder of this deployment (tables, reports and checkpoints), and
+    ``athletes_clean`` the published cleaned athletes the reports join to.
+    With ``archive_points`` (the published points report of the archive)
+    the live points report adds the archive's totals.  Restarting with the
+    same ``root`` resumes every query from its checkpoint.  Returns the
+    running queries by name.
+    """
+    folder = LiveFolder(root)
+    feed_stream = ingest.read_feed_stream(spark, landing, file_glob, max_files_per_trigger)
+    queries = {
+        "ingest": ingest.ingest_feed(
+            feed_stream,
+            folder.results,
+            folder.late,
+            folder.checkpoint("ingest"),
+            available_now=False,
+            processing_time=processing_time,
+        )
+    }
+    results_now = results_stream(spark, folder)
+    enriched = live.enrich(results_now, athletes_clean)
+    queries["master_enrich"] = start_append_report(enriched, folder, "master_enrich", processing_time)
+    queries["unattributed"] = start_append_report(
+        live.unattributed(results_now, athletes_clean), folder, "unattributed", processing_time
+    )
+    queries["medals_per_hour"] = start_append_report(
+        live.medals_per_hour(results_now), folder, "medals_per_hour", processing_time
+    )
+    queries["podium_rate_by_discipline"] = start_complete_report(
+        live.podium_rate_by_discipline(enriched), folder, "podium_rate_by_discipline", None, processing_time
+    )
+    if archive_points is not None:
+        queries["year_total_points"] = start_complete_report(
+            live.live_year_points(enriched),
+            folder,
+            "year_total_points",
+            lambda batch: live.combine_year_points(archive_points, batch),
+            processing_time,
+        )
+    return queries
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:

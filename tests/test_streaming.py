@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from rowcheck import assert_matches_sql, bag, duck
 from podiumkit import schemas
-from podiumkit.plans import stream_jobs
+from podiumkit.operators import reports
+from podiumkit.plans import jobs, stream_jobs
 from podiumkit.streaming import feed, feed_sql, live
 
 STREAM_CASES = {
@@ -137,3 +138,37 @@ def test_hourly_windows_are_emitted_once_across_restarts(spark, odd):
     # Every emitted window is final and correct; only the newest, still open, may be missing.
     assert not (got - want)
     assert 0 < sum((want - got).values()) <= 3
+
+
+def test_live_deployment_runs_every_report_concurrently(spark, small):
+    """Feed files land while the queries run on processing-time triggers; reports catch up."""
+    raw = spark.read.schema(schemas.RESULT_FEED).parquet(os.path.join(small, "result_feed.parquet"))
+    ordered = raw.withColumn("part", F.ntile(2).over(Window.orderBy("landed_at", "msg_id")))
+    work = tempfile.mkdtemp(prefix="podiumkit-live-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    athletes = jobs.athletes_clean_of(spark, small)
+    archive = reports.year_total_points(jobs.master_of(spark, small))
+    queries = stream_jobs.start_live_feed(
+        spark, os.path.join(landing, "part*"), os.path.join(work, "live"), athletes, archive, processing_time="1 second"
+    )
+    try:
+        for part in (1, 2):
+            rows = ordered.filter(F.col("part") == part).drop("part")
+            rows.coalesce(1).write.parquet(os.path.join(landing, f"part{part}"))
+            for name in ("ingest", "master_enrich", "unattributed", "medals_per_hour",
+                         "podium_rate_by_discipline", "year_total_points"):
+                queries[name].processAllAvailable()
+    finally:
+        for query in queries.values():
+            query.stop()
+    folder = stream_jobs.LiveFolder(os.path.join(work, "live"))
+    con = duck(small)
+    clean = feed.read_table(spark, folder.results, feed.RESULTS_TABLE).select(*feed.CLEAN_FEED_COLUMNS)
+    assert bag(clean.collect()) == bag(con.execute(feed_sql.STREAM_CLEAN_FEED).fetchall())
+    enriched = spark.read.parquet(folder.output("master_enrich")).select(*live.ENRICHED_COLUMNS)
+    assert bag(enriched.collect()) == bag(con.execute(feed_sql.STREAM_MASTER_ENRICH).fetchall())
+    rates = spark.read.parquet(folder.output("podium_rate_by_discipline"))
+    assert bag(rates.collect()) == bag(con.execute(feed_sql.STREAM_PODIUM_RATE_BY_DISCIPLINE).fetchall())
+    points = spark.read.parquet(folder.output("year_total_points"))
+    assert bag(points.collect()) == bag(con.execute(feed_sql.STREAM_YEAR_TOTAL_POINTS).fetchall())
