@@ -45,17 +45,18 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spreads a table over at least ``min_partitions`` tasks when its scan yields fewer.
+def spread(df: DataFrame, min_partitions: int | None = None, max_splits: int = 4) -> DataFrame:
+    """Spreads a table that scans as only a handful of tasks over ``min_partitions`` tasks.
 
     A raw table held in one small file with one row group scans as a single
-    task, which would parse every row on one core.  Large inputs have a
-    split per file block and are returned untouched, so this never adds a
-    shuffle where the scan is already parallel.  ``min_partitions`` defaults
-    to the cluster's default parallelism.
+    task, which would parse every row on one core.  Only inputs with at most
+    ``max_splits`` scan tasks are spread: anything larger already parses in
+    parallel, and spreading it would add a shuffle of the whole raw table.
+    ``min_partitions`` defaults to the cluster's default parallelism.
     """
     wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
+    splits = df.rdd.getNumPartitions()
+    if splits >= wanted or splits > max_splits:
         return df
     return df.repartition(wanted)
 

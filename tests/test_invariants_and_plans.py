@@ -186,3 +186,9 @@ def test_the_shared_id_is_split_when_the_join_shuffles(spark, medium):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_spread_leaves_inputs_with_many_splits_alone(spark, small):
+    results = files.read_parquet(spark, files.table_path(small, "event_results"), schemas.EVENT_RESULTS)
+    eight = results.repartition(8)
+    assert files.spread(eight, 100) is eight
