@@ -65,7 +65,7 @@ FROM master WHERE athlete_id IS NOT NULL GROUP BY country"""
 
 FEED_HEALTH_BY_HOUR = """
 WITH deliveries AS (
-    SELECT time_bucket(INTERVAL 1 HOUR, landed_at) AS hour_start, count(*) AS deliveries
+    SELECT to_timestamp(floor(epoch(landed_at) / 3600) * 3600) AS hour_start, count(*) AS deliveries
     FROM result_feed GROUP BY 1
 ),
 messages AS (
@@ -73,7 +73,7 @@ messages AS (
     FROM result_feed GROUP BY msg_id
 ),
 arrivals AS (
-    SELECT time_bucket(INTERVAL 1 HOUR, arrived_at) AS hour_start, count(*) AS messages,
+    SELECT to_timestamp(floor(epoch(arrived_at) / 3600) * 3600) AS hour_start, count(*) AS messages,
            count_if(epoch_us(arrived_at) - epoch_us(sent_at) > 3600000000) AS late_messages,
            count_if(epoch_us(arrived_at) - epoch_us(sent_at) < 0) AS early_messages
     FROM messages GROUP BY 1

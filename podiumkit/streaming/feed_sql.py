@@ -49,7 +49,7 @@ FROM messages WHERE delay_us > 3600000000"""
 STREAM_MEDALS_PER_HOUR = (
     FEED_VIEWS
     + """
-SELECT time_bucket(INTERVAL 1 HOUR, sent_at) AS window_start, count(*) AS messages,
+SELECT to_timestamp(floor(epoch(sent_at) / 3600) * 3600) AS window_start, count(*) AS messages,
        count(medal) AS medals, CAST(sum(points) AS BIGINT) AS points
 FROM clean_feed GROUP BY 1"""
 )
