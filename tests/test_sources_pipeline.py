@@ -117,3 +117,19 @@ def test_partitioned_master_reads_back_whole(spark, odd):
     assert any(name == "games_year=__HIVE_DEFAULT_PARTITION__" for name in os.listdir(path))
     one_year = spark.read.parquet(path).filter(F.col("games_year") == 2022)
     assert "PartitionFilters: [isnotnull(games_year" in one_year._jdf.queryExecution().executedPlan().toString()
+
+
+def test_command_line_lists_every_registered_kind_of_job():
+    from podiumkit.__main__ import available_jobs
+
+    names = available_jobs()
+    for expected in ("clean_results", "year_total_points", "stream_clean_feed", "measurements", "publish_layers"):
+        assert expected in names
+
+
+def test_command_line_writes_a_job_result(spark, small):
+    from podiumkit.__main__ import main
+
+    out = os.path.join(fresh_dir(), "points")
+    assert main(["year_total_points", small, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == jobs.year_total_points(spark, small).count()
