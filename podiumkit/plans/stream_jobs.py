@@ -10,6 +10,8 @@ its checkpoints instead of starting over.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,16 @@ from podiumkit.operators import reports
 from podiumkit.operators.cleaning import clean_athletes, clean_results
 from podiumkit.operators.master import build_master
 from podiumkit.plans.jobs import FEED, bios, results
-from podiumkit.session import run_folder
-from podiumkit.sources import files
+from podiumkit.session import checkpoint_root, run_folder
+from podiumkit.sources import catalog, files
 from podiumkit.streaming import feed as ingest
 from podiumkit.streaming import live
 
 
+# Catalog database of the tables that live reports join to.
+LIVE_DATABASE = "podiumkit_live"
+
+
 class LiveFolder:
     """Paths of one deployment of the live feed under a root folder."""
 
@@ -47,9 +53,23 @@ def run_ingest(spark: SparkSession, data_dir: str, folder: LiveFolder) -> None:
 
 
 def publish_athletes(spark: SparkSession, data_dir: str, folder: LiveFolder) -> DataFrame:
-    """Publishes the cleaned athletes the live reports join to, and reads them back."""
-    files.write_parquet(clean_athletes(bios(spark, data_dir)), folder.athletes)
-    return spark.read.parquet(folder.athletes)
+    """Publishes the cleaned athletes the live reports join to, bucketed by id, and returns the table.
+
+    Every micro-batch of a live report joins to this table; bucketing it by
+    ``athlete_id`` into as many buckets as the session's shuffle partitions
+    means a micro-batch shuffles only its own rows, never the athletes.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = "athletes_" + hashlib.sha1(folder.root.encode("utf-8")).hexdigest()[:12]
+    return catalog.save_bucketed_table(
+        clean_athletes(bios(spark, data_dir)),
+        table,
+        LIVE_DATABASE,
+        "athlete_id",
+        buckets,
+        folder.athletes,
+        f"{checkpoint_root(spark)}/podiumkit/catalog/{LIVE_DATABASE}.db",
+    )
 
 
 def results_stream(spark: SparkSession, folder: LiveFolder) -> DataFrame:

@@ -22,3 +22,31 @@ def save_table(df: DataFrame, name: str, database: str | None = None, fmt: str =
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     df.write.mode("overwrite").format(fmt).saveAsTable(qualified(name, database))
+
+
+def save_bucketed_table(
+    df: DataFrame,
+    name: str,
+    database: str,
+    key: str,
+    buckets: int,
+    path: str,
+    database_location: str | None = None,
+) -> DataFrame:
+    """Saves ``df`` as an external Parquet table bucketed and sorted by ``key``; returns the table.
+
+    A join on ``key`` against a bucketed table shuffles only the other side,
+    which matters when a stream joins the same large table every micro-batch.
+    """
+    spark = df.sparkSession
+    location = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location}")
+    (
+        df.write.mode("overwrite")
+        .format("parquet")
+        .option("path", path)
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .saveAsTable(qualified(name, database))
+    )
+    return spark.table(qualified(name, database))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -172,3 +173,25 @@ def test_live_deployment_runs_every_report_concurrently(spark, small):
     assert bag(rates.collect()) == bag(con.execute(feed_sql.STREAM_PODIUM_RATE_BY_DISCIPLINE).fetchall())
     points = spark.read.parquet(folder.output("year_total_points"))
     assert bag(points.collect()) == bag(con.execute(feed_sql.STREAM_YEAR_TOTAL_POINTS).fetchall())
+
+
+def test_live_join_shuffles_only_the_micro_batch(spark, small):
+    """With the athletes too big to broadcast, the bucketed table is read without an exchange."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        folder = stream_jobs.LiveFolder(os.path.join(tempfile.mkdtemp(prefix="podiumkit-live-"), "live"))
+        stream_jobs.run_ingest(spark, small, folder)
+        athletes = stream_jobs.publish_athletes(spark, small, folder)
+        query = stream_jobs.start_append_report(
+            live.enrich(stream_jobs.results_stream(spark, folder), athletes), folder, "master_enrich"
+        )
+        query.awaitTermination()
+        plan = query._jsq.explainInternal(False)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    athlete_scan = [line for line in plan.splitlines() if "athletes_" in line and "FileScan" in line]
+    assert athlete_scan and "Bucketed: true" in athlete_scan[0]
+    athlete_key = re.search(r"\[(athlete_id#\d+L)", athlete_scan[0]).group(1)
+    exchanged = set(re.findall(r"Exchange hashpartitioning\((athlete_id#\d+L)", plan))
+    assert exchanged and athlete_key not in exchanged
