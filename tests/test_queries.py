@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rowcheck import assert_matches_sql
-from podiumkit.operators import analytics_sql, cleaning_sql, master_sql, quality_sql, reports_sql
+from podiumkit.operators import analytics_sql, cleaning_sql, identity_sql, master_sql, quality_sql, reports_sql
 from podiumkit.plans import column_jobs, column_jobs_sql, jobs, pipeline_sql
 
 CASES = {
@@ -53,6 +53,7 @@ CASES = {
     "top_country_medal_matrix": (jobs.top_country_medal_matrix, reports_sql.TOP_COUNTRY_MEDAL_MATRIX),
     "athletes_by_birth_country": (jobs.athletes_by_birth_country, analytics_sql.ATHLETES_BY_BIRTH_COUNTRY),
     "feed_health_by_hour": (jobs.feed_health_by_hour, analytics_sql.FEED_HEALTH_BY_HOUR),
+    "athlete_identity_clusters": (jobs.athlete_identity_clusters, identity_sql.ATHLETE_IDENTITY_CLUSTERS),
 }
 
 # One parsing step or one table operation at a time, over whole tables.
