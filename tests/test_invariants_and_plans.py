@@ -192,3 +192,19 @@ def test_spread_leaves_inputs_with_many_splits_alone(spark, small):
     results = files.read_parquet(spark, files.table_path(small, "event_results"), schemas.EVENT_RESULTS)
     eight = results.repartition(8)
     assert files.spread(eight, 100) is eight
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas",
+                "PythonUDF", "AggregateInPandas", "WindowInPandas")
+
+
+def test_no_batch_job_runs_python(spark, small):
+    """Every batch job plans with built-in expressions only; Python appears only in the feed ingest."""
+    from podiumkit.__main__ import available_jobs
+    from podiumkit.plans import stream_jobs
+
+    batch = {name: fn for name, fn in available_jobs().items() if fn.__module__ != stream_jobs.__name__}
+    assert len(batch) > 60
+    for name, job in sorted(batch.items()):
+        text = plan_text(job(spark, small))
+        assert not any(node in text for node in PYTHON_NODES), name
