@@ -12,6 +12,7 @@ that write use a fresh folder there for each run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podiumkit import schemas
 from podiumkit.operators import analytics, columns, identity, master, models, quality, reports
@@ -62,6 +63,19 @@ def master_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.build_master(results_clean_of(spark, data_dir), athletes_clean_of(spark, data_dir))
 
 
+def master_of_year(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    """The master rows of one Games year.
+
+    A Games year is the first four digits of the Games text, so its rows
+    all contain those digits; that weaker condition reaches the Parquet scan
+    as a pushed filter and skips row groups of other years before any
+    parsing, while the exact year test still decides.
+    """
+    raw = results(spark, data_dir).filter(F.col("games").contains(str(year)))
+    table = master.build_master(_clean_results(raw), athletes_clean_of(spark, data_dir))
+    return reports.for_year(table, year)
+
+
 def published(spark: SparkSession, data_dir: str, layer: str, name: str, df: DataFrame) -> DataFrame:
     """Writes a table into its layer under the data folder's layer root and reads it back."""
     path = pipeline.layer_path(layers_root(spark, data_dir), layer, name)
@@ -143,17 +157,17 @@ def physical_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medals_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medal appearances per birth country at the 2022 Games."""
-    return reports.medals_by_country(master_of(spark, data_dir), 2022)
+    return reports.medals_by_country(master_of_year(spark, data_dir, 2022), 2022)
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten birth countries with most medal appearances at the 2022 Games."""
-    return reports.top_countries(master_of(spark, data_dir), 2022, 10)
+    return reports.top_countries(master_of_year(spark, data_dir, 2022), 2022, 10)
 
 
 def top_country_medal_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medals by age group of the ten leading countries of 2022."""
-    return reports.top_country_medal_matrix(master_of(spark, data_dir), 2022, 10)
+    return reports.top_country_medal_matrix(master_of_year(spark, data_dir, 2022), 2022, 10)
 
 
 def sorted_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,7 +381,7 @@ def valid_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_games_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master rows of the 2022 Games."""
-    return reports.for_year(master_of(spark, data_dir), 2022)
+    return master_of_year(spark, data_dir, 2022)
 
 
 def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,14 +393,14 @@ def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_semi_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2022 podium rates by country and age group of the ten leading countries only."""
-    table = master_of(spark, data_dir)
-    podium = reports.podium_rate_by_country(reports.for_year(table, 2022))
+    table = master_of_year(spark, data_dir, 2022)
+    podium = reports.podium_rate_by_country(table)
     return reports.restrict_to(podium, reports.top_countries(table, 2022, 10).select("country"), "country")
 
 
 def pivot_medals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country by age-group matrix of 2022 medal appearances, every age group a column."""
-    podium = reports.podium_rate_by_country(reports.for_year(master_of(spark, data_dir), 2022))
+    podium = reports.podium_rate_by_country(master_of_year(spark, data_dir, 2022))
     return reports.pivot_medals(podium.filter(podium["country"].isNotNull()))
 
 

@@ -208,3 +208,8 @@ def test_no_batch_job_runs_python(spark, small):
     for name, job in sorted(batch.items()):
         text = plan_text(job(spark, small))
         assert not any(node in text for node in PYTHON_NODES), name
+
+
+def test_year_reports_push_an_implied_filter_into_the_scan(spark, small):
+    text = plan_text(jobs.medals_by_country(spark, small))
+    assert "StringContains(games,2022)" in text
