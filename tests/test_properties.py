@@ -124,3 +124,40 @@ def test_percentage_of_counts(spark):
     got = [(r.p, r.w, r.v) for r in df.select("p", "w", X.percentage("p", "w").alias("v")).collect()]
     assert all(v == half_up(100 * p, w) for p, w, v in got)
     assert df.select(F.count(F.lit(1))).first()[0] == 144
+
+
+TRICKY = st.text(alphabet=list("ab ,()\t\nMenWomSuFlpgitr-2019é"), max_size=24)
+
+
+def py_event_name(text):
+    if text is None:
+        return None
+    m = re.search(r"(.*), ", text, flags=re.S)
+    return m.group(1) or None if m else None
+
+
+def py_discipline(text):
+    if text is None:
+        return None
+    out = re.sub(r"[ \t\n\x0b\f\r]\(.*\)", " ", text, flags=re.S)
+    return out or None
+
+
+def py_whole_word(text, words):
+    if text is None:
+        return None
+    m = re.search(r"(?<![^\W])(" + "|".join(words) + r")(?![^\W])", text)
+    return m.group(1) if m else None
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), TRICKY), min_size=1, max_size=40))
+def test_event_discipline_gender_and_season_match_python_regexes(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(
+        X.event_name("t"), X.discipline("t"), X.gender("t"), X.season("t")
+    ).collect()
+    assert [r[0] for r in rows] == [py_event_name(t) for t in texts]
+    assert [r[1] for r in rows] == [py_discipline(t) for t in texts]
+    assert [r[2] for r in rows] == [py_whole_word(t, ("Men", "Women")) for t in texts]
+    assert [r[3] for r in rows] == [py_whole_word(t, ("Summer", "Winter", "Fall", "Spring")) for t in texts]
