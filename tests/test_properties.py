@@ -161,3 +161,29 @@ def test_event_discipline_gender_and_season_match_python_regexes(spark, texts):
     assert [r[1] for r in rows] == [py_discipline(t) for t in texts]
     assert [r[2] for r in rows] == [py_whole_word(t, ("Men", "Women")) for t in texts]
     assert [r[3] for r in rows] == [py_whole_word(t, ("Summer", "Winter", "Fall", "Spring")) for t in texts]
+
+
+PLACES = st.text(alphabet=list("aZé -,()\t in1"), max_size=28)
+
+
+def py_place(text):
+    if text is None:
+        return (None, None, None)
+    loc = re.search(r"in (.*)", text, flags=re.S)
+    if not loc or not loc.group(1):
+        return (None, None, None)
+    place = loc.group(1)
+    word, space = r"[^\W]", r"[ \t\n\x0b\f\r]"
+    city = re.search(rf"^((?:{word}|{space})+),", place)
+    region = re.search(rf",{space}((?:{word}|{space})+){space}\(", place)
+    country = re.search(rf"\(({word}+)\)", place)
+    return tuple(m.group(1) if m else None for m in (city, region, country))
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), PLACES), min_size=1, max_size=40))
+def test_birthplace_split_matches_python_regexes(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    place = X.split_location(X.birth_location("t"))
+    got = [tuple(r) for r in df.select(place["city"], place["region"], place["country"]).collect()]
+    assert got == [py_place(t) for t in texts]
