@@ -5,8 +5,9 @@ The folder holds ``athlete_bios.parquet``, ``event_results.parquet`` and
 schemas and returns a DataFrame.  The cleaning, master and report jobs also
 publish their table into its layer (clean, quarantine or transformed) under
 a stable root for the data folder, inside the shared ``spark.checkpoint.dir``,
-replacing the earlier output; they return the rows read back.  Other jobs
-that write use a fresh folder there for each run.
+replacing the earlier output; they return the rows read back.  The CSV
+export and the year-partitioned master use the same root; the remaining
+jobs that write use a fresh folder there for each run.
 """
 
 from __future__ import annotations
@@ -422,14 +423,14 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CSV exports of the clean tables and three reports into a fresh folder; rows per folder."""
-    root = run_folder(spark, "export_reports_csv")
+    """CSV exports of the clean tables and three reports, replacing earlier exports; rows per folder."""
+    root = f"{layers_root(spark, data_dir)}/export"
     return pipeline.export_reports_csv(spark, bios(spark, data_dir), results(spark, data_dir), root)
 
 
 def publish_master_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master table published with a folder per Games year, read back."""
-    path = run_folder(spark, "publish_master_partitioned")
+    """The master table published with a folder per Games year, replacing earlier output, read back."""
+    path = pipeline.layer_path(layers_root(spark, data_dir), pipeline.TRANSFORMED, "master_by_year")
     return pipeline.publish_master_partitioned(spark, master_of(spark, data_dir), path)
 
 
