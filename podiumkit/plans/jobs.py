@@ -408,6 +408,14 @@ def pivot_medals(spark: SparkSession, data_dir: str) -> DataFrame:
 # Publishing.
 
 
+def publish_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the clean layer alone (cleaned athletes and results); returns rows per table."""
+    root = layers_root(spark, data_dir)
+    tables = {"athletes_clean": athletes_clean_of(spark, data_dir), "results_clean": results_clean_of(spark, data_dir)}
+    pipeline.publish(tables, root, pipeline.CLEAN)
+    return pipeline.published_counts(spark, root, [(pipeline.CLEAN, name) for name in tables])
+
+
 def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch run into the data folder's layer root; returns rows per published table."""
     root = layers_root(spark, data_dir)

@@ -79,13 +79,13 @@ def published_tables() -> list[tuple[str, str]]:
     )
 
 
-def published_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row count of every published table, read back from storage."""
+def published_counts(spark: SparkSession, root: str, tables: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Row count of every published table (or of the given (layer, table) pairs), read back."""
     parts = [
         read_layer(spark, root, layer, name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"
         )
-        for layer, name in published_tables()
+        for layer, name in (tables or published_tables())
     ]
     out = parts[0]
     for part in parts[1:]:

@@ -80,3 +80,10 @@ SELECT a.height_cm, a.weight_kg, a.born_year, a.death_year, a.country,
 FROM athletes_clean a
 RIGHT JOIN results_clean r ON r.athlete_id = a.athlete_id"""
 )
+
+PUBLISH_LAYER = (
+    MASTER_VIEWS
+    + """
+SELECT 'clean' AS layer, 'athletes_clean' AS table_name, (SELECT count(*) FROM athletes_clean) AS row_count
+UNION ALL SELECT 'clean', 'results_clean', (SELECT count(*) FROM results_clean)"""
+)

@@ -45,6 +45,7 @@ CASES = {
     "duplicate_athlete_ids": (jobs.duplicate_athlete_ids, quality_sql.DUPLICATE_ATHLETE_IDS),
     "results_quality_summary": (jobs.results_quality_summary, quality_sql.RESULTS_QUALITY_SUMMARY),
     "athletes_quality_summary": (jobs.athletes_quality_summary, quality_sql.ATHLETES_QUALITY_SUMMARY),
+    "publish_layer": (jobs.publish_layer, pipeline_sql.PUBLISH_LAYER),
     "publish_layers": (jobs.publish_layers, pipeline_sql.PUBLISH_LAYERS),
     "reconcile_layers": (jobs.reconcile_layers, pipeline_sql.RECONCILE_LAYERS),
     "export_reports_csv": (jobs.export_reports_csv, pipeline_sql.EXPORT_REPORTS_CSV),
