@@ -140,12 +140,27 @@ def sort_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def sorted_report(points: DataFrame) -> DataFrame:
     """The points report numbered in reading order: year, then age group, NULLs last.
 
-    The report has one row per year and age group, a size bounded by the
-    calendar rather than by the data, so the numbering window is cheap.
+    The numbering never sends the report through one task: rows are ranked
+    within their year by a window partitioned by year, and each year's
+    offset comes from the table of distinct years.  Games years are four
+    digits, so that table has at most 10,001 rows (NULL included), a proven
+    bound that makes it safe to number in one partition and to broadcast.
     """
-    order = [F.col("games_year").asc_nulls_last(), F.col("age_group").asc_nulls_last()]
-    ordinal = F.row_number().over(Window.orderBy(*order)).cast("int")
-    return points.select(ordinal.alias("ordinal"), "games_year", "age_group", "total_points")
+    in_year = F.row_number().over(Window.partitionBy("games_year").orderBy(F.col("age_group").asc_nulls_last()))
+    years = points.groupBy("games_year").agg(F.count(F.lit(1)).alias("rows_in_year"))
+    year_order = Window.orderBy(F.col("games_year").asc_nulls_last())
+    offsets = years.select(
+        "games_year",
+        (F.sum("rows_in_year").over(year_order) - F.col("rows_in_year")).alias("offset"),
+    )
+    ranked = points.withColumn("in_year", in_year)
+    numbered = ranked.join(F.broadcast(offsets), ranked["games_year"].eqNullSafe(offsets["games_year"]))
+    return numbered.select(
+        (F.col("offset") + F.col("in_year")).cast("int").alias("ordinal"),
+        ranked["games_year"],
+        "age_group",
+        "total_points",
+    )
 
 
 def medal_breakdown_by_country(master: DataFrame) -> DataFrame:
