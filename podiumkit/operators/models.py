@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumkit import functions as X
@@ -108,11 +108,12 @@ def medalist_classifier(master: DataFrame, max_iter: int = 100, train_on: DataFr
 
 
 def _fit_by_sex(athletes: DataFrame, pairs: tuple[tuple[str, str], ...]) -> DataFrame:
-    """Per sex (NULL is a group of its own): additive sums of each target and of its pairs
-    with a predictor, plus the same sums over everyone, from one aggregation.
+    """Per sex (NULL is a group of its own): mean, range and least-squares line of each target
+    on its predictor, plus everyone's mean and range, from additive sums.
 
-    The per-sex table has one row per sex value, so the totals over everyone
-    are a window over that small table rather than a second pass or a join.
+    Everyone's figures are one row of numbers, aggregated once and used as
+    literals, so the per-sex table is never gathered into one task however
+    many distinct values the sex column holds.
     """
     sums = []
     for target, predictor in pairs:
@@ -130,7 +131,17 @@ def _fit_by_sex(athletes: DataFrame, pairs: tuple[tuple[str, str], ...]) -> Data
             F.sum(F.when(both, p * t)).alias(f"{target}_spt"),
         ]
     per_sex = athletes.groupBy("sex").agg(*sums)
-    everyone = Window.partitionBy()
+    everyone = per_sex.agg(
+        *[
+            agg
+            for target, _ in pairs
+            for agg in (
+                (F.sum(f"{target}_sum") / F.sum(f"{target}_k")).alias(f"{target}_all_mean"),
+                F.min(f"{target}_low").alias(f"{target}_all_low"),
+                F.max(f"{target}_high").alias(f"{target}_all_high"),
+            )
+        ]
+    ).first()
     out = [F.col("sex").alias("fit_sex")]
     for target, _ in pairs:
         k, total = F.col(f"{target}_k"), F.col(f"{target}_sum")
@@ -139,11 +150,11 @@ def _fit_by_sex(athletes: DataFrame, pairs: tuple[tuple[str, str], ...]) -> Data
         slope = F.when((n >= MIN_PAIRS) & (denom > 0), (n * spt - sp * st) / denom)
         out += [
             F.when(k > 0, total / k).alias(f"{target}_mean"),
-            (F.sum(total).over(everyone) / F.sum(k).over(everyone)).alias(f"{target}_all_mean"),
+            F.lit(everyone[f"{target}_all_mean"]).cast("double").alias(f"{target}_all_mean"),
             F.col(f"{target}_low"),
             F.col(f"{target}_high"),
-            F.min(f"{target}_low").over(everyone).alias(f"{target}_all_low"),
-            F.max(f"{target}_high").over(everyone).alias(f"{target}_all_high"),
+            F.lit(everyone[f"{target}_all_low"]).cast("int").alias(f"{target}_all_low"),
+            F.lit(everyone[f"{target}_all_high"]).cast("int").alias(f"{target}_all_high"),
             slope.alias(f"{target}_slope"),
             ((st - slope * sp) / n).alias(f"{target}_intercept"),
         ]
