@@ -45,9 +45,17 @@ class LiveFolder:
         return f"{self.root}/reports/{name}"
 
 
+def feed_stream_of(spark: SparkSession, data_dir: str):
+    """The feed of a data folder as a stream: its folder of files, or the single feed file."""
+    table = files.table_path(data_dir, FEED)
+    if ingest.is_folder(spark, table):
+        return ingest.read_feed_stream(spark, table)
+    return ingest.read_feed_stream(spark, data_dir, file_glob=f"{FEED}.parquet")
+
+
 def run_ingest(spark: SparkSession, data_dir: str, folder: LiveFolder) -> None:
     """Feeds every landed feed file of ``data_dir`` through the ingest and waits for it."""
-    stream = ingest.read_feed_stream(spark, data_dir, file_glob=f"{FEED}.parquet")
+    stream = feed_stream_of(spark, data_dir)
     query = ingest.ingest_feed(stream, folder.results, folder.late, folder.checkpoint("ingest"))
     query.awaitTermination()
 

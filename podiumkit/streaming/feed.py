@@ -145,11 +145,21 @@ def late_rows(arrivals: DataFrame) -> DataFrame:
     return arrivals.select("msg_id", "sent_at", "arrived_at", delay_seconds().alias("delay_seconds"))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def _file_status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    return fs.getFileStatus(hadoop_path) if fs.exists(hadoop_path) else None
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    return _file_status(spark, path) is not None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names an existing folder (rather than a file) on its file system."""
+    status = _file_status(spark, path)
+    return status is not None and status.isDirectory()
 
 
 def batch_writer(results_path: str, late_path: str):

@@ -195,3 +195,12 @@ def test_live_join_shuffles_only_the_micro_batch(spark, small):
     athlete_key = re.search(r"\[(athlete_id#\d+L)", athlete_scan[0]).group(1)
     exchanged = set(re.findall(r"Exchange hashpartitioning\((athlete_id#\d+L)", plan))
     assert exchanged and athlete_key not in exchanged
+
+
+def test_a_feed_held_as_a_folder_of_files_is_read_too(spark, small):
+    work = tempfile.mkdtemp(prefix="podiumkit-folder-")
+    for table in ("athlete_bios", "event_results", "result_feed"):
+        raw = spark.read.parquet(os.path.join(small, f"{table}.parquet"))
+        raw.repartition(3).write.parquet(os.path.join(work, f"{table}.parquet"))
+    got = stream_jobs.stream_clean_feed(spark, work)
+    assert_matches_sql(got, feed_sql.STREAM_CLEAN_FEED, small)
