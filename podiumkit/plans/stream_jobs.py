@@ -237,6 +237,44 @@ def stream_medals_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return emitted.unionByName(live.medals_per_hour_batch(open_rows))
 
 
+def _close_open_hours(emitted: DataFrame, rows: DataFrame, time_column: str, report) -> DataFrame:
+    """The emitted hours plus the hours after the last emitted one, computed from ``rows``."""
+    after_last = emitted.agg(F.max("hour_start") + F.expr("INTERVAL 1 HOUR")).scalar()
+    open_rows = rows.filter(F.col(time_column) >= F.coalesce(after_last, F.col(time_column)))
+    return emitted.unionByName(report(open_rows))
+
+
+def stream_feed_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries, first arrivals, redeliveries, late and early arrivals per hour, kept live.
+
+    Two watermarked hourly streams, each hour emitted once it can no longer
+    change: deliveries from the raw feed by landing hour, and first arrivals
+    from the ingest's on-time and late tables by arrival hour.  At the end of
+    a replay the job closes the still open hours as the medal board does.
+    """
+    folder = LiveFolder(run_folder(spark, "stream_feed_health_by_hour"))
+    run_ingest(spark, data_dir, folder)
+    keys = ["msg_id", "sent_at", "arrived_at"]
+    arrivals_now = results_stream(spark, folder).select(*keys).unionByName(
+        ingest.stream_table(spark, folder.late, ingest.LATE_TABLE).select(*keys)
+    )
+    delivered = run_append_report(live.deliveries_per_hour(feed_stream_of(spark, data_dir)), folder, "deliveries")
+    arrived = run_append_report(live.arrivals_per_hour(arrivals_now), folder, "arrivals")
+    raw = files.read_result_feed(spark, files.table_path(data_dir, FEED))
+    tables = ingest.read_table(spark, folder.results, ingest.RESULTS_TABLE).select(*keys).unionByName(
+        ingest.read_table(spark, folder.late, ingest.LATE_TABLE).select(*keys)
+    )
+    deliveries = _close_open_hours(
+        delivered.select("hour_start", "deliveries"), raw, "landed_at",
+        lambda rows: live.deliveries_per_hour(rows, None),
+    )
+    arrivals = _close_open_hours(
+        arrived.select("hour_start", "messages", "late_messages", "early_messages"), tables, "arrived_at",
+        lambda rows: live.arrivals_per_hour(rows, None),
+    )
+    return live.feed_health(deliveries, arrivals)
+
+
 def stream_podium_rate_by_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live podium rates per Games year, age group and discipline over the enriched feed."""
     folder = LiveFolder(run_folder(spark, "stream_podium_rate_by_discipline"))

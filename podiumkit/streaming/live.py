@@ -99,3 +99,44 @@ def combine_year_points(archive_points: DataFrame, live_points: DataFrame) -> Da
     """Archive totals plus live totals per Games year and age group."""
     both = archive_points.unionByName(live_points)
     return both.groupBy("games_year", "age_group").agg(F.sum("total_points").cast("bigint").alias("total_points"))
+
+
+def deliveries_per_hour(feed: DataFrame, disorder: str | None = "15 minutes") -> DataFrame:
+    """Feed rows per UTC hour of landing; with ``disorder``, a watermarked stream emitting each hour once."""
+    rows = feed.withWatermark("landed_at", disorder) if disorder else feed
+    return rows.groupBy(F.window("landed_at", "1 hour")).agg(F.count(F.lit(1)).alias("deliveries")).select(
+        F.col("window.start").alias("hour_start"), "deliveries"
+    )
+
+
+def arrivals_per_hour(arrivals: DataFrame, disorder: str | None = "15 minutes") -> DataFrame:
+    """First arrivals of messages per UTC hour of arrival, with how many were late or early.
+
+    ``arrivals`` holds one row per message (msg_id, sent_at, arrived_at), on
+    time and late alike.
+    """
+    rows = arrivals.withWatermark("arrived_at", disorder) if disorder else arrivals
+    delay = F.unix_micros("arrived_at") - F.unix_micros("sent_at")
+    return rows.groupBy(F.window("arrived_at", "1 hour")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(delay > F.lit(LATE_AFTER_SECONDS * 1_000_000)).alias("late_messages"),
+        F.count_if(delay < 0).alias("early_messages"),
+    ).select(F.col("window.start").alias("hour_start"), "messages", "late_messages", "early_messages")
+
+
+def feed_health(deliveries: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Deliveries and arrivals per hour side by side; redeliveries are deliveries that were not arrivals.
+
+    Every arrival is one of the deliveries of its hour, so the hours of the
+    deliveries cover all hours.
+    """
+    joined = deliveries.join(arrivals, "hour_start", "left")
+    messages = F.coalesce("messages", F.lit(0))
+    return joined.select(
+        "hour_start",
+        "deliveries",
+        messages.alias("messages"),
+        (F.col("deliveries") - messages).alias("redelivered"),
+        F.coalesce("late_messages", F.lit(0)).alias("late_messages"),
+        F.coalesce("early_messages", F.lit(0)).alias("early_messages"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rowcheck import assert_matches_sql, bag, duck
 from podiumkit import schemas
-from podiumkit.operators import reports
+from podiumkit.operators import analytics_sql, reports
 from podiumkit.plans import jobs, stream_jobs
 from podiumkit.streaming import feed, feed_sql, live
 
@@ -28,6 +28,7 @@ STREAM_CASES = {
     ),
     "stream_unattributed_messages": (stream_jobs.stream_unattributed_messages, feed_sql.STREAM_UNATTRIBUTED_MESSAGES),
     "stream_year_total_points": (stream_jobs.stream_year_total_points, feed_sql.STREAM_YEAR_TOTAL_POINTS),
+    "stream_feed_health_by_hour": (stream_jobs.stream_feed_health_by_hour, analytics_sql.FEED_HEALTH_BY_HOUR),
 }
 
 
@@ -204,3 +205,14 @@ def test_a_feed_held_as_a_folder_of_files_is_read_too(spark, small):
         raw.repartition(3).write.parquet(os.path.join(work, f"{table}.parquet"))
     got = stream_jobs.stream_clean_feed(spark, work)
     assert_matches_sql(got, feed_sql.STREAM_CLEAN_FEED, small)
+
+
+def test_feed_health_hours_are_emitted_by_the_streams(spark, small):
+    """Most hours come out of the watermarked streams; only the newest are closed afterwards."""
+    stream_jobs.stream_feed_health_by_hour(spark, small).count()
+    runs = os.path.join(spark.conf.get("spark.checkpoint.dir"), "podiumkit", "stream_feed_health_by_hour")
+    latest = max((os.path.join(runs, d) for d in os.listdir(runs)), key=os.path.getmtime)
+    folder = stream_jobs.LiveFolder(latest)
+    emitted = spark.read.parquet(folder.output("deliveries")).count()
+    total = duck(small).execute(analytics_sql.FEED_HEALTH_BY_HOUR).fetchall()
+    assert emitted >= len(total) - 3 and emitted > 0
