@@ -177,6 +177,19 @@ def start_live_feed(
     queries["podium_rate_by_discipline"] = start_complete_report(
         live.podium_rate_by_discipline(enriched), folder, "podium_rate_by_discipline", None, processing_time
     )
+    keys = ["msg_id", "sent_at", "arrived_at"]
+    arrivals_now = results_now.select(*keys).unionByName(
+        ingest.stream_table(spark, folder.late, ingest.LATE_TABLE).select(*keys)
+    )
+    queries["deliveries"] = start_append_report(
+        live.deliveries_per_hour(ingest.read_feed_stream(spark, landing, file_glob, max_files_per_trigger)),
+        folder,
+        "deliveries",
+        processing_time,
+    )
+    queries["arrivals"] = start_append_report(
+        live.arrivals_per_hour(arrivals_now), folder, "arrivals", processing_time
+    )
     if archive_points is not None:
         queries["year_total_points"] = start_complete_report(
             live.live_year_points(enriched),

@@ -159,7 +159,7 @@ def test_live_deployment_runs_every_report_concurrently(spark, small):
             rows = ordered.filter(F.col("part") == part).drop("part")
             rows.coalesce(1).write.parquet(os.path.join(landing, f"part{part}"))
             for name in ("ingest", "master_enrich", "unattributed", "medals_per_hour",
-                         "podium_rate_by_discipline", "year_total_points"):
+                         "podium_rate_by_discipline", "year_total_points", "deliveries", "arrivals"):
                 queries[name].processAllAvailable()
     finally:
         for query in queries.values():
