@@ -133,3 +133,18 @@ def test_command_line_writes_a_job_result(spark, small):
     out = os.path.join(fresh_dir(), "points")
     assert main(["year_total_points", small, "--output", out]) == 0
     assert spark.read.parquet(out).count() == jobs.year_total_points(spark, small).count()
+
+
+def test_jdbc_reader_needs_exactly_one_of_query_or_table(spark):
+    from podiumkit.sources import jdbc
+
+    with pytest.raises(ValueError):
+        jdbc.read_jdbc(spark, "jdbc:none:nowhere")
+    with pytest.raises(ValueError):
+        jdbc.read_jdbc(spark, "jdbc:none:nowhere", query="SELECT 1", table="t")
+
+
+def test_stored_result_projection_names_the_original_headers():
+    text = sqlfiles.stored_query("results_projection")
+    for header in schemas.RESULT_HEADERS:
+        assert f'"{header}"' in text
