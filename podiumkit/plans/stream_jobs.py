@@ -45,7 +45,7 @@ class LiveFolder:
         return f"{self.root}/reports/{name}"
 
 
-def feed_stream_of(spark: SparkSession, data_dir: str):
+def _feed_stream_of(spark: SparkSession, data_dir: str):
     """The feed of a data folder as a stream: its folder of files, or the single feed file."""
     table = files.table_path(data_dir, FEED)
     if ingest.is_folder(spark, table):
@@ -55,7 +55,7 @@ def feed_stream_of(spark: SparkSession, data_dir: str):
 
 def run_ingest(spark: SparkSession, data_dir: str, folder: LiveFolder) -> None:
     """Feeds every landed feed file of ``data_dir`` through the ingest and waits for it."""
-    stream = feed_stream_of(spark, data_dir)
+    stream = _feed_stream_of(spark, data_dir)
     query = ingest.ingest_feed(stream, folder.results, folder.late, folder.checkpoint("ingest"))
     query.awaitTermination()
 
@@ -271,7 +271,7 @@ def stream_feed_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals_now = results_stream(spark, folder).select(*keys).unionByName(
         ingest.stream_table(spark, folder.late, ingest.LATE_TABLE).select(*keys)
     )
-    delivered = run_append_report(live.deliveries_per_hour(feed_stream_of(spark, data_dir)), folder, "deliveries")
+    delivered = run_append_report(live.deliveries_per_hour(_feed_stream_of(spark, data_dir)), folder, "deliveries")
     arrived = run_append_report(live.arrivals_per_hour(arrivals_now), folder, "arrivals")
     raw = files.read_result_feed(spark, files.table_path(data_dir, FEED))
     tables = ingest.read_table(spark, folder.results, ingest.RESULTS_TABLE).select(*keys).unionByName(
