@@ -288,6 +288,21 @@ def stream_feed_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.feed_health(deliveries, arrivals)
 
 
+def stream_medal_breakdown_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold, silver and bronze per Games year and birth country over the archive plus the live feed."""
+    folder = LiveFolder(run_folder(spark, "stream_medal_breakdown_by_country"))
+    athletes = publish_athletes(spark, data_dir, folder)
+    archive_path = f"{folder.root}/archive/medal_breakdown_by_country"
+    master = build_master(clean_results(results(spark, data_dir)), athletes)
+    files.write_parquet(reports.medal_breakdown_by_country(master), archive_path)
+    archive = spark.read.parquet(archive_path)
+    run_ingest(spark, data_dir, folder)
+    live_counts = reports.medal_breakdown_by_country(live.enrich(results_stream(spark, folder), athletes))
+    return run_complete_report(
+        live_counts, folder, "medal_breakdown_by_country", lambda batch: live.combine_medal_breakdown(archive, batch)
+    )
+
+
 def stream_podium_rate_by_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live podium rates per Games year, age group and discipline over the enriched feed."""
     folder = LiveFolder(run_folder(spark, "stream_podium_rate_by_discipline"))

@@ -87,3 +87,20 @@ both_sources AS (
 SELECT games_year, age_group, CAST(sum(points) AS BIGINT) AS total_points
 FROM both_sources GROUP BY games_year, age_group"""
 )
+
+STREAM_MEDAL_BREAKDOWN_BY_COUNTRY = (
+    FEED_VIEWS
+    + f""",
+{RESULTS_CLEAN_CTE},
+{MASTER_CTE},
+both_sources AS (
+    SELECT games_year, country, medal FROM master
+    UNION ALL SELECT games_year, country, medal FROM enriched
+)
+SELECT games_year, country,
+       count_if(coalesce(medal = 'gold', false)) AS gold,
+       count_if(coalesce(medal = 'silver', false)) AS silver,
+       count_if(coalesce(medal = 'bronze', false)) AS bronze,
+       count_if(coalesce(medal IN ('gold', 'silver', 'bronze'), false)) AS total_medals
+FROM both_sources GROUP BY games_year, country"""
+)

@@ -140,3 +140,14 @@ def feed_health(deliveries: DataFrame, arrivals: DataFrame) -> DataFrame:
         F.coalesce("late_messages", F.lit(0)).alias("late_messages"),
         F.coalesce("early_messages", F.lit(0)).alias("early_messages"),
     )
+
+
+def combine_medal_breakdown(archive: DataFrame, live_counts: DataFrame) -> DataFrame:
+    """Archive and live gold, silver and bronze counts added per Games year and birth country."""
+    both = archive.select("games_year", "country", "gold", "silver", "bronze").unionByName(
+        live_counts.select("games_year", "country", "gold", "silver", "bronze")
+    )
+    out = both.groupBy("games_year", "country").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("gold", "silver", "bronze")]
+    )
+    return out.withColumn("total_medals", F.col("gold") + F.col("silver") + F.col("bronze"))

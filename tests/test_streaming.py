@@ -29,6 +29,10 @@ STREAM_CASES = {
     "stream_unattributed_messages": (stream_jobs.stream_unattributed_messages, feed_sql.STREAM_UNATTRIBUTED_MESSAGES),
     "stream_year_total_points": (stream_jobs.stream_year_total_points, feed_sql.STREAM_YEAR_TOTAL_POINTS),
     "stream_feed_health_by_hour": (stream_jobs.stream_feed_health_by_hour, analytics_sql.FEED_HEALTH_BY_HOUR),
+    "stream_medal_breakdown_by_country": (
+        stream_jobs.stream_medal_breakdown_by_country,
+        feed_sql.STREAM_MEDAL_BREAKDOWN_BY_COUNTRY,
+    ),
 }
 
 
