@@ -201,6 +201,19 @@ def start_live_feed(
     return queries
 
 
+def _close_open_hours(
+    emitted: DataFrame, rows: DataFrame, time_column: str, report, start_column: str = "hour_start"
+) -> DataFrame:
+    """The emitted hours plus the hours after the last emitted one, computed from ``rows``.
+
+    The last emitted hour stays in Spark as a scalar subquery; nothing is
+    brought to the driver.
+    """
+    after_last = emitted.agg(F.max(start_column) + F.expr("INTERVAL 1 HOUR")).scalar()
+    open_rows = rows.filter(F.col(time_column) >= F.coalesce(after_last, F.col(time_column)))
+    return emitted.unionByName(report(open_rows))
+
+
 def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned row per on-time feed message, redelivered copies removed."""
     folder = LiveFolder(run_folder(spark, "stream_clean_feed"))
@@ -243,18 +256,14 @@ def stream_medals_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = LiveFolder(run_folder(spark, "stream_medals_per_hour"))
     run_ingest(spark, data_dir, folder)
     emitted = run_append_report(live.medals_per_hour(results_stream(spark, folder)), folder, "medals_per_hour")
-    emitted = emitted.select("window_start", "messages", "medals", "points")
-    after_last = emitted.agg(F.max("window_start") + F.expr("INTERVAL 1 HOUR")).scalar()
     rows = ingest.read_table(spark, folder.results, ingest.RESULTS_TABLE)
-    open_rows = rows.filter(F.col("sent_at") >= F.coalesce(after_last, F.col("sent_at")))
-    return emitted.unionByName(live.medals_per_hour_batch(open_rows))
-
-
-def _close_open_hours(emitted: DataFrame, rows: DataFrame, time_column: str, report) -> DataFrame:
-    """The emitted hours plus the hours after the last emitted one, computed from ``rows``."""
-    after_last = emitted.agg(F.max("hour_start") + F.expr("INTERVAL 1 HOUR")).scalar()
-    open_rows = rows.filter(F.col(time_column) >= F.coalesce(after_last, F.col(time_column)))
-    return emitted.unionByName(report(open_rows))
+    return _close_open_hours(
+        emitted.select("window_start", "messages", "medals", "points"),
+        rows,
+        "sent_at",
+        live.medals_per_hour_batch,
+        "window_start",
+    )
 
 
 def stream_feed_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
