@@ -15,9 +15,9 @@ Groups of any size stay affordable without forming all their pairs:
   smallest id;
 * in each band a group is first compared with one of its members only, another
   one in each band, which already joins most groups into one component;
-* what remains are pairs across components.  A shingle that no other candidate
-  has cannot be shared, which bounds the similarity of every pair before it is
-  formed; only pairs that can still reach the threshold are compared.
+* what remains are pairs across components.  How far down the common shingles
+  of two sets begin, from the rarest on, bounds their similarity before the
+  pair is formed; only pairs that can still reach the threshold are compared.
 """
 
 from __future__ import annotations
@@ -216,29 +216,46 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _pairs_across_components(docs: DataFrame, groups: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of one bucket in different components that can still reach the threshold."""
+    """Pairs in different components that can still reach the threshold.
+
+    Looks at the documents of buckets that hold several components.  Each set
+    is ordered from its rarest shingle on; two sets share nothing before their
+    first common shingle, so its places in both bound what they can share.
+    Members of the component that most documents with a shingle belong to are
+    compared with the others only, never with each other.
+    """
     placed = groups.filter("members > 2").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", "leader", "n_shingles", F.coalesce("component", "doc_id").alias("component")
+        "bucket", "doc_id", F.col("n_shingles").alias("size"), F.coalesce("component", "doc_id").alias("component")
     )
-    open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
-    left_over = stored(placed.join(open_buckets.select("bucket"), "bucket"), "near-open")
-    sets = stored(shingle_lists(docs, stored(left_over.select("doc_id").distinct(), "near-open-ids")), "near-open-sets")
+    several = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
+    open_docs = stored(
+        placed.join(several.select("bucket"), "bucket").select("doc_id", "size", "component").distinct(), "near-open"
+    )
+    sets = stored(shingle_lists(docs, open_docs.select("doc_id")).dropDuplicates(["doc_id"]), "near-open-sets")
     shingle = sets.select("doc_id", F.explode("shingles").alias("shingle"))
-    shared = shingle.join(shingle.groupBy("shingle").count().filter("count > 1").select("shingle"), "shingle")
-    able = (
-        shared.groupBy("doc_id").agg(F.count(F.lit(1)).alias("shared"))
-        .join(left_over, "doc_id")
-        .filter(100 * F.col("shared") >= MIN_PERCENT * F.col("n_shingles"))
+    ranked = (
+        shingle.join(shingle.groupBy("shingle").agg(F.count(F.lit(1)).alias("held_by")), "shingle")
+        .groupBy("doc_id")
+        .agg(F.array_sort(F.collect_list(F.struct("held_by", "shingle"))).alias("ranked"))
+        .select("doc_id", F.posexplode("ranked").alias("place", "at"))
+        .filter("at.held_by > 1")
+        .join(open_docs, "doc_id")
+        .filter(100 * (F.col("size") - F.col("place")) >= MIN_PERCENT * F.col("size"))
+        .select(F.col("at.shingle").alias("shingle"), "doc_id", "component", "size", "place")
+    )
+    ranked = stored(ranked, "near-ranked")
+    main = (
+        ranked.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("docs"))
+        .groupBy("shingle").agg(F.max_by("component", F.struct("docs", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
+        .filter("parts > 1")
     )
-    able = stored(able, "near-able")
-    a, b = able.alias("a"), able.alias("b")
-    most = F.least("a.shared", "b.shared")
-    reachable = 100 * most >= MIN_PERCENT * (F.col("a.n_shingles") + F.col("b.n_shingles") - most)
+    a, b = ranked.join(main, "shingle").filter("component != main").alias("a"), ranked.alias("b")
+    least = MIN_PERCENT * (F.col("a.size") + F.col("b.size"))
+    within_reach = [(100 + MIN_PERCENT) * (F.col(f"{x}.size") - F.col(f"{x}.place")) >= least for x in "ab"]
     return (
-        a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.doc_id") < F.col("b.doc_id"))
-               & (F.col("a.component") != F.col("b.component")) & reachable
-               & (F.col("a.doc_id") != F.col("a.leader")) & (F.col("b.doc_id") != F.col("b.leader")))
-        .select(F.col("a.doc_id").alias("left"), F.col("b.doc_id").alias("right"))
+        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
+               & within_reach[0] & within_reach[1])
+        .select(F.least("a.doc_id", "b.doc_id").alias("left"), F.greatest("a.doc_id", "b.doc_id").alias("right"))
         .distinct()
     )
 
