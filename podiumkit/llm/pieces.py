@@ -103,8 +103,8 @@ def sample(words: Vocabulary, chunk: textops.Chunk, seeds: np.ndarray) -> tuple[
     edge = np.append(first, len(chunk.data))
     starts, text = _stretches(chunk, first)
     ends = np.append(starts[1:], len(first))
-    values = textops._EXACT[chunk.data]
-    _, at, kind = np.unique(textops.span_hashes(values, edge[starts], edge[ends]), return_index=True, return_inverse=True)
+    fingerprints = textops.span_hasher(textops._EXACT[chunk.data])
+    _, at, kind = np.unique(fingerprints(edge[starts], edge[ends]), return_index=True, return_inverse=True)
     length = (ends - starts)[at]
     base = np.concatenate([[0], np.cumsum(length + 1)])
     size = int(base[-1])
@@ -119,7 +119,7 @@ def sample(words: Vocabulary, chunk: textops.Chunk, seeds: np.ndarray) -> tuple[
     for n in range(1, MAX_PIECE + 1):
         fits = place + n <= length[owner]
         low, node, place, owner = low[fits], node[fits], place[fits], owner[fits]
-        keys = textops.span_hashes(values, edge[low], edge[low + n])
+        keys = fingerprints(edge[low], edge[low + n])
         likely = np.flatnonzero(words.maybe[keys >> np.uint64(64 - _FILTER_BITS)])
         found = np.minimum(np.searchsorted(words.keys, keys[likely]), len(words.keys) - 1)
         same = words.keys[found] == keys[likely]

@@ -8,7 +8,7 @@ taken from prefix sums modulo 2**64, then mixed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -51,14 +51,21 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Fingerprint of values[start:end] for each span; equal sequences get equal fingerprints."""
-    if not len(starts):
-        return np.empty(0, np.uint64)
+def span_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of (starts, ends) that gives the fingerprint of values[start:end] for each span.
+
+    Equal sequences get equal fingerprints.  The values are summed up once,
+    however often the function is used.
+    """
     power, inverse = _power_tables(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[: len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The fingerprints of some spans of ``values``."""
+    return span_hasher(values)(starts, ends) if len(starts) else np.empty(0, np.uint64)
 
 
 class Chunk(NamedTuple):
