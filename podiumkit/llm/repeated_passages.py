@@ -166,13 +166,14 @@ def _repeated_spans(branches: DataFrame) -> DataFrame:
     """Spans of words to remove, gathered per document."""
     at = ["prefix", "branch"]
     first = stored(branches.groupBy(*at).agg(F.min("doc_id").alias("first")), "repeat-first")
-    placed = branches.join(first, at)
+    placed = branches.select(*KEY, *at, "start", F.size("nodes").alias("nodes")).join(first, at)
     copies = placed.filter("doc_id > first").select(
-        *KEY, "start", (F.col("start") + F.size("nodes") - 1 + RUN_WORDS).alias("end")
+        *KEY, "start", (F.col("start") + F.col("nodes") - 1 + RUN_WORDS).alias("end")
     )
     forks = first.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("prefix")
+    forked = small_side(stored(first.join(forks, "prefix"), "repeat-forks"))
     node = (
-        placed.filter("doc_id = first").join(forks, "prefix")
+        branches.join(forked, at).filter("doc_id = first")
         .select(*KEY, "prefix", "start", F.posexplode("nodes").alias("place", "node"))
     )
     low = (
