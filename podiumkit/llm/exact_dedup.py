@@ -20,14 +20,20 @@ from podiumkit.session import run_folder
 from podiumkit.sources.files import table_path
 from podiumkit.streaming.feed import is_folder
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, without reserving megabytes for each of many small partitions.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SCHEMA = "doc_id bigint, text string"
 
 
 def normalised(text: str = "text") -> Column:
     """The text without ASCII white space; NULL counts as empty."""
-    return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+", "")
+    without_spaces = F.replace(F.coalesce(F.col(text), F.lit("")), F.lit(" "), F.lit(""))
+    return F.regexp_replace(without_spaces, r"[\x09-\x0D]+", "")
 
 
 def sha256(text: Column) -> Column:
@@ -67,8 +73,9 @@ def update_index(docs: DataFrame, index_path: str, checkpoint: str, digest: Call
             "overwrite"
         ).parquet(f"{index_path}/batch={batch_id}")
 
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_CONF}
+    for name, value in STATE_CONF.items():
+        spark.conf.set(name, value)
     try:
         query = (
             state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -76,10 +83,11 @@ def update_index(docs: DataFrame, index_path: str, checkpoint: str, digest: Call
         )
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def read_index(spark: SparkSession, index_path: str) -> DataFrame:
@@ -111,7 +119,7 @@ def exact_duplicates(spark: SparkSession, path: str, digest: Callable[[Column],
     body = normalised()
     rows = stored(docs.select("doc_id", digest(body).alias("digest"), F.sha2(body, 256).alias("text_sha256")), "exact-rows")
     placed = stored(rows.join(index, "digest"), "exact-placed")
-    apart = _told_apart(docs, placed, digest)
+    apart = _told_apart(docs, placed)
     found = placed.join(apart, ["digest", "text_sha256"], "left")
     keep_id = F.when(F.col("own_size").isNull(), F.col("keep_id")).otherwise(F.col("own_keep"))
     return found.select(
@@ -120,23 +128,20 @@ def exact_duplicates(spark: SparkSession, path: str, digest: Callable[[Column],
     )
 
 
-def _told_apart(docs: DataFrame, placed: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+def _told_apart(docs: DataFrame, placed: DataFrame) -> DataFrame:
     """Groups by whole text for digests under which different texts met; mostly empty."""
-    hits = placed.filter("group_size > 1")
-    ids = small_side(hits.select("doc_id").distinct())
-    texts = docs.join(ids, "doc_id", "left_semi").select("doc_id", "text", normalised().alias("body"))
-    texts = texts.withColumn("digest", digest(F.col("body")))
-    keepers = (
-        texts.join(small_side(hits.select(F.col("keep_id").alias("doc_id")).distinct()), "doc_id", "left_semi")
-        .groupBy("digest", "doc_id").agg(F.min("body").alias("kept_body")).withColumnRenamed("doc_id", "keep_id")
-        .join(hits.select("digest", "keep_id").distinct(), ["digest", "keep_id"])
+    hits = placed.filter("group_size > 1").select("doc_id", "digest", "keep_id").distinct()
+    texts = docs.join(small_side(hits), docs["doc_id"].eqNullSafe(hits["doc_id"])).select(
+        docs["doc_id"], "text", normalised().alias("body"), "digest", "keep_id"
     )
+    keepers = texts.filter(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("digest").agg(F.min("body").alias("kept_body"))
     mixed = stored(
         texts.join(keepers, "digest").filter("body != kept_body").select("digest").distinct(), "exact-mixed"
     )
     best = F.max(F.struct(F.length(F.coalesce("text", F.lit(""))).alias("points"), (-F.col("doc_id")).alias("order")))
     return (
-        texts.join(mixed, "digest").groupBy("digest", "body").agg(best.alias("best"), F.count(F.lit(1)).alias("own_size"))
+        texts.join(small_side(mixed), "digest").groupBy("digest", "body")
+        .agg(best.alias("best"), F.count(F.lit(1)).alias("own_size"))
         .select("digest", F.sha2("body", 256).alias("text_sha256"), (-F.col("best.order")).alias("own_keep"), "own_size")
     )
 
