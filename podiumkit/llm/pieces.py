@@ -23,6 +23,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from podiumkit.llm import textops
 from podiumkit.llm.tables import documents
@@ -188,7 +189,7 @@ def encode(docs: DataFrame, model_file: str, key: str = "doc_id", temperature: f
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids), mask=pa.array(none))
                 yield pa.RecordBatch.from_arrays([*(batch[n][chunk.rows] for n in names), lists], names=[*names, "pieces"])
 
-    shape = docs.select("*", F.array(F.lit(0)).alias("pieces")).schema
+    shape = T.StructType([*docs.schema, T.StructField("pieces", T.ArrayType(T.IntegerType()))])
     return docs.select("*", F.col("text").cast("string").alias("_text"), F.xxhash64(key).alias("_seed")).mapInArrow(run, shape)
 
 
@@ -214,7 +215,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
                 )
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*names, "decoded"])
 
-    return encoded.mapInArrow(run, encoded.select("*", F.lit("").alias("decoded")).schema)
+    return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
 
 
 def documents_in_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
