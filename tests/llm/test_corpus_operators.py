@@ -68,7 +68,7 @@ def test_only_the_first_document_keeps_a_passage(spark, odd_docs, no_docs):
     got = repeated_passages.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert {r.doc_id: (r.n_words, r.n_removed) for r in got.collect()} == {0: (75, 0), 1: (95, 70), 2: (115, 70), 3: (135, 70), 4: (49, 0)}
     odd = repeated_passages.remove_repeated_passages(odd_docs).filter("n_removed > 0").collect()
-    assert {(r.doc_id, r.n_removed) for r in odd} == {(6, 119), (7, 120)} or {r.doc_id for r in odd} == {6, 7}
+    assert {(r.doc_id, r.n_removed) for r in odd} == {(6, 119), (7, 120)}
     assert repeated_passages.remove_repeated_passages(no_docs).count() == 0
 
 
@@ -173,15 +173,10 @@ def test_pieces_decode_exactly_and_repeat(spark, odd_docs, no_docs):
     first, second = ({(r.doc_id, r.text): r.pieces for r in run} for run in runs)
     assert first == second
     model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
-    assert model.decode(first[0, texts[0]][:4]) == pieces_text(texts[0], first[0, texts[0]][:4], model)
+    assert model.decode(first[1, texts[1]]) == texts[1]
     assert pieces.encode(no_docs, MODEL).count() == 0
 
 
-def pieces_text(text, ids, model):
-    """The start of a text that some plain pieces cover."""
-    return text[: len("".join(model.id_to_piece(i) for i in ids))]
-
-
 def test_the_pipeline_keeps_clean_documents(spark, tmp_path):
     common = words(50, 12)
     rows = [(i, " ".join(["the", *common, *words(60 + i, 80)]), "en", "s", 1) for i in range(12)]
