@@ -6,8 +6,7 @@ The feed delivers some messages more than once.  A message's copies share
 sent.  The ingest keeps one row per message: copies within a micro-batch are
 reduced to the earliest per ``msg_id``, and Spark's streaming deduplication
 remembers every id it has passed, so copies in later micro-batches add
-nothing.  An id is forgotten once the ``landed_at`` watermark has passed its
-arrival by ``retention``, which bounds the state by the rate of new messages.
+nothing, however late they land.
 
 Each micro-batch is then split: on-time messages are cleaned exactly as
 batch results are and appended to the results table; late ones go to the
@@ -97,7 +96,7 @@ def earliest_copies():
     return keep_earliest
 
 
-def first_arrivals(feed: DataFrame, retention: str = "3 days") -> DataFrame:
+def first_arrivals(feed: DataFrame) -> DataFrame:
     """One row per message, its earliest copy, with ``arrived_at``; later copies are dropped.
 
     Copies are first reduced within each input partition, before any
@@ -105,14 +104,14 @@ def first_arrivals(feed: DataFrame, retention: str = "3 days") -> DataFrame:
     one row per input partition across the network.  The survivors meet in
     one partition after a hash repartition on ``msg_id`` and are reduced to
     the earliest there.  Spark's streaming deduplication then remembers each
-    id for ``retention`` of landing time, so copies in later micro-batches,
-    which land later, add nothing.  The deduplication needs its own hash
+    id for good, in the state store: a copy adds nothing however late it lands,
+    and a file that lands long after newer ones loses no message.  The deduplication needs its own hash
     exchange on ``msg_id`` (an Arrow map does not carry its partitioning
     forward); by then it moves at most one row per message.
     """
     local = feed.mapInArrow(earliest_copies(), feed.schema)
     collapsed = local.repartition("msg_id").mapInArrow(earliest_copies(), feed.schema)
-    first = collapsed.withWatermark("landed_at", retention).dropDuplicatesWithinWatermark(["msg_id"])
+    first = collapsed.dropDuplicates(["msg_id"])
     return first.withColumnRenamed("landed_at", "arrived_at").select(*ARRIVALS.fieldNames())
 
 
@@ -189,7 +188,6 @@ def ingest_feed(
     results_path: str,
     late_path: str,
     checkpoint: str,
-    retention: str = "3 days",
     available_now: bool = True,
     processing_time: str | None = None,
 ):
@@ -199,7 +197,7 @@ def ingest_feed(
     and stops; otherwise the query runs on ``processing_time`` triggers.
     """
     writer = (
-        first_arrivals(feed, retention)
+        first_arrivals(feed)
         .writeStream.foreachBatch(batch_writer(results_path, late_path))
         .option("checkpointLocation", checkpoint)
     )
