@@ -7,6 +7,7 @@ from podiumkit.functions.numeric import (
     cents,
     int_div,
     percentage,
+    rounded_deviation,
     rounded_mean,
     rounded_ratio,
     years_between,
@@ -60,6 +61,7 @@ __all__ = [
     "percentage",
     "performance_result",
     "position",
+    "rounded_deviation",
     "rounded_mean",
     "rounded_ratio",
     "season",

@@ -46,6 +46,24 @@ def rounded_mean(total: Column | str, count: Column | str, digits: int = 2) -> C
     return rounded_ratio(total, count, digits)
 
 
+def rounded_deviation(value: Column | str) -> Column:
+    """Aggregate: sample standard deviation of integers, rounded half up to two decimals.
+
+    NULL for fewer than two values.  With n values the variance is
+    (n * sum of squares - square of the sum) / (n * (n - 1)), a ratio of whole
+    numbers.  The double square root only proposes the hundredths; comparing
+    squares settles them exactly, whatever the order of the rows.
+    """
+    wide = "decimal(38,0)"
+    x = _col(value).cast("bigint")
+    n, total, squares = F.count(x).cast(wide), F.sum(x).cast(wide), F.sum(x * x).cast(wide)
+    spread, pairs = n * squares - total * total, n * (n - F.lit(1))
+    guess = F.floor(F.sqrt(spread.cast("double") / F.nullif(pairs, F.lit(0).cast(wide)).cast("double")) * 100 + 0.5)
+    at_least = lambda half: (half * half).cast("decimal(20,0)") * pairs.cast("decimal(18,0)") <= spread.cast("decimal(32,0)") * F.lit(40_000)
+    exact = guess + F.when(at_least(2 * guess + 1), 1).when(~at_least(2 * guess - 1) & (guess > 0), -1).otherwise(0)
+    return exact.cast("double") / 100
+
+
 def years_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in whole years, as an integer; NULL if either is NULL."""
     return (_col(end) - _col(start)).cast("int")

@@ -9,7 +9,7 @@ Greenwald-Khanna quantile summaries, which merge map-side in constant memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podiumkit import functions as X
@@ -40,10 +40,16 @@ def event_programme_size(results_clean: DataFrame) -> DataFrame:
     )
 
 
-def athlete_career_summary(master: DataFrame) -> DataFrame:
-    """One line per athlete id: entries, medals, points, first and last Games year, disciplines."""
-    return (
-        master.filter(F.col("athlete_id").isNotNull())
+def athlete_career_summary(results: DataFrame, athletes: DataFrame | None = None) -> DataFrame:
+    """One line per athlete id: entries, medals, points, first and last Games year, disciplines.
+
+    With ``athletes``, an id that is listed several times counts its entries,
+    medals and points as often, as in the master table.  Results are summed up
+    per id before they meet the athletes, so an id with very many of them moves
+    as a few rows.
+    """
+    careers = (
+        results.filter(F.col("athlete_id").isNotNull())
         .groupBy("athlete_id")
         .agg(
             F.count(F.lit(1)).alias("entries"),
@@ -54,6 +60,49 @@ def athlete_career_summary(master: DataFrame) -> DataFrame:
             F.countDistinct("discipline").alias("disciplines"),
         )
     )
+    if athletes is None:
+        return careers
+    listed = athletes.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("times"))
+    times = F.coalesce("times", F.lit(1))
+    counted = {name: F.col(name) * times for name in ("entries", "medals", "total_points")}
+    return careers.join(listed, "athlete_id", "left").withColumns(counted).select(*careers.columns)
+
+
+def medal_streaks(results_clean: DataFrame) -> DataFrame:
+    """Each athlete's longest run of consecutive editions of one season with a medal at every one.
+
+    Editions are the Games that occur in the results, so cancelled Games break
+    no streak.  Of equal streaks the earlier one is taken, then the season
+    first in order; single editions are no streak.
+    """
+    edition = ["season", "games_year"]
+    held = results_clean.dropna(subset=edition)
+    numbered = held.select(*edition).distinct().withColumn(
+        "number", F.row_number().over(Window.partitionBy("season").orderBy("games_year"))
+    )
+    medals = held.filter((F.col("points") > 0) & F.col("athlete_id").isNotNull()).select("athlete_id", *edition).distinct()
+    place = F.row_number().over(Window.partitionBy("athlete_id", "season").orderBy("games_year"))
+    streaks = (
+        medals.join(numbered, edition)
+        .withColumn("run", F.col("number") - place)
+        .groupBy("athlete_id", "season", "run")
+        .agg(F.count(F.lit(1)).cast("int").alias("editions"), F.min("games_year").alias("first_year"), F.max("games_year").alias("last_year"))
+        .filter("editions > 1")
+    )
+    best = F.min(F.struct((-F.col("editions")).alias("order"), "first_year", "season", "editions", "last_year")).alias("best")
+    return streaks.groupBy("athlete_id").agg(best).select(
+        "athlete_id", "best.season", "best.editions", "best.first_year", "best.last_year"
+    )
+
+
+def age_trend_by_discipline(master: DataFrame) -> DataFrame:
+    """Entries with an age, their mean and exact median age, per discipline and decade."""
+    decade = (F.col("games_year") - F.col("games_year") % 10).cast("int").alias("decade")
+    return master.filter(F.col("age").isNotNull()).groupBy("discipline", decade).agg(
+        F.count(F.lit(1)).alias("aged_entries"),
+        X.rounded_mean(F.sum("age"), F.count("age")).alias("mean_age"),
+        F.median("age").alias("median_age"),
+    )
 
 
 def age_stats_by_discipline(master: DataFrame) -> DataFrame:

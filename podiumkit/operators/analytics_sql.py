@@ -32,6 +32,36 @@ SELECT athlete_id, count(*) AS entries, count_if(coalesce(points > 0, false)) AS
 FROM master WHERE athlete_id IS NOT NULL GROUP BY athlete_id"""
 )
 
+MEDAL_STREAKS = (
+    MASTER_VIEWS
+    + """,
+editions AS (
+    SELECT season, games_year, row_number() OVER (PARTITION BY season ORDER BY games_year) AS number
+    FROM (SELECT DISTINCT season, games_year FROM results_clean WHERE season IS NOT NULL AND games_year IS NOT NULL)
+),
+medals AS (
+    SELECT DISTINCT athlete_id, season, games_year, number FROM results_clean JOIN editions USING (season, games_year)
+    WHERE points > 0 AND athlete_id IS NOT NULL
+),
+runs AS (
+    SELECT *, number - row_number() OVER (PARTITION BY athlete_id, season ORDER BY number) AS run FROM medals
+),
+streaks AS (
+    SELECT athlete_id, season, CAST(count(*) AS INT) AS editions, min(games_year) AS first_year, max(games_year) AS last_year
+    FROM runs GROUP BY athlete_id, season, run HAVING count(*) > 1
+)
+SELECT * FROM streaks
+QUALIFY row_number() OVER (PARTITION BY athlete_id ORDER BY editions DESC, first_year, season) = 1"""
+)
+
+AGE_TREND_BY_DISCIPLINE = (
+    MASTER_VIEWS
+    + f"""
+SELECT discipline, CAST(games_year - games_year % 10 AS INT) AS decade, count(*) AS aged_entries,
+       {rounded_ratio('sum(age)', 'count(age)')} AS mean_age, median(age) AS median_age
+FROM master WHERE age IS NOT NULL GROUP BY 1, 2"""
+)
+
 AGE_STATS_BY_DISCIPLINE = (
     MASTER_VIEWS
     + f"""

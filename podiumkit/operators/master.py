@@ -65,10 +65,11 @@ def join_inner(results_clean: DataFrame, athletes_clean: DataFrame) -> DataFrame
 def orphan_results(results_clean: DataFrame, athletes_clean: DataFrame) -> DataFrame:
     """Results that match no athlete, with ``reason`` 'no id' or 'unknown id'.
 
-    A left anti join against the distinct known ids: it keeps NULL ids and
-    never multiplies rows.
+    A left anti join against the known ids: it keeps NULL ids and never
+    multiplies rows.  Repeated ids stay in, so that nothing stands between the
+    shuffle and the join and an id with very many results can be split.
     """
-    known = athletes_clean.select("athlete_id").where(F.col("athlete_id").isNotNull()).distinct()
+    known = athletes_clean.select("athlete_id").where(F.col("athlete_id").isNotNull())
     orphans = results_clean.join(known, "athlete_id", "left_anti")
     reason = F.when(F.col("athlete_id").isNull(), F.lit("no id")).otherwise(F.lit("unknown id"))
     return orphans.select(*results_clean.columns, reason.alias("reason"))

@@ -24,8 +24,6 @@ from podiumkit.functions import patterns as P
 # Height and weight enter as bands of BAND_WIDTH centimetres or kilograms.
 CATEGORICAL = ("discipline", "gender", "season", "age_group", "height_band", "weight_band")
 BAND_WIDTH = 5
-# Fewest athletes with both height and weight for a sex's regression line.
-MIN_PAIRS = 30
 
 
 def _model_inputs(master: DataFrame) -> DataFrame:
@@ -147,7 +145,7 @@ def _fit_by_sex(athletes: DataFrame, pairs: tuple[tuple[str, str], ...]) -> Data
         k, total = F.col(f"{target}_k"), F.col(f"{target}_sum")
         n, sp, st, spp, spt = (F.col(f"{target}_{x}") for x in ("n", "sp", "st", "spp", "spt"))
         denom = n * spp - sp * sp
-        slope = F.when((n >= MIN_PAIRS) & (denom > 0), (n * spt - sp * st) / denom)
+        slope = F.when(denom > 0, (n * spt - sp * st) / denom)
         out += [
             F.when(k > 0, total / k).alias(f"{target}_mean"),
             F.lit(everyone[f"{target}_all_mean"]).cast("double").alias(f"{target}_all_mean"),
@@ -178,8 +176,8 @@ def impute_measurements(athletes_clean: DataFrame) -> DataFrame:
     """Cleaned athletes with missing height and weight replaced by estimates, and flags.
 
     A missing height is estimated from the weight with the sex's
-    least-squares line when the weight is known and the sex has enough
-    athletes with both values; otherwise it is the sex's mean height, or
+    least-squares line when the weight is known and the sex has athletes of
+    different weights with both values; otherwise it is the sex's mean height, or
     everyone's when the sex has none.  Weight likewise.  Estimates are
     rounded and kept within the smallest and largest known value of the same
     sex (of everyone when the sex is NULL).  The fitted figures are one small

@@ -68,8 +68,8 @@ def physical_stats(master: DataFrame, digits: int | None = 2, drop_null_keys: bo
     """Mean and sample standard deviation of height and weight per year, discipline and flag.
 
     NULLs are skipped per column; a mean of no value is NULL and a deviation
-    of fewer than two values is NULL.  Means are rounded exactly from integer
-    sums; ``digits=None`` leaves every figure unrounded.
+    of fewer than two values is NULL.  With two digits all figures are rounded
+    exactly from integer sums; ``digits=None`` leaves every figure unrounded.
     """
     keys = ["games_year", "discipline", "performance_result"]
     aggs = []
@@ -79,7 +79,7 @@ def physical_stats(master: DataFrame, digits: int | None = 2, drop_null_keys: bo
             std = F.stddev_samp(measure)
         else:
             mean = X.rounded_mean(F.sum(measure), F.count(measure), digits)
-            std = F.round(F.stddev_samp(measure), digits)
+            std = X.rounded_deviation(measure) if digits == 2 else F.round(F.stddev_samp(measure), digits)
         aggs += [mean.alias(f"{prefix}_mean"), std.alias(f"{prefix}_std")]
     out = master.groupBy(*keys).agg(*aggs)
     return _drop_null_keys(out, keys, drop_null_keys)

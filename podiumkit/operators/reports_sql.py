@@ -24,14 +24,26 @@ PODIUM_RATE_BY_AGE = _podium("games_year, age_group")
 PODIUM_RATE_BY_COUNTRY = _podium("games_year, country, age_group")
 PODIUM_RATE_BY_DISCIPLINE = _podium("games_year, age_group, discipline")
 
+
+def rounded_deviation(value: str) -> str:
+    """Sample standard deviation of whole numbers to two decimals, settled by comparing squares."""
+    n, total, squares = f"count({value})::HUGEINT", f"sum({value})::HUGEINT", f"sum({value} * {value})::HUGEINT"
+    spread, pairs = f"({n} * {squares} - {total} * {total})", f"({n} * ({n} - 1))"
+    guess = f"floor(100 * sqrt({spread}::DOUBLE / nullif({pairs}, 0)::DOUBLE) + 0.5)::HUGEINT"
+    return (
+        f"({guess} + CASE WHEN (2 * {guess} + 1) * (2 * {guess} + 1) * {pairs} <= 40000 * {spread} THEN 1 "
+        f"WHEN {guess} > 0 AND (2 * {guess} - 1) * (2 * {guess} - 1) * {pairs} > 40000 * {spread} THEN -1 ELSE 0 END)::DOUBLE / 100"
+    )
+
+
 PHYSICAL_STATS = (
     MASTER_VIEWS
     + f"""
 SELECT games_year, discipline, performance_result,
        {rounded_ratio('sum(height_cm)', 'count(height_cm)')} AS height_mean,
-       {round_double('stddev_samp(height_cm)')} AS height_std,
+       {rounded_deviation('height_cm')} AS height_std,
        {rounded_ratio('sum(weight_kg)', 'count(weight_kg)')} AS weight_mean,
-       {round_double('stddev_samp(weight_kg)')} AS weight_std
+       {rounded_deviation('weight_kg')} AS weight_std
 FROM master GROUP BY games_year, discipline, performance_result"""
 )
 

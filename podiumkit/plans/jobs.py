@@ -206,7 +206,17 @@ def event_programme_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def athlete_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries, medals, points, Games span and disciplines per athlete id."""
-    return analytics.athlete_career_summary(master_of(spark, data_dir))
+    return analytics.athlete_career_summary(results_clean_of(spark, data_dir), athletes_clean_of(spark, data_dir))
+
+
+def medal_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of consecutive Games with a medal per athlete."""
+    return analytics.medal_streaks(results_clean_of(spark, data_dir))
+
+
+def age_trend_by_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and median age at the Games per discipline and decade."""
+    return analytics.age_trend_by_discipline(master_of(spark, data_dir))
 
 
 def age_stats_by_discipline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,7 +152,7 @@ def test_a_long_chain_settles_in_few_rounds(spark):
     # Made-up chain of 200 ids: id i and i+1 share the name "n{i}" and year 1990.
     rows = [(i, f"n{i}", 1990) for i in range(200)] + [(i + 1, f"n{i}", 1990) for i in range(200)]
     df = spark.createDataFrame(rows, "athlete_id bigint, name string, born_year int")
-    labels = identity.connected_labels(identity.identity_keys(df), max_rounds=12)
+    labels = identity.connected_labels(identity.identity_keys(df))
     got = {r.athlete_id: r.label for r in labels.collect()}
     assert len(got) == 201 and set(got.values()) == {0}
 

@@ -29,6 +29,8 @@ CASES = {
     "last_rows": (jobs.last_rows, reports_sql.LAST_ROWS),
     "games_participation": (jobs.games_participation, analytics_sql.GAMES_PARTICIPATION),
     "event_programme_size": (jobs.event_programme_size, analytics_sql.EVENT_PROGRAMME_SIZE),
+    "medal_streaks": (jobs.medal_streaks, analytics_sql.MEDAL_STREAKS),
+    "age_trend_by_discipline": (jobs.age_trend_by_discipline, analytics_sql.AGE_TREND_BY_DISCIPLINE),
     "athlete_career_summary": (jobs.athlete_career_summary, analytics_sql.ATHLETE_CAREER_SUMMARY),
     "age_stats_by_discipline": (jobs.age_stats_by_discipline, analytics_sql.AGE_STATS_BY_DISCIPLINE),
     "bmi_stats_by_discipline": (jobs.bmi_stats_by_discipline, analytics_sql.BMI_STATS_BY_DISCIPLINE),
