@@ -190,4 +190,10 @@ def test_the_pipeline_keeps_clean_documents(spark, tmp_path):
     assert sorted(r.doc_id for r in docs.collect()) == [i for i in range(12) if i != 3]
 
 
+def test_a_document_copied_all_over_a_site_is_not_lost(spark, tmp_path):
+    rows = [(i, "copied line one\ncopied line two", "en", "s", 1) for i in range(15)] + [(20 + i, f"page {i}", "en", "s", 1) for i in range(5)]
+    kept = corpus_pipeline.without_boilerplate(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    assert {r.doc_id: r.text for r in kept.collect()} == {i: text for i, text, *_ in rows}
+
+
 SCHEMA_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
