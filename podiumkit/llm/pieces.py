@@ -15,7 +15,7 @@ become byte pieces, which makes decoding lossless.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,24 +29,39 @@ from podiumkit.llm import textops
 from podiumkit.llm.tables import documents
 
 MAX_PIECE = 16
-_FILTER_BITS = 20
+_SLOT_BITS = 21
+_NONE = -2
+# Bounds that keep sums of products of weights finite and above zero.
+_LEAST_LOG, _MOST = -640.0, 1e280
 _SPACE = "▁"
 
+Spans = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass
 class Vocabulary:
-    """Pieces by fingerprint with their log probabilities, byte pieces, and the bytes of every id."""
+    """Pieces by fingerprint with their probabilities, byte pieces, and the bytes of every id.
+
+    ``slots`` leads from the top bits of a fingerprint to the first piece that has them, to -1 if only
+    the beginning of a piece has, or to -2.  At most ``crowd`` pieces have the same top bits.
+    """
 
     keys: np.ndarray
     ids: np.ndarray
-    logs: np.ndarray
-    maybe: np.ndarray
+    weights: np.ndarray
+    slots: np.ndarray
+    crowd: int
     byte_ids: np.ndarray
     byte_log: float
     data: np.ndarray
     bounds: np.ndarray
 
 
+def _fingerprints(texts: list[str]) -> np.ndarray:
+    chunk = next(textops.chunks(pa.array(texts, pa.string()), 1 << 40))
+    return textops.span_hashes(textops._EXACT[chunk.data], chunk.bounds[:-1], chunk.bounds[1:])
+
+
 def read_vocabulary(model_file: str, temperature: float = 1.0) -> Vocabulary:
     """Reads a SentencePiece model with byte fallback; a higher ``temperature`` evens out the sampling.
 
@@ -72,13 +87,15 @@ def read_vocabulary(model_file: str, temperature: float = 1.0) -> Vocabulary:
     rank = np.argsort(np.argsort([r for _, r in plain], kind="stable"), kind="stable")
     logs = -np.log(rank + 10.0)
     logs -= np.log(np.exp(logs).sum())
-    chunk = next(textops.chunks(pa.array([content[i].decode() for i in ids]), 1 << 40))
-    keys = textops.span_hashes(textops._EXACT[chunk.data], chunk.bounds[:-1], chunk.bounds[1:])
+    pieces = [content[i].decode() for i in ids]
+    keys = _fingerprints(pieces)
     order = np.argsort(keys)
-    maybe = np.zeros(1 << _FILTER_BITS, bool)
-    maybe[keys >> np.uint64(64 - _FILTER_BITS)] = True
+    slots = np.full(1 << _SLOT_BITS, _NONE, np.int32)
+    slots[_fingerprints(sorted({p[:n] for p in pieces for n in range(1, len(p))})) >> np.uint64(64 - _SLOT_BITS)] = -1
+    top, at, crowd = np.unique(keys[order] >> np.uint64(64 - _SLOT_BITS), return_index=True, return_counts=True)
+    slots[top] = at
     return Vocabulary(
-        keys[order], ids[order], logs[order] / temperature, maybe, byte_ids, (logs.min() - 5) / temperature,
+        keys[order], ids[order], np.exp(np.maximum(logs[order] / temperature, _LEAST_LOG)), slots, int(crowd.max()), byte_ids, (logs.min() - 5) / temperature,
         np.frombuffer(b"".join(content), np.uint8), np.cumsum([0, *map(len, content)]),
     )
 
@@ -95,6 +112,50 @@ def _stretches(chunk: textops.Chunk, first: np.ndarray) -> tuple[np.ndarray, np.
     return starts, text[starts]
 
 
+def _pieces_at(
+    words: Vocabulary, spans: Spans, edge: np.ndarray, low: np.ndarray, room: np.ndarray, node: Callable[[np.ndarray, int], np.ndarray], size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """(weights, ids), by length, of the pieces that end at each node; id -1 is one character as bytes.
+
+    ``low`` are the characters where pieces may start, ``room`` how far each is from the end of its
+    stretch, and ``node(which, n)`` the nodes that lie n characters after some of them.
+    """
+    weights, ids = np.zeros((MAX_PIECE, size)), np.full((size, MAX_PIECE), -1, np.int32)
+    which = np.arange(len(low))
+    weights[0, node(which, 1)] = np.exp(np.maximum(words.byte_log * (edge[low + 1] - edge[low]), _LEAST_LOG))
+    for n in range(1, MAX_PIECE + 1):
+        keys = spans(edge[low[which]], edge[low[which] + n])
+        slot = words.slots[keys >> np.uint64(64 - _SLOT_BITS)]
+        found, at = np.flatnonzero(slot >= 0), slot[slot >= 0]
+        for _ in range(words.crowd):
+            same = words.keys[at] == keys[found]
+            end = node(which[found[same]], n)
+            weights[n - 1, end] = words.weights[at[same]]
+            ids[end, n - 1] = words.ids[at[same]]
+            found, at = found[~same], np.minimum(at[~same] + 1, len(words.keys) - 1)
+        which = which[(slot != _NONE) & (room[which] > n)]
+    return weights, ids
+
+
+def _last_lengths(weights: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """Forward filtering: the cumulative chances of the last piece's length at each node.
+
+    ``level[t]:level[t + 1]`` are the nodes t characters into their stretches, longest stretches first.
+    The sums of the last 16 levels are kept relative to the latest one, so long stretches don't underflow.
+    """
+    share = np.ones((weights.shape[1], MAX_PIECE), np.float32)
+    sums = np.zeros((MAX_PIECE, level[1]))
+    sums[0] = 1
+    for t in range(1, len(level) - 1):
+        here = slice(level[t], level[t + 1])
+        sums = sums[:, : level[t + 1] - level[t]]
+        ways = np.cumsum(sums * weights[:, here], axis=0)
+        share[here] = (ways / ways[-1]).T
+        with np.errstate(over="ignore"):
+            sums = np.concatenate([np.ones_like(sums[:1]), np.minimum(sums[:-1] / ways[-1], _MOST)])
+    return share
+
+
 def sample(words: Vocabulary, chunk: textops.Chunk, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(ids, bounds): one sampled segmentation of each text, drawn with its seed."""
     texts = len(chunk.bounds) - 1
@@ -103,59 +164,33 @@ def sample(words: Vocabulary, chunk: textops.Chunk, seeds: np.ndarray) -> tuple[
         return np.empty(0, np.int32), np.zeros(texts + 1, np.int64)
     edge = np.append(first, len(chunk.data))
     starts, text = _stretches(chunk, first)
-    ends = np.append(starts[1:], len(first))
-    fingerprints = textops.span_hasher(textops._EXACT[chunk.data])
-    _, at, kind = np.unique(fingerprints(edge[starts], edge[ends]), return_index=True, return_inverse=True)
-    length = (ends - starts)[at]
-    base = np.concatenate([[0], np.cumsum(length + 1)])
-    size = int(base[-1])
-    # Log probability of the piece of each length that ends at each place, and its id (-1: one character as bytes).
-    logs = np.full((size, MAX_PIECE), -np.inf)
-    ids = np.full((size, MAX_PIECE), -1, np.int32)
-    owner = np.repeat(np.arange(len(at)), length)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(length) - length, length)
-    low = starts[at][owner] + place
-    node = base[owner] + place
-    logs[node + 1, 0] = words.byte_log * (edge[low + 1] - edge[low])
-    for n in range(1, MAX_PIECE + 1):
-        fits = place + n <= length[owner]
-        low, node, place, owner = low[fits], node[fits], place[fits], owner[fits]
-        keys = fingerprints(edge[low], edge[low + n])
-        likely = np.flatnonzero(words.maybe[keys >> np.uint64(64 - _FILTER_BITS)])
-        found = np.minimum(np.searchsorted(words.keys, keys[likely]), len(words.keys) - 1)
-        same = words.keys[found] == keys[likely]
-        end = node[likely[same]] + n
-        logs[end, n - 1] = words.logs[found[same]]
-        ids[end, n - 1] = words.ids[found[same]]
-    forward = np.full(size, -np.inf)
-    forward[base[:-1]] = 0
-    share = np.zeros((size, MAX_PIECE), np.float32)
-    by_length = np.argsort(-length, kind="stable")
-    longer = np.searchsorted(-length[by_length], -np.arange(1, length.max() + 1), "right")
-    back = np.arange(1, MAX_PIECE + 1)
-    for t in range(1, int(length.max()) + 1):
-        ends_at = base[by_length[: longer[t - 1]]] + t
-        reach = min(t, MAX_PIECE)
-        ways = forward[ends_at[:, None] - back[:reach]] + logs[ends_at, :reach]
-        top = ways.max(axis=1)
-        odds = np.exp(ways - top[:, None])
-        total = odds.sum(axis=1)
-        forward[ends_at] = top + np.log(total)
-        share[ends_at, :reach] = np.cumsum(odds / total[:, None], axis=1)
-        share[ends_at, reach - 1 :] = 1
+    length = np.diff(starts, append=len(first))
+    spans = textops.span_hasher(textops._EXACT[chunk.data])
+    _, at, kind = np.unique(spans(edge[starts], edge[starts + length]), return_index=True, return_inverse=True)
+    # Distinct stretches, longest first; those of t characters or more have a node on level t.
+    at, rank = at[longest := np.argsort(-length[at], kind="stable")], np.argsort(longest)[kind]
+    reach = np.searchsorted(-length[at], -np.arange(length.max() + 1), "right")
+    level = np.concatenate([[0], np.cumsum(reach)])
+    owner = np.repeat(np.arange(len(at)), length[at])
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(length[at]) - length[at], length[at])
+    weights, ids = _pieces_at(
+        words, spans, edge, starts[at][owner] + place, length[at][owner] - place,
+        lambda which, n: level[place[which] + n] + owner[which], int(level[-1]),
+    )
+    share = _last_lengths(weights, level)
     order = np.arange(len(starts)) - np.searchsorted(text, text)
     seed = textops.mix(seeds[text] + order.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    left, which, drawn = base[kind] + length[kind], np.arange(len(starts)), []
+    left, which, drawn = length, np.arange(len(starts)), []
     while len(which):
         seed = textops.mix(seed + np.uint64(1))
         chance = (seed >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
-        step = np.minimum((share[left] <= chance[:, None]).sum(axis=1), MAX_PIECE - 1)
-        where = starts[which] + left - base[kind[which]] - step - 1
-        piece = ids[left, step]
-        drawn.append((which, piece, where, np.where(piece < 0, edge[where + 1] - edge[where], 1)))
+        node = level[left] + rank[which]
+        step = np.minimum((share[node] <= chance[:, None]).sum(axis=1), MAX_PIECE - 1)
+        piece = ids[node, step]
         left = left - step - 1
-        more = left > base[kind[which]]
-        which, left, seed = which[more], left[more], seed[more]
+        where = starts[which] + left
+        drawn.append((which, piece, where, np.where(piece < 0, edge[where + 1] - edge[where], 1)))
+        which, left, seed = which[left > 0], left[left > 0], seed[left > 0]
     counts = np.zeros(len(starts), np.int64)
     for which, _, _, width in drawn:
         counts[which] += width
@@ -165,8 +200,9 @@ def sample(words: Vocabulary, chunk: textops.Chunk, seeds: np.ndarray) -> tuple[
         end[which] -= width
         known = piece >= 0
         out[end[which[known]]] = piece[known]
-        for k in range(4):
-            wide = ~known & (width > k)
+        which, where, width = which[~known], where[~known], width[~known]
+        for k in range(4 if len(which) else 0):
+            wide = width > k
             out[end[which[wide]] + k] = words.byte_ids[chunk.data[edge[where[wide]] + k]]
     return out, bounds[np.searchsorted(text, np.arange(texts + 1))]
 
@@ -183,7 +219,7 @@ def encode(docs: DataFrame, model_file: str, key: str = "doc_id", temperature: f
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seeds = batch["_seed"].to_numpy().view(np.uint64)
-            for chunk in textops.chunks(batch["_text"], 2 * textops.CHUNK_BYTES):
+            for chunk in textops.chunks(batch["_text"]):
                 ids, bounds = sample(shared.value, chunk, seeds[chunk.rows])
                 none = batch["_text"][chunk.rows].is_null().to_numpy(zero_copy_only=False)
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids), mask=pa.array(none))
