@@ -125,11 +125,17 @@ def pivot_medals(podium_by_country: DataFrame, labels: Sequence[str] = P.AGE_LAB
     return podium_by_country.groupBy("country").pivot("age_group", list(labels)).agg(F.sum("podium_appearances"))
 
 
-def top_country_medal_matrix(master: DataFrame, year: int = 2022, k: int = 10) -> DataFrame:
-    """Medals by age group for the k countries with most medals in one year: the chart's data."""
-    podium = podium_rate_by_country(for_year(master, year)).filter(F.col("country").isNotNull())
-    top = top_countries(master, year, k).select("country")
-    return pivot_medals(restrict_to(podium, top, "country")).orderBy("country")
+def leading_countries(podium_by_country: DataFrame, k: int = 10) -> DataFrame:
+    """The k countries with most medal appearances in a podium report, ties by country code."""
+    known = podium_by_country.filter(F.col("country").isNotNull())
+    medals = known.groupBy("country").agg(F.sum("podium_appearances").alias("medals"))
+    return top_k(medals, "medals", k, "country").select("country")
+
+
+def top_country_medal_matrix(podium_by_country: DataFrame, k: int = 10) -> DataFrame:
+    """Medals by age group for the k countries with most medals in a podium report: the chart's data."""
+    top = leading_countries(podium_by_country, k)
+    return pivot_medals(restrict_to(podium_by_country, top, "country")).orderBy("country")
 
 
 def sort_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:

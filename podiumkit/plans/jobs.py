@@ -44,9 +44,9 @@ def bios(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_athlete_bios(spark, files.table_path(data_dir, BIOS))
 
 
-def results(spark: SparkSession, data_dir: str, spread_small: bool = True) -> DataFrame:
-    """Raw results of a data folder; ``spread_small=False`` for light projections."""
-    return files.read_event_results(spark, files.table_path(data_dir, RESULTS), spread_small)
+def results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw results of a data folder."""
+    return files.read_event_results(spark, files.table_path(data_dir, RESULTS))
 
 
 def athletes_clean_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +84,18 @@ def published(spark: SparkSession, data_dir: str, layer: str, name: str, df: Dat
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_report(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Writes a report to a fresh folder and reads it back, for jobs that use it more than once."""
+    path = f"{run_folder(spark, name)}/report"
+    files.write_parquet(df, path)
+    return files.read_parquet(spark, path, df.schema)
+
+
+def podium_by_country_of_year(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    """Podium rates by country and age group of one Games year, stored."""
+    return stored_report(spark, "podium_of_year", reports.podium_rate_by_country(master_of_year(spark, data_dir, year)))
+
+
 # Cleaning and the master table.
 
 
@@ -168,12 +180,14 @@ def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_country_medal_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medals by age group of the ten leading countries of 2022."""
-    return reports.top_country_medal_matrix(master_of_year(spark, data_dir, 2022), 2022, 10)
+    return reports.top_country_medal_matrix(podium_by_country_of_year(spark, data_dir, 2022), 10)
 
 
 def sorted_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points report numbered in reading order."""
-    return reports.sorted_report(reports.year_total_points(master_of(spark, data_dir)))
+    return reports.sorted_report(
+        stored_report(spark, "sorted_report", reports.year_total_points(master_of(spark, data_dir)))
+    )
 
 
 def medal_breakdown_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,7 +298,7 @@ def audit_born_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_games_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results whose Games text holds no year followed by two words."""
-    return quality.audit_games_format(results(spark, data_dir, spread_small=False))
+    return quality.audit_games_format(results(spark, data_dir))
 
 
 def audit_unknown_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,7 +357,7 @@ def athletes_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw results read from Parquet with the declared all-string schema."""
-    return results(spark, data_dir, spread_small=False)
+    return results(spark, data_dir)
 
 
 def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,7 +376,7 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight raw result columns."""
-    return columns.select_results(results(spark, data_dir, spread_small=False))
+    return columns.select_results(results(spark, data_dir))
 
 
 def keep_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,12 +391,12 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw results under their original spreadsheet headers."""
-    return columns.with_original_headers(results(spark, data_dir, spread_small=False), schemas.RESULT_HEADERS)
+    return columns.with_original_headers(results(spark, data_dir), schemas.RESULT_HEADERS)
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw results with the id as a 64-bit integer and the position as an integer; other text kept."""
-    return columns.coerce_types(results(spark, data_dir, spread_small=False), {"athlete_id": "bigint", "pos": "int"})
+    return columns.coerce_types(results(spark, data_dir), {"athlete_id": "bigint", "pos": "int"})
 
 
 def valid_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,9 +418,8 @@ def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_semi_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2022 podium rates by country and age group of the ten leading countries only."""
-    table = master_of_year(spark, data_dir, 2022)
-    podium = reports.podium_rate_by_country(table)
-    return reports.restrict_to(podium, reports.top_countries(table, 2022, 10).select("country"), "country")
+    podium = podium_by_country_of_year(spark, data_dir, 2022)
+    return reports.restrict_to(podium, reports.leading_countries(podium, 10), "country")
 
 
 def pivot_medals(spark: SparkSession, data_dir: str) -> DataFrame:

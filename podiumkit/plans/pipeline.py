@@ -149,14 +149,15 @@ def reconcile_layers(spark: SparkSession, root: str, bios: DataFrame, results: D
 
     rows = F.count(F.lit(1))
     per_id = athletes.filter(F.col("athlete_id").isNotNull()).groupBy("athlete_id").agg(rows.alias("n"))
-    matched = results_clean.join(per_id, "athlete_id", "left")
+    entries = results_clean.groupBy("athlete_id").agg(rows.alias("entries"))
+    matched = entries.join(per_id, "athlete_id", "left")
     figures = [
         figure("athletes_split", "expected", bios, rows),
         figure("athletes_split", "actual", athletes, rows),
         figure("athletes_split", "actual", quarantine, rows),
         figure("results_kept", "expected", results, rows),
         figure("results_kept", "actual", results_clean, rows),
-        figure("master_rows", "expected", matched, F.sum(F.coalesce(F.col("n"), F.lit(1)))),
+        figure("master_rows", "expected", matched, F.coalesce(F.sum(F.col("entries") * F.coalesce(F.col("n"), F.lit(1))), F.lit(0))),
         figure("master_rows", "actual", master, rows),
         figure("points_total", "expected", master, F.coalesce(F.sum("points"), F.lit(0))),
         figure("points_total", "actual", points, F.coalesce(F.sum("total_points"), F.lit(0))),

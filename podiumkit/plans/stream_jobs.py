@@ -142,6 +142,7 @@ def start_live_feed(
     processing_time: str = "1 minute",
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    archive_medals: DataFrame | None = None,
 ) -> dict:
     """Starts the ingest and every live report as concurrent streaming queries.
 
@@ -149,7 +150,8 @@ def start_live_feed(
     folder of this deployment (tables, reports and checkpoints), and
     ``athletes_clean`` the published cleaned athletes the reports join to.
     With ``archive_points`` (the published points report of the archive)
-    the live points report adds the archive's totals.  Restarting with the
+    the live points report adds the archive's totals; with ``archive_medals``
+    the live medal table adds the archive's medals.  Restarting with the
     same ``root`` resumes every query from its checkpoint.  Returns the
     running queries by name.
     """
@@ -190,6 +192,13 @@ def start_live_feed(
     queries["arrivals"] = start_append_report(
         live.arrivals_per_hour(arrivals_now), folder, "arrivals", processing_time
     )
+    queries["medal_breakdown_by_country"] = start_complete_report(
+        reports.medal_breakdown_by_country(enriched),
+        folder,
+        "medal_breakdown_by_country",
+        None if archive_medals is None else lambda batch: live.combine_medal_breakdown(archive_medals, batch),
+        processing_time,
+    )
     if archive_points is not None:
         queries["year_total_points"] = start_complete_report(
             live.live_year_points(enriched),

@@ -4,20 +4,24 @@ Raw tables are always read with a declared schema, so Spark never runs an
 inference pass and every raw column stays text.  CSV options are chosen so a
 round trip is exact: NULL is written as a marker distinct from ``''``,
 quotes are doubled rather than backslash-escaped, white space is kept and
-values may span lines.
+values may span lines.  A text that looks like the marker gets one more
+backslash in the file, which reading takes off again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from podiumkit import schemas
 
 # The text that stands for NULL in CSV files.
 CSV_NULL = "\\N"
+# Values may span lines, so a CSV file is read by one task; files are cut at this many rows.
+CSV_ROWS_PER_FILE = 1_000_000
 
 CSV_OPTIONS = {
     "header": "true",
@@ -45,36 +49,14 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None, max_splits: int = 4) -> DataFrame:
-    """Spreads a table that scans as only a handful of tasks over ``min_partitions`` tasks.
-
-    A raw table held in one small file with one row group scans as a single
-    task, which would parse every row on one core.  Only inputs with at most
-    ``max_splits`` scan tasks are spread: anything larger already parses in
-    parallel, and spreading it would add a shuffle of the whole raw table.
-    ``min_partitions`` defaults to the cluster's default parallelism.
-    """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits >= wanted or splits > max_splits:
-        return df
-    return df.repartition(wanted)
-
-
 def read_athlete_bios(spark: SparkSession, path: str) -> DataFrame:
     """Raw biographies, sixteen text columns."""
     return read_parquet(spark, path, schemas.ATHLETE_BIOS)
 
 
-def read_event_results(spark: SparkSession, path: str, spread_small: bool = True) -> DataFrame:
-    """Raw results, eight text columns.
-
-    With ``spread_small`` a table that scans as fewer tasks than the default
-    parallelism is spread over the cluster first, which pays off before the
-    costly parsing of the cleaning; light projections read it as it is.
-    """
-    raw = read_parquet(spark, path, schemas.EVENT_RESULTS)
-    return spread(raw) if spread_small else raw
+def read_event_results(spark: SparkSession, path: str) -> DataFrame:
+    """Raw results, eight text columns."""
+    return read_parquet(spark, path, schemas.EVENT_RESULTS)
 
 
 def read_result_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -82,6 +64,21 @@ def read_result_feed(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schemas.RESULT_FEED)
 
 
+def _text_columns(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*(
+        change(df[f"`{field.name}`"]).alias(field.name) if isinstance(field.dataType, T.StringType) else df[f"`{field.name}`"]
+        for field in df.schema
+    ))
+
+
+def _mark_text(text: Column) -> Column:
+    return F.when(text.rlike(r"^\\+N$"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unmark_text(text: Column) -> Column:
+    return F.when(text.rlike(r"^\\{2,}N$"), F.substring(text, 2, F.length(text))).otherwise(text)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -100,7 +97,7 @@ def read_csv(
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return _text_columns(reader.csv(path), _unmark_text)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
@@ -113,6 +110,6 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None =
 
 def write_csv(df: DataFrame, path: str, options: Mapping[str, str] | None = None) -> None:
     """Writes CSV with one header row per file and no row index, replacing earlier output."""
-    opts = dict(CSV_OPTIONS)
+    opts = {**CSV_OPTIONS, "maxRecordsPerFile": str(CSV_ROWS_PER_FILE)}
     opts.update(options or {})
-    df.write.mode("overwrite").options(**opts).csv(path)
+    _text_columns(df, _mark_text).write.mode("overwrite").options(**opts).csv(path)

@@ -99,13 +99,6 @@ def test_cleaning_plans_have_no_shuffle_and_no_python(spark, small):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_spread_only_touches_inputs_with_too_few_partitions(spark, small):
-    results = files.read_parquet(spark, files.table_path(small, "event_results"), schemas.EVENT_RESULTS)
-    assert files.spread(results, 4).rdd.getNumPartitions() == 4
-    many = results.repartition(6)
-    assert files.spread(many, 4) is many
-
-
 def test_reports_run_without_python_and_prune_columns(spark, small):
     df = reports.year_total_points(jobs.master_of(spark, small))
     text = plan_text(df)
@@ -188,12 +181,6 @@ def test_the_shared_id_is_split_when_the_join_shuffles(spark, medium):
                 spark.conf.set(key, value)
 
 
-def test_spread_leaves_inputs_with_many_splits_alone(spark, small):
-    results = files.read_parquet(spark, files.table_path(small, "event_results"), schemas.EVENT_RESULTS)
-    eight = results.repartition(8)
-    assert files.spread(eight, 100) is eight
-
-
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas",
                 "PythonUDF", "AggregateInPandas", "WindowInPandas")
 
@@ -213,3 +200,9 @@ def test_no_batch_job_runs_python(spark, small):
 def test_year_reports_push_an_implied_filter_into_the_scan(spark, small):
     text = plan_text(jobs.medals_by_country(spark, small))
     assert "StringContains(games,2022)" in text
+
+
+def test_reports_used_twice_join_the_master_once(spark, small):
+    for job in (jobs.sorted_report, jobs.join_semi_top, jobs.top_country_medal_matrix):
+        text = plan_text(job(spark, small))
+        assert "athlete_bios" not in text and "event_results" not in text

@@ -20,6 +20,7 @@ AWKWARD = [
     ("2022 Winter Games", "Sprint, Men", "1", " Gold ", "Ana-Lu Reis", " 7", "AAA", "Diving (Aquatics)"),
     ("", None, "=2", "\tsilver", 'Bo "Quoted" Yu', "", "", ""),
     (None, "Épée, Individual, Women", "DNF", None, "Back\\slash", None, None, None),
+    ("\\N", "\\\\N", "N", "\\", "\\n", "\\N ", "\\\\\\N", None),
     ("1906 Interim Games", "Two\nLines, Men", "3", "bronze", "Zoë Ørsted", "n/a", "B,C", "Art (Painting (Drawings))"),
     ("2022 Winter Games", "Sprint, Men", "1", " Gold ", "Ana-Lu Reis", " 7", "AAA", "Diving (Aquatics)"),
 ]

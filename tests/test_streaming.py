@@ -155,15 +155,18 @@ def test_live_deployment_runs_every_report_concurrently(spark, small):
     os.makedirs(landing)
     athletes = jobs.athletes_clean_of(spark, small)
     archive = reports.year_total_points(jobs.master_of(spark, small))
+    medals = reports.medal_breakdown_by_country(jobs.master_of(spark, small))
     queries = stream_jobs.start_live_feed(
-        spark, os.path.join(landing, "part*"), os.path.join(work, "live"), athletes, archive, processing_time="1 second"
+        spark, os.path.join(landing, "part*"), os.path.join(work, "live"), athletes, archive, processing_time="1 second",
+        archive_medals=medals,
     )
     try:
         for part in (1, 2):
             rows = ordered.filter(F.col("part") == part).drop("part")
             rows.coalesce(1).write.parquet(os.path.join(landing, f"part{part}"))
             for name in ("ingest", "master_enrich", "unattributed", "medals_per_hour",
-                         "podium_rate_by_discipline", "year_total_points", "deliveries", "arrivals"):
+                         "podium_rate_by_discipline", "year_total_points", "deliveries", "arrivals",
+                         "medal_breakdown_by_country"):
                 queries[name].processAllAvailable()
     finally:
         for query in queries.values():
@@ -178,6 +181,8 @@ def test_live_deployment_runs_every_report_concurrently(spark, small):
     assert bag(rates.collect()) == bag(con.execute(feed_sql.STREAM_PODIUM_RATE_BY_DISCIPLINE).fetchall())
     points = spark.read.parquet(folder.output("year_total_points"))
     assert bag(points.collect()) == bag(con.execute(feed_sql.STREAM_YEAR_TOTAL_POINTS).fetchall())
+    table = spark.read.parquet(folder.output("medal_breakdown_by_country"))
+    assert bag(table.collect()) == bag(con.execute(feed_sql.STREAM_MEDAL_BREAKDOWN_BY_COUNTRY).fetchall())
 
 
 def test_live_join_shuffles_only_the_micro_batch(spark, small):
