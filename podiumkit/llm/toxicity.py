@@ -5,7 +5,7 @@ share, each weighted by 0.7 to the power of the distance it spans, so an insult
 still matches with characters inserted or left out.  The machine is trained on
 words of labelled documents: positives are words whose presence goes with the
 label, negatives words of clean documents, with the worst false alarms added
-after each pass.  Its kernel map is approximated by landmarks chosen among
+after each pass, each at the place in its word that raised it.  Its kernel map is approximated by landmarks chosen among
 them (Nyström).
 
 Because the kernel is an inner product over subsequences, the trained machine
@@ -40,6 +40,8 @@ EDGE = CLASSES - 1
 TABLE_BITS = 20
 THRESHOLD = 0.7
 
+Stretch = tuple[str, int]
+
 _GAPS = [(a, b, c) for c in range(3, REACH + 1) for b in range(2, c) for a in range(1, b)]
 
 
@@ -93,33 +95,55 @@ def subsequences(laid: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndar
         yield start, (code.astype(np.uint32) * np.uint32(2654435761)) >> np.uint32(32 - TABLE_BITS), DECAY**c
 
 
+def stretch_scores(weights: np.ndarray, laid: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of the subsequences that start in the stretch from each character on."""
+    own = np.zeros(len(laid))
+    for start, entry, weight in subsequences(laid, bounds):
+        own[start] += weight * weights[entry]
+    sums = np.concatenate([[0.0], np.cumsum(own)])
+    at = np.arange(len(laid))
+    return sums[np.minimum(at + STRETCH, np.repeat(bounds[1:], np.diff(bounds)))] - sums[at]
+
+
 def text_scores(model: Model, chunk: textops.Chunk) -> np.ndarray:
     """The machine's value for the most toxic stretch of each text; texts without words get its offset."""
     best = np.full(len(chunk.bounds) - 1, model.offset)
     laid, bounds, text = characters(chunk)
     if len(laid):
-        own = np.zeros(len(laid))
-        for start, entry, weight in subsequences(laid, bounds):
-            own[start] += weight * model.weights[entry]
-        sums = np.concatenate([[0.0], np.cumsum(own)])
-        at = np.arange(len(laid))
-        last = np.minimum(at + STRETCH, np.repeat(bounds[1:], np.diff(bounds)))
-        most = np.maximum.reduceat(sums[last] - sums[at], bounds[:-1])
+        most = np.maximum.reduceat(stretch_scores(model.weights, laid, bounds), bounds[:-1])
         np.maximum.at(best, text, most + model.offset)
     return best
 
 
-def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse kernel features of words, up to one stretch of each: (word index, entry, value)."""
-    chunk = next(textops.chunks(pa.array([w[:STRETCH] for w in words]), 1 << 40))
+def _worst_stretches(weights: np.ndarray, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(value, place in the word) of each word's most toxic stretch."""
+    values, places = [np.empty(0)], [np.empty(0, int)]
+    for chunk in textops.chunks(pa.array(words, pa.string())):
+        laid, bounds, _ = characters(chunk)
+        scores, size = stretch_scores(weights, laid, bounds), np.diff(bounds)
+        values.append(np.maximum.reduceat(scores, bounds[:-1]))
+        top = np.flatnonzero(scores == np.repeat(values[-1], size))
+        _, first = np.unique(np.repeat(np.arange(len(size)), size)[top], return_index=True)
+        places.append(top[first] - bounds[:-1])
+    return np.concatenate(values), np.concatenate(places)
+
+
+def _features(stretches: list[Stretch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sparse kernel features of stretches, each a word and a place in it: (stretch index, entry, value)."""
+    chunk = next(textops.chunks(pa.array([word for word, _ in stretches]), 1 << 40))
     laid, bounds, text = characters(chunk)
-    word = text[np.repeat(np.arange(len(text)), np.diff(bounds))]
-    found = [(word[start], entry, np.full(len(start), weight)) for start, entry, weight in subsequences(laid, bounds)]
+    index = text[np.repeat(np.arange(len(text)), np.diff(bounds))]
+    place = np.arange(len(laid)) - np.repeat(bounds[:-1], np.diff(bounds)) - np.array([at for _, at in stretches])[index]
+    inside = (place >= 0) & (place < STRETCH)
+    found = []
+    for start, entry, weight in subsequences(laid, bounds):
+        start, entry = start[inside[start]], entry[inside[start]]
+        found.append((index[start], entry, np.full(len(start), weight)))
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def _kernel(words: list[str], entries: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-    """Kernel of each word with each landmark, given the landmarks' features over ``entries``."""
+def _kernel(words: list[Stretch], entries: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    """Kernel of each stretch with each landmark, given the landmarks' features over ``entries``."""
     out = np.zeros((len(words), landmarks.shape[1]))
     for low in range(0, len(words), 1000):
         part = words[low : low + 1000]
@@ -148,10 +172,10 @@ def _machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, rounds: int = 30) -
     return weights
 
 
-def _train(positive: dict[str, int], negative: list[str]) -> tuple[np.ndarray, float]:
+def _train(positive: dict[Stretch, int], negative: list[Stretch]) -> tuple[np.ndarray, float]:
     """One weight per subsequence and the offset, from Nyström landmarks of both kinds.
 
-    ``positive`` holds each word's number of toxic documents, its weight.
+    ``positive`` holds each stretch's number of toxic documents, its weight.
     """
     rng = np.random.default_rng(0)
     half = LANDMARKS // 2
@@ -211,18 +235,17 @@ def fit(labelled: DataFrame, docs_per_class: int = DOCS_PER_CLASS, passes: int =
     evidence = {w: b * np.log((b + 0.5) / (a + b + 1) / share) for w, (a, b) in held.items() if b > 2 and b > 20 * a}
     ranked = sorted(evidence, key=lambda w: (-evidence[w], w))
     sure = [w for w in ranked if share ** held[w][1] * len(held) < 0.5] or ranked[:10]
-    positive = {w: held[w][1] for w in sure or sorted(w for w, (a, _) in held.items() if not a)[:10]}
+    positive = {(w, 0): held[w][1] for w in sure or sorted(w for w, (a, _) in held.items() if not a)[:10]}
     frequent = sorted((w for w, (a, _) in held.items() if a), key=lambda w: (-held[w][0], w))
     rng = np.random.default_rng(0)
-    negative = frequent[:2000] + [frequent[i] for i in 2000 + rng.permutation(max(0, len(frequent) - 2000))[:6000]]
-    pool = pa.array(frequent)
+    others = 2000 + rng.permutation(max(0, len(frequent) - 2000))[:6000]
+    negative = [(w, 0) for w in [*frequent[:2000], *(frequent[i] for i in others)]]
     for turn in range(passes):
         weights, offset = _train(positive, negative)
         if turn < passes - 1 and frequent:
-            trial = Model(weights, offset, 1.0, 0.0)
-            alarm = np.concatenate([text_scores(trial, chunk) for chunk in textops.chunks(pool)])
+            alarm, place = _worst_stretches(weights, frequent)
             worst = np.argsort(-alarm, kind="stable")[:3000]
-            negative = [*dict.fromkeys([frequent[i] for i in worst if alarm[i] > -0.5] + negative)]
+            negative = [*dict.fromkeys([(frequent[i], int(place[i])) for i in worst if alarm[i] + offset > -0.5] + negative)]
     model = Model(weights, offset, 1.0, 0.0)
     texts = pa.array([" ".join(doc) for doc in clean + toxic])
     values = np.concatenate([text_scores(model, chunk) for chunk in textops.chunks(texts)])
