@@ -30,12 +30,10 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes lines out that a source repeats all over; every document stays.
 
-    A text of nothing but such lines is no page with a frame but a document
-    copied many times.  It keeps its text, and the next stage keeps one copy.
+    Copies of a document repeat its lines too.  They keep them, and the next
+    stage keeps one copy.
     """
-    cut = line_dedup.drop_boilerplate(docs.withColumn("_before", F.col("text")))
-    emptied = (F.col("removed_lines") > 0) & (F.btrim("text", F.lit(" \t\r\n")) == "")
-    cut = cut.withColumn("text", F.when(emptied, F.col("_before")).otherwise(F.col("text")))
+    cut = line_dedup.drop_frames(docs)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

@@ -196,4 +196,23 @@ def test_a_document_copied_all_over_a_site_is_not_lost(spark, tmp_path):
     assert {r.doc_id: r.text for r in kept.collect()} == {i: text for i, text, *_ in rows}
 
 
+def test_edited_copies_of_an_article_leave_one_whole_copy(spark, tmp_path):
+    article = [" ".join(words(100 + k, 12)) for k in range(20)]
+    page = lambda i: "\n".join(["Home About Contact", *(" ".join(words(200 + 9 * i + k, 12)) for k in range(4))])
+    copy = lambda i: "\n".join(["Home About Contact", *article[: i % 20], " ".join(words(5000 + i, 12)), *article[i % 20 + 1 :]])
+    rows = [(i, copy(i) if i < 12 else page(i), "en", "s", 1) for i in range(200)]
+    docs = corpus_pipeline.without_boilerplate(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    got = {r.doc_id: r.text for r in corpus_pipeline.one_of_each(spark, docs, str(tmp_path)).collect()}
+    assert got == {i: text.removeprefix("Home About Contact\n") for i, text, *_ in rows if i == 0 or i >= 12}
+
+
+def test_short_texts_in_a_long_frame_are_no_copies(spark, tmp_path):
+    frame = [" ".join(words(300 + k, 12)) for k in range(20)]
+    own = {i: " ".join(words(400 + i, 12)) for i in range(30)}
+    rows = [(i, "\n".join([*frame, text]), "en", "s", 1) for i, text in own.items()]
+    docs = corpus_pipeline.without_boilerplate(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    got = {r.doc_id: r.text for r in corpus_pipeline.one_of_each(spark, docs, str(tmp_path)).collect()}
+    assert got == own | {0: rows[0][1]}
+
+
 SCHEMA_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
