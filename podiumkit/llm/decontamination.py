@@ -2,9 +2,10 @@
 
 A shingle (five words, lower-cased) that a document shares with an item marks
 where the item would lie.  The window of the item's size there gets a 64-bit
-SimHash.  Items are indexed by the four 16-bit blocks of theirs, each under all
-values up to three bits away: of two fingerprints at most 15 bits apart, one
-block differs in three bits at most, so none within that radius is missed.
+SimHash.  Items are indexed by five blocks of theirs, of 12 or 13 bits, each
+under all values up to three bits away: of two fingerprints at most 19 bits
+apart, one block differs in three bits at most, so none within that radius is
+missed.
 Candidates are confirmed by the exact similarity of their shingles, weighted by
 length so that longer words count more.
 """
@@ -22,9 +23,9 @@ from podiumkit.sources.files import read_parquet, table_path
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.75
-RADIUS = 15
-_BLOCK_BITS = 16
-_NEAR = [mask for mask in range(1 << _BLOCK_BITS) if mask.bit_count() <= RADIUS // 4]
+RADIUS = 19
+_BLOCK_BITS = [13, 13, 13, 13, 12]
+_NEAR = [mask for mask in range(1 << max(_BLOCK_BITS)) if mask.bit_count() <= RADIUS // len(_BLOCK_BITS)]
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -68,8 +69,11 @@ def simhash(keys: Column) -> Column:
 
 def _blocks(fingerprint: str) -> Column:
     return F.array(*[
-        F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(fingerprint, _BLOCK_BITS * i).bitwiseAND(F.lit(0xFFFF)).alias("value"))
-        for i in range(4)
+        F.struct(
+            F.lit(i).alias("block"),
+            F.shiftrightunsigned(fingerprint, sum(_BLOCK_BITS[:i])).bitwiseAND(F.lit((1 << bits) - 1)).alias("value"),
+        )
+        for i, bits in enumerate(_BLOCK_BITS)
     ])
 
 

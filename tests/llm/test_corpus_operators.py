@@ -162,6 +162,15 @@ def test_benchmark_items_are_found_and_clean_texts_left_alone(spark, odd_docs, n
     assert decontamination.leaks(odd_docs, items).count() == 0 and decontamination.leaks(no_docs, items).count() == 0
 
 
+def test_benchmark_items_with_distant_fingerprints_are_found(spark):
+    # One edited word of 40 leaves a similarity of 0.76; these items' fingerprints then differ in 16 to 19 bits.
+    items = {i: words(i, 40) for i in (1030, 1032, 1037, 1043, 1127)}
+    table = lambda name, texts: spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], f"{name} long, text string")
+    edited = {i: item[:20] + ["other"] + item[21:] for i, item in items.items()}
+    found = decontamination.leaks(table("doc_id", edited), table("item_id", items)).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in items}
+
+
 @pytest.mark.skipif(not os.path.exists(MODEL), reason="needs a SentencePiece model in TOKENIZER_DIR")
 def test_pieces_decode_exactly_and_repeat(spark, odd_docs, no_docs):
     import sentencepiece
