@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from podiumkit.llm.tables import documents, small_side, stored
 
 MAX_RATIO = 0.05
-MIN_PAGES = 10
+# The ratio decides at every size of a site, but a line on a single page repeats nothing.
+MIN_PAGES = 2
 # A line on more than this share of a site's pages belongs to its frame.
 FRAME_RATIO = 0.9
 

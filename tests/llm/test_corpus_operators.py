@@ -132,7 +132,7 @@ def test_lines_common_to_a_site_go(spark, no_docs):
     rows = [(i, f"Menu\n\nown line {i}\nMenu ", "a") for i in range(20)] + [(20 + i, f"Menu\nother {i}", "b") for i in range(3)]
     rows += [(30, None, "a"), (31, "Menu", None)]
     got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
-    assert got[4] == ("\nown line 4", 2) and got[21] == ("Menu\nother 1", 0) and got[30] == (None, 0) and got[31] == ("Menu", 0)
+    assert got[4] == ("\nown line 4", 2) and got[21] == ("other 1", 1) and got[30] == (None, 0) and got[31] == ("Menu", 0)
     assert line_dedup.drop_boilerplate(no_docs).count() == 0
 
 
