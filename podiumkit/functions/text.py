@@ -102,8 +102,8 @@ def split_location(location: Column | str, strict: bool = False) -> Column:
 
 
 def position(c: Column | str) -> Column:
-    """Finishing position: ``=`` tie markers removed; ``DNF``, ``7.0`` and the like give NULL."""
-    return integer_text(F.regexp_replace(_col(c), "=", ""), "int")
+    """Finishing position: ``=`` tie markers count as spaces; ``DNF``, ``7.0``, ``1=2`` and the like give NULL."""
+    return integer_text(F.translate(_col(c), "=", " "), "int")
 
 
 def games_year(c: Column | str) -> Column:

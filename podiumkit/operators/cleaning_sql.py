@@ -54,13 +54,16 @@ def _year(text: str) -> str:
 
 _LOCATION = extract("born", "(?s)in (.*)")
 
-ATHLETES_CLEAN_CTE = f"""
-athletes_clean AS (
-    SELECT athlete_id, name, sex, noc, height_cm, weight_kg, born_date, death_date,
+
+def clean_athletes_select(source: str, passthrough: tuple[str, ...] = ()) -> str:
+    """The fourteen cleaned athlete columns of ``source`` rows with a valid id, after any ``passthrough`` columns."""
+    keep = "".join(f"{c}, " for c in passthrough)
+    return f"""
+    SELECT {keep}athlete_id, name, sex, noc, height_cm, weight_kg, born_date, death_date,
            born_year, death_year, city, region, country,
            death_year - born_year AS lifespan_years
     FROM (
-        SELECT
+        SELECT {keep}
             {valid_integer('athlete_id')} AS athlete_id,
             translate(used_name, '•-', '  ') AS name,
             sex,
@@ -74,10 +77,12 @@ athletes_clean AS (
             {extract(_LOCATION, r'^([\p{L}\p{Nd}_\s]+),')} AS city,
             {extract(_LOCATION, r',\s([\p{L}\p{Nd}_\s]+)\s\(')} AS region,
             {extract(_LOCATION, r'\(([\p{L}\p{Nd}_]+)\)')} AS country
-        FROM athlete_bios
+        FROM {source}
         WHERE {valid_integer('athlete_id')} IS NOT NULL
-    )
-)"""
+    )"""
+
+
+ATHLETES_CLEAN_CTE = f"athletes_clean AS ({clean_athletes_select('athlete_bios')}\n)"
 
 _MEDAL = r"NULLIF(lower(regexp_replace(medal, '^[\s\x{0b}\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\x{0b}\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g')), '')"
 
@@ -98,7 +103,7 @@ def clean_results_select(source: str, passthrough: tuple[str, ...] = ()) -> str:
             {extract('event', '(?s)(.*), ')} AS event,
             clean_medal AS medal,
             CAST(CASE clean_medal WHEN 'gold' THEN 3 WHEN 'silver' THEN 2 WHEN 'bronze' THEN 1 ELSE 0 END AS BIGINT) AS points,
-            {valid_integer("replace(pos, '=', '')", 'INTEGER')} AS position,
+            {valid_integer("replace(pos, '=', ' ')", 'INTEGER')} AS position,
             {_year('games')} AS games_year,
             {whole_word('games', 'Summer', 'Winter', 'Fall', 'Spring')} AS season
         FROM (SELECT *, {_MEDAL} AS clean_medal FROM {source})

@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from podiumkit.operators.cleaning_sql import ATHLETES_CLEAN_CTE
 
-ATHLETE_IDENTITY_CLUSTERS = f"""WITH RECURSIVE {ATHLETES_CLEAN_CTE},
-memberships AS (
+
+
+def reach_ctes(athletes: str) -> str:
+    """CTEs ending in ``reach``: every pair (src, dst) of ids linked directly or through others."""
+    return f"""memberships AS (
     SELECT DISTINCT athlete_id, lower(name) AS name_key, born_year AS year_key
-    FROM athletes_clean
+    FROM {athletes}
     WHERE athlete_id IS NOT NULL AND name IS NOT NULL AND born_year IS NOT NULL
 ),
 links AS (
@@ -23,6 +26,10 @@ reach(src, dst) AS (
     SELECT src, dst FROM links
     UNION
     SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src
-)
+)"""
+
+
+ATHLETE_IDENTITY_CLUSTERS = f"""WITH RECURSIVE {ATHLETES_CLEAN_CTE},
+{reach_ctes('athletes_clean')}
 SELECT src AS athlete_id, min(dst) AS cluster_id, count(DISTINCT dst) AS cluster_size
 FROM reach GROUP BY src HAVING count(DISTINCT dst) >= 2"""

@@ -52,7 +52,7 @@ SPLIT_LOCATION = (
     f"{extract(_LOCATION, r',\s([\p{L}\p{Nd}_\s]+)\s\(')} AS region, "
     f"{extract(_LOCATION, r'\(([\p{L}\p{Nd}_]+)\)')} AS country FROM athlete_bios"
 )
-POSITION = f"SELECT pos, {valid_integer("replace(pos, '=', '')", 'INTEGER')} AS position FROM event_results"
+POSITION = f"SELECT pos, {valid_integer("replace(pos, '=', ' ')", 'INTEGER')} AS position FROM event_results"
 GAMES_YEAR = f"SELECT games, {_year('games')} AS games_year FROM event_results"
 SEASON = f"SELECT games, {whole_word('games', 'Summer', 'Winter', 'Fall', 'Spring')} AS season FROM event_results"
 GENDER = f"SELECT event, {whole_word('event', 'Men', 'Women')} AS gender FROM event_results"

@@ -91,8 +91,8 @@ def test_athlete_id_validity(spark):
 
 
 def test_position(spark):
-    values = ["=5", "12", "DNF", "DNS", "3 r1/2", "7.0", "7.5", None, " =3 ", "AC"]
-    assert apply(spark, X.position, values) == [5, 12, None, None, None, None, None, None, 3, None]
+    values = ["=5", "12", "DNF", "DNS", "3 r1/2", "7.0", "7.5", None, " =3 ", "AC", "1=2", "= 4"]
+    assert apply(spark, X.position, values) == [5, 12, None, None, None, None, None, None, 3, None, None, 4]
 
 
 def test_games_year_and_season(spark):
