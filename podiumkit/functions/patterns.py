@@ -80,3 +80,5 @@ NON_MEDALIST = "non-Medalist"
 AGE_EDGES = (13, 20, 30, 40, 50, 60, 70, 80)
 AGE_LABELS = ("11-12", "13-19", "20-29", "30-39", "40-49", "50-59", "60-69", "70-79", "80+")
 UNKNOWN_AGE = "Unknown"
+# Ages at which an athlete may have competed.
+PLAUSIBLE_AGES = (11, 73)

@@ -210,3 +210,52 @@ def feed_health_by_hour(feed: DataFrame, late_after_seconds: int = 3600) -> Data
         F.coalesce("late_messages", F.lit(0)).alias("late_messages"),
         F.coalesce("early_messages", F.lit(0)).alias("early_messages"),
     )
+
+
+def athlete_retention(results_clean: DataFrame) -> DataFrame:
+    """How many of the athletes who first compete at one Games take part in each later one of the season.
+
+    An athlete's Games of a season are collected as one small set, so repeated
+    rows change nothing and an id with very many results moves as one row.
+    """
+    taken = (
+        results_clean.filter("athlete_id IS NOT NULL AND games_year IS NOT NULL AND season IS NOT NULL")
+        .groupBy("season", "athlete_id")
+        .agg(F.min("games_year").alias("debut_year"), F.collect_set("games_year").alias("years"))
+    )
+    counts = taken.select("season", "debut_year", F.explode("years").alias("games_year")).groupBy(
+        "season", "debut_year", "games_year"
+    ).agg(F.count(F.lit(1)).alias("athletes"))
+    held = results_clean.select("season", "games_year").filter("games_year IS NOT NULL AND season IS NOT NULL").distinct()
+    number = F.row_number().over(Window.partitionBy("season").orderBy("games_year"))
+    numbered = held.withColumn("number", number)
+    debuts = numbered.select("season", F.col("games_year").alias("debut_year"), F.col("number").alias("debut_number"))
+    cohorts = counts.filter("games_year = debut_year").select("season", "debut_year", F.col("athletes").alias("cohort"))
+    return (
+        counts.join(numbered, ["season", "games_year"]).join(debuts, ["season", "debut_year"]).join(cohorts, ["season", "debut_year"])
+        .select(
+            "season", "debut_year", "games_year", (F.col("number") - F.col("debut_number")).alias("editions_later"), "cohort", "athletes",
+            X.percentage("athletes", "cohort").alias("retention_pct"),
+        )
+    )
+
+
+def country_medals_vs_expected(master: DataFrame) -> DataFrame:
+    """Medals of each birth country beside those that its mix of disciplines and ages leads one to expect.
+
+    A row is expected to be a medal as often as all rows of the same Games year,
+    age group and discipline are.  Rows are counted per country first, so only one
+    row per country and mix takes part in the comparison.
+    """
+    mix = ["games_year", "age_group", "discipline"]
+    counts = master.groupBy(*mix, "country").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_if(F.col("points") > 0).alias("medals")
+    )
+    alike = Window.partitionBy(*mix)
+    share = F.sum("medals").over(alike) / F.sum("entries").over(alike)
+    return (
+        counts.withColumn("expected", F.col("entries") * share)
+        .groupBy("games_year", "country")
+        .agg(F.sum("entries").alias("entries"), F.sum("medals").alias("medals"), F.sum("expected").alias("expected_medals"))
+        .withColumn("medal_index", F.when(F.col("expected_medals") > 0, F.col("medals") / F.col("expected_medals")))
+    )

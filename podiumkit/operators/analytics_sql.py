@@ -112,3 +112,33 @@ SELECT d.hour_start, d.deliveries, coalesce(a.messages, 0) AS messages,
        d.deliveries - coalesce(a.messages, 0) AS redelivered,
        coalesce(a.late_messages, 0) AS late_messages, coalesce(a.early_messages, 0) AS early_messages
 FROM deliveries d LEFT JOIN arrivals a ON d.hour_start = a.hour_start"""
+
+ATHLETE_RETENTION = f"""WITH {RESULTS_CLEAN_CTE},
+taken AS (
+    SELECT DISTINCT season, athlete_id, games_year FROM results_clean
+    WHERE athlete_id IS NOT NULL AND games_year IS NOT NULL AND season IS NOT NULL
+),
+debuts AS (SELECT season, athlete_id, min(games_year) AS debut_year FROM taken GROUP BY season, athlete_id),
+cohorts AS (SELECT season, debut_year, count(*) AS cohort FROM debuts GROUP BY season, debut_year),
+editions AS (SELECT DISTINCT season, games_year FROM results_clean WHERE games_year IS NOT NULL AND season IS NOT NULL),
+counts AS (
+    SELECT season, debut_year, games_year, count(*) AS athletes
+    FROM taken JOIN debuts USING (season, athlete_id) GROUP BY season, debut_year, games_year
+)
+SELECT season, debut_year, games_year,
+       (SELECT count(*) FROM editions e WHERE e.season = c.season AND e.games_year > debut_year AND e.games_year <= c.games_year) AS editions_later,
+       cohort, athletes, {rounded_ratio('athletes * 100', 'cohort')} AS retention_pct
+FROM counts c JOIN cohorts USING (season, debut_year)"""
+
+COUNTRY_MEDALS_VS_EXPECTED = (
+    MASTER_VIEWS
+    + """,
+expected AS (
+    SELECT games_year, country, points > 0 AS won,
+           avg(CASE WHEN points > 0 THEN 1.0 ELSE 0.0 END) OVER (PARTITION BY games_year, age_group, discipline) AS chance
+    FROM master
+)
+SELECT games_year, country, count(*) AS entries, count_if(won) AS medals, sum(chance) AS expected_medals,
+       CASE WHEN sum(chance) > 0 THEN count_if(won) / sum(chance) END AS medal_index
+FROM expected GROUP BY games_year, country"""
+)

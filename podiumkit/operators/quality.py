@@ -156,3 +156,31 @@ def duplicate_athlete_ids(athletes_clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_rows"),
     )
     return per_id.filter(F.col("rows") > 1)
+
+
+def audit_chronology(athletes_clean: DataFrame, results_clean: DataFrame) -> DataFrame:
+    """Athlete ids whose years contradict each other or their results: athlete_id, problem, results.
+
+    ``results`` counts the id's results that show the problem.  One biography that
+    shows it is enough, so only the extremes of an id's birth and death years
+    matter; results are counted per Games year before they meet them.
+    """
+    lives = athletes_clean.filter("athlete_id IS NOT NULL").groupBy("athlete_id").agg(
+        F.min("born_year").alias("first_born"), F.max("born_year").alias("last_born"), F.min("death_year").alias("first_death"),
+        F.coalesce(F.max(F.col("death_year") < F.col("born_year")), F.lit(False)).alias("reversed"),
+    )
+    entries = results_clean.filter("athlete_id IS NOT NULL").groupBy("athlete_id", "games_year").agg(F.count(F.lit(1)).alias("entries"))
+    youngest, oldest = P.PLAUSIBLE_AGES
+    found = {
+        "too young": F.col("games_year") - F.col("last_born") < youngest,
+        "too old": F.col("games_year") - F.col("first_born") > oldest,
+        "after death": F.col("games_year") > F.col("first_death"),
+    }
+    count = lambda shown: F.coalesce(F.sum(F.when(shown, F.col("entries"))), F.lit(0))
+    sums = lives.join(entries, "athlete_id", "left").groupBy("athlete_id").agg(
+        F.max("reversed").alias("reversed"), F.coalesce(F.sum("entries"), F.lit(0)).alias("all"),
+        *(count(shown).alias(problem) for problem, shown in found.items()),
+    )
+    problems = [F.struct(F.lit("died before birth").alias("problem"), F.col("all").alias("results"), F.col("reversed").alias("shown"))]
+    problems += [F.struct(F.lit(p).alias("problem"), F.col(p).alias("results"), (F.col(p) > 0).alias("shown")) for p in found]
+    return sums.select("athlete_id", F.inline(F.array(*problems))).filter("shown").drop("shown")

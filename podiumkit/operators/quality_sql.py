@@ -113,3 +113,21 @@ ATHLETES_QUALITY_SUMMARY = (
         ]
     )
 )
+
+AUDIT_CHRONOLOGY = f"""WITH {ATHLETES_CLEAN_CTE},
+{RESULTS_CLEAN_CTE},
+numbered AS (SELECT *, row_number() OVER () AS entry FROM results_clean WHERE athlete_id IS NOT NULL),
+shown AS (
+    SELECT DISTINCT r.athlete_id, entry, problem
+    FROM numbered r JOIN athletes_clean a ON r.athlete_id = a.athlete_id,
+         LATERAL (SELECT unnest([
+             CASE WHEN games_year - born_year < 11 THEN 'too young' END,
+             CASE WHEN games_year - born_year > 73 THEN 'too old' END,
+             CASE WHEN games_year > death_year THEN 'after death' END
+         ]) AS problem)
+    WHERE problem IS NOT NULL
+)
+SELECT athlete_id, problem, count(*) AS results FROM shown GROUP BY athlete_id, problem
+UNION ALL
+SELECT athlete_id, 'died before birth', (SELECT count(*) FROM results_clean r WHERE r.athlete_id = a.athlete_id)
+FROM (SELECT DISTINCT athlete_id FROM athletes_clean WHERE death_year < born_year) a"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumkit import schemas
-from podiumkit.operators import analytics, columns, identity, master, models, quality, reports
+from podiumkit.operators import analytics, columns, identity, master, models, quality, reports, teams
 from podiumkit.operators.cleaning import clean_athletes as _clean_athletes
 from podiumkit.operators.cleaning import clean_results as _clean_results
 from podiumkit.operators.cleaning import quarantine_athletes as _quarantine_athletes
@@ -263,6 +263,31 @@ def athletes_by_birth_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.athletes_by_birth_country(master_of(spark, data_dir))
 
 
+def athlete_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many athletes of each debut Games come back to each later one of the season."""
+    return analytics.athlete_retention(results_clean_of(spark, data_dir))
+
+
+def country_medals_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medals per Games year and birth country beside those its disciplines and ages lead one to expect."""
+    return analytics.country_medals_vs_expected(master_of(spark, data_dir))
+
+
+def team_medal_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medals and rank of each competing team per Games, a team event's medal counting once."""
+    return teams.team_medal_table(results(spark, data_dir))
+
+
+def medal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast medals of each team at the next Games, back-tested on every past edition."""
+    return teams.medal_forecast(stored_report(spark, "medal_table", team_medal_table(spark, data_dir)))
+
+
+def club_medal_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members, medalists, medals and points of every club named in the biographies."""
+    return teams.club_medal_table(bios(spark, data_dir), results_clean_of(spark, data_dir))
+
+
 def feed_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries, first arrivals, redeliveries, late and early arrivals per hour of landing."""
     return analytics.feed_health_by_hour(files.read_result_feed(spark, files.table_path(data_dir, FEED)))
@@ -306,6 +331,11 @@ def audit_unknown_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unknown_age(master_of(spark, data_dir))
 
 
+def audit_chronology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athlete ids whose birth and death years contradict each other or their results."""
+    return quality.audit_chronology(athletes_clean_of(spark, data_dir), results_clean_of(spark, data_dir))
+
+
 def count_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Biographies whose used name holds the bullet separator."""
     return quality.count_matching(bios(spark, data_dir), "used_name", "•", "bullet_names")

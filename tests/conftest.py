@@ -47,6 +47,11 @@ def medium() -> str:
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large() -> str:
+    return data_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from rowcheck import assert_matches_sql
-from podiumkit.operators import analytics_sql, cleaning_sql, identity_sql, master_sql, quality_sql, reports_sql
-from podiumkit.plans import column_jobs, column_jobs_sql, jobs, pipeline_sql
+from podiumkit.operators import analytics_sql, cleaning_sql, identity_sql, master_sql, quality_sql, reports_sql, teams_sql
+from podiumkit.plans import archive_jobs, archive_sql, column_jobs, column_jobs_sql, jobs, pipeline_sql
 
 CASES = {
     "clean_athletes": (jobs.clean_athletes, cleaning_sql.ATHLETES_CLEAN),
@@ -56,6 +56,13 @@ CASES = {
     "top_country_medal_matrix": (jobs.top_country_medal_matrix, reports_sql.TOP_COUNTRY_MEDAL_MATRIX),
     "athletes_by_birth_country": (jobs.athletes_by_birth_country, analytics_sql.ATHLETES_BY_BIRTH_COUNTRY),
     "feed_health_by_hour": (jobs.feed_health_by_hour, analytics_sql.FEED_HEALTH_BY_HOUR),
+    "athlete_retention": (jobs.athlete_retention, analytics_sql.ATHLETE_RETENTION),
+    "country_medals_vs_expected": (jobs.country_medals_vs_expected, analytics_sql.COUNTRY_MEDALS_VS_EXPECTED),
+    "team_medal_table": (jobs.team_medal_table, teams_sql.TEAM_MEDAL_TABLE),
+    "club_medal_table": (jobs.club_medal_table, teams_sql.CLUB_MEDAL_TABLE),
+    "audit_chronology": (jobs.audit_chronology, quality_sql.AUDIT_CHRONOLOGY),
+    "archive_feed_results": (archive_jobs.archive_feed_results, archive_sql.ARCHIVE_FEED_RESULTS),
+    "update_layers_with_feed": (archive_jobs.update_layers_with_feed, archive_sql.UPDATE_LAYERS_WITH_FEED),
     "athlete_identity_clusters": (jobs.athlete_identity_clusters, identity_sql.ATHLETE_IDENTITY_CLUSTERS),
 }
 
