@@ -51,15 +51,28 @@ def rounded_deviation(value: Column | str) -> Column:
 
     NULL for fewer than two values.  With n values the variance is
     (n * sum of squares - square of the sum) / (n * (n - 1)), a ratio of whole
-    numbers.  The double square root only proposes the hundredths; comparing
-    squares settles them exactly, whatever the order of the rows.
+    numbers, so only whole numbers are summed.
     """
-    wide = "decimal(38,0)"
     x = _col(value).cast("bigint")
-    n, total, squares = F.count(x).cast(wide), F.sum(x).cast(wide), F.sum(x * x).cast(wide)
+    # Squares are summed in two halves of 32 bits, so that neither sum leaves 64 bits.
+    high, low = F.shiftright(x * x, 32), (x * x).bitwiseAND(F.lit(0xFFFFFFFF))
+    squares = _wide(F.sum(high)) * F.lit(1 << 32) + _wide(F.sum(low))
+    return deviation_of_sums(_wide(F.count(x)), _wide(F.sum(x)), squares)
+
+
+def _wide(number: Column) -> Column:
+    return number.cast("decimal(38,0)")
+
+
+def deviation_of_sums(n: Column, total: Column, squares: Column) -> Column:
+    """Sample standard deviation, rounded half up to two decimals, from 38-digit count, sum and sum of squares.
+
+    The double square root only proposes the hundredths; comparing squares
+    settles them exactly, whatever the order of the rows.
+    """
     spread, pairs = n * squares - total * total, n * (n - F.lit(1))
-    guess = F.floor(F.sqrt(spread.cast("double") / F.nullif(pairs, F.lit(0).cast(wide)).cast("double")) * 100 + 0.5)
-    at_least = lambda half: (half * half).cast("decimal(20,0)") * pairs.cast("decimal(18,0)") <= spread.cast("decimal(32,0)") * F.lit(40_000)
+    guess = F.floor(F.sqrt(spread.cast("double") / F.nullif(pairs.cast("double"), F.lit(0.0))) * 100 + 0.5)
+    at_least = lambda half: _wide(half) * _wide(half) * pairs <= spread * F.lit(40_000)
     exact = guess + F.when(at_least(2 * guess + 1), 1).when(~at_least(2 * guess - 1) & (guess > 0), -1).otherwise(0)
     return exact.cast("double") / 100
 

@@ -160,13 +160,11 @@ def _fit_by_sex(athletes: DataFrame, pairs: tuple[tuple[str, str], ...]) -> Data
 
 
 def _estimate(target: str, predictor: str) -> Column:
-    """Regression on the predictor when possible, else the group's mean, else everyone's mean;
-    rounded and clamped to the group's range (everyone's range when the sex is NULL)."""
+    """Everyone's mean when the sex is NULL or has no known value; else the sex's line on the
+    predictor, or its mean.  Rounded and kept within the range of the same athletes."""
     line = F.col(f"{target}_intercept") + F.col(f"{target}_slope") * F.col(predictor)
-    guess = F.coalesce(
-        F.when(F.col(predictor).isNotNull(), line), F.col(f"{target}_mean"), F.col(f"{target}_all_mean")
-    )
     use_all = F.col("sex").isNull() | F.col(f"{target}_low").isNull()
+    guess = F.when(use_all, F.col(f"{target}_all_mean")).otherwise(F.coalesce(line, F.col(f"{target}_mean")))
     low = F.when(use_all, F.col(f"{target}_all_low")).otherwise(F.col(f"{target}_low"))
     high = F.when(use_all, F.col(f"{target}_all_high")).otherwise(F.col(f"{target}_high"))
     return F.least(F.greatest(F.round(guess), low), high).cast("int")
@@ -177,11 +175,12 @@ def impute_measurements(athletes_clean: DataFrame) -> DataFrame:
 
     A missing height is estimated from the weight with the sex's
     least-squares line when the weight is known and the sex has athletes of
-    different weights with both values; otherwise it is the sex's mean height, or
-    everyone's when the sex has none.  Weight likewise.  Estimates are
-    rounded and kept within the smallest and largest known value of the same
-    sex (of everyone when the sex is NULL).  The fitted figures are one small
-    row per sex value, joined back on the sex with NULL matching NULL.
+    different weights with both values; otherwise it is the sex's mean height.  An
+    athlete without a sex, or of one without any known height, gets everyone's
+    mean.  Weight likewise.  Estimates are rounded and kept within the known
+    values of the athletes compared with.  If no athlete has a known value, the
+    column stays NULL and counts as not imputed.  The fitted figures are one
+    small row per sex value, joined back on the sex with NULL matching NULL.
     """
     fits = _fit_by_sex(athletes_clean, (("height_cm", "weight_kg"), ("weight_kg", "height_cm")))
     joined = athletes_clean.join(fits, F.col("sex").eqNullSafe(F.col("fit_sex")), "left")
@@ -190,6 +189,6 @@ def impute_measurements(athletes_clean: DataFrame) -> DataFrame:
         "sex",
         F.coalesce(F.col("height_cm"), _estimate("height_cm", "weight_kg")).alias("height_cm"),
         F.coalesce(F.col("weight_kg"), _estimate("weight_kg", "height_cm")).alias("weight_kg"),
-        F.col("height_cm").isNull().alias("height_imputed"),
-        F.col("weight_kg").isNull().alias("weight_imputed"),
+        (F.col("height_cm").isNull() & F.col("height_cm_all_mean").isNotNull()).alias("height_imputed"),
+        (F.col("weight_kg").isNull() & F.col("weight_kg_all_mean").isNotNull()).alias("weight_imputed"),
     )

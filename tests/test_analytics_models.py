@@ -133,21 +133,34 @@ def test_imputation_keeps_known_values_and_stays_in_range(spark, odd):
             F.avg("weight_kg").alias("wm"),
         ).collect()
     }
-    everyone = athletes.agg(F.min("height_cm"), F.max("height_cm"), F.min("weight_kg"), F.max("weight_kg")).first()
+    everyone = athletes.agg(
+        F.min("height_cm").alias("hl"), F.max("height_cm").alias("hh"), F.avg("height_cm").alias("hm"),
+        F.min("weight_kg").alias("wl"), F.max("weight_kg").alias("wh"), F.avg("weight_kg").alias("wm"),
+    ).first()
     for sex, s in stats.items():
         imputed = out.filter(F.col("sex").eqNullSafe(F.lit(sex)))
         h = imputed.filter("height_imputed").agg(F.min("height_cm"), F.max("height_cm"), F.avg("height_cm")).first()
         w = imputed.filter("weight_imputed").agg(F.min("weight_kg"), F.max("weight_kg"), F.avg("weight_kg")).first()
-        low_h, high_h = (everyone[0], everyone[1]) if sex is None else (s.hl, s.hh)
-        low_w, high_w = (everyone[2], everyone[3]) if sex is None else (s.wl, s.wh)
+        peers = everyone if sex is None else s
         if h[0] is not None:
-            assert low_h <= h[0] and h[1] <= high_h and abs(h[2] - s.hm) <= 3
+            assert peers.hl <= h[0] and h[1] <= peers.hh and abs(h[2] - peers.hm) <= 3
         if w[0] is not None:
-            assert low_w <= w[0] and w[1] <= high_w and abs(w[2] - s.wm) <= 4
+            assert peers.wl <= w[0] and w[1] <= peers.wh and abs(w[2] - peers.wm) <= 4
     known = athletes.filter(F.col("height_cm").isNotNull()).count()
     assert out.filter(~F.col("height_imputed")).count() == known
 
 
+def test_athletes_without_a_sex_are_compared_with_everyone(spark):
+    rows = [(1, None, 150, None), (2, None, None, 90), (3, "Male", 190, None), (4, "Male", None, None), (5, "Other", None, None)]
+    schema = "athlete_id bigint, sex string, height_cm int, weight_kg int"
+    got = {r.athlete_id: tuple(r)[2:] for r in models.impute_measurements(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {
+        1: (150, 90, False, True), 2: (170, 90, True, False), 3: (190, 90, False, True), 4: (190, 90, True, True), 5: (170, 90, True, True),
+    }
+    unknown = models.impute_measurements(spark.createDataFrame([(1, None, 150, None)], schema)).first()
+    assert (unknown.weight_kg, unknown.weight_imputed) == (None, False)
+
+
 def test_a_long_chain_settles_in_few_rounds(spark):
     # Made-up chain of 200 ids: id i and i+1 share the name "n{i}" and year 1990.
     rows = [(i, f"n{i}", 1990) for i in range(200)] + [(i + 1, f"n{i}", 1990) for i in range(200)]

@@ -28,6 +28,19 @@ def test_deviation_of_few_values(spark, values, expected):
     assert df.agg(numeric.rounded_deviation("h")).first()[0] == expected
 
 
+def test_deviation_of_a_hundred_billion_values(spark):
+    # Sums as a group of that size has them: each of 180 and 182 fifty billion times.
+    half = 50_000_000_000
+    sums = {"count": 2 * half, "sum": half * 362, "squares": half * (180**2 + 182**2)}
+    df = spark.range(1).select(numeric.deviation_of_sums(*(F.lit(str(v)).cast("decimal(38,0)") for v in sums.values())).alias("d"))
+    assert df.first()[0] == 1.0
+
+
+def test_deviation_of_the_largest_integers(spark):
+    df = spark.createDataFrame([(2**31 - 1,), (2**31 - 1,), (2**31 - 1,), (2**31 - 3,)], "h int")
+    assert df.agg(numeric.rounded_deviation("h")).first()[0] == 1.0
+
+
 @pytest.mark.parametrize("order", ["random", "lowest ids at the ends"])
 def test_a_chain_of_a_thousand_ids_is_one_cluster(spark, order):
     ids = list(range(1000))

@@ -154,8 +154,14 @@ def bag_of(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_the_shared_id_is_split_when_the_join_shuffles(spark, medium):
-    """With athletes too big to broadcast, adaptive execution splits the hot id's partition."""
+def test_the_shared_id_is_split_when_the_join_shuffles(spark, medium, tmp_path):
+    """With athletes too big to broadcast, adaptive execution splits the hot id's partition.
+
+    The results lie in several files: a partition is split between the tasks that wrote it.
+    """
+    folder = str(tmp_path)
+    jobs.bios(spark, medium).write.parquet(f"{folder}/athlete_bios.parquet")
+    jobs.results(spark, medium).repartition(8).write.parquet(f"{folder}/event_results.parquet")
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "64",
@@ -163,12 +169,13 @@ def test_the_shared_id_is_split_when_the_join_shuffles(spark, medium):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.files.openCostInBytes": "128m",
     }
     before = {k: spark.conf.get(k, None) for k in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
-        df = jobs.master_of(spark, medium)
+        df = jobs.master_of(spark, folder)
         rows = df.collect()
         plan = plan_text(df)
         assert "SortMergeJoin(skew=true)" in plan
