@@ -4,7 +4,7 @@ A job runs the ingest with an available-now trigger, which processes every
 feed file that has landed and stops, then runs its report stream the same
 way and returns the report's final rows.  Checkpoints, the results and late
 tables and the report outputs live in a fresh folder under the shared
-``spark.checkpoint.dir``; pointing a job at the same folder again resumes from
+``spark.checkpoint.dir``; given the folder of an earlier run, a job resumes from
 its checkpoints instead of starting over.
 """
 
@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from podiumkit.operators import reports
 from podiumkit.operators.cleaning import clean_athletes, clean_results
@@ -85,6 +84,13 @@ def results_stream(spark: SparkSession, folder: LiveFolder) -> DataFrame:
     return ingest.stream_table(spark, folder.results, ingest.RESULTS_TABLE)
 
 
+def arrivals_stream(spark: SparkSession, folder: LiveFolder) -> DataFrame:
+    """Changes to messages, on time and late alike, as a stream."""
+    columns = ["sent_at", "arrived_at", "change"]
+    late = ingest.stream_table(spark, folder.late, ingest.LATE_TABLE)
+    return results_stream(spark, folder).select(*columns).unionByName(late.select(*columns))
+
+
 def _trigger(writer, processing_time: str | None):
     """Available-now (process what has landed, then stop) or a processing-time trigger."""
     return writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
@@ -122,9 +128,9 @@ def start_complete_report(df: DataFrame, folder: LiveFolder, name: str, finish=N
 
 
 def run_append_report(df: DataFrame, folder: LiveFolder, name: str) -> DataFrame:
-    """Runs an append-mode report over what has landed and returns the sink's rows."""
+    """Runs an append-mode report over what has landed and returns the sink's rows that stand."""
     start_append_report(df, folder, name).awaitTermination()
-    return df.sparkSession.read.parquet(folder.output(name))
+    return ingest.without_withdrawn(df.sparkSession.read.parquet(folder.output(name)))
 
 
 def run_complete_report(df: DataFrame, folder: LiveFolder, name: str, finish=None) -> DataFrame:
@@ -173,27 +179,24 @@ def start_live_feed(
     queries["unattributed"] = start_append_report(
         live.unattributed(results_now, athletes_clean), folder, "unattributed", processing_time
     )
-    queries["medals_per_hour"] = start_append_report(
-        live.medals_per_hour(results_now), folder, "medals_per_hour", processing_time
+    queries["medals_per_hour"] = start_complete_report(
+        live.medals_per_hour(results_now), folder, "medals_per_hour", live.with_final_hours, processing_time
     )
     queries["podium_rate_by_discipline"] = start_complete_report(
         live.podium_rate_by_discipline(enriched), folder, "podium_rate_by_discipline", None, processing_time
     )
-    keys = ["msg_id", "sent_at", "arrived_at"]
-    arrivals_now = results_now.select(*keys).unionByName(
-        ingest.stream_table(spark, folder.late, ingest.LATE_TABLE).select(*keys)
-    )
-    queries["deliveries"] = start_append_report(
+    queries["deliveries"] = start_complete_report(
         live.deliveries_per_hour(ingest.read_feed_stream(spark, landing, file_glob, max_files_per_trigger)),
         folder,
         "deliveries",
+        None,
         processing_time,
     )
-    queries["arrivals"] = start_append_report(
-        live.arrivals_per_hour(arrivals_now), folder, "arrivals", processing_time
+    queries["arrivals"] = start_complete_report(
+        live.arrivals_per_hour(arrivals_stream(spark, folder)), folder, "arrivals", None, processing_time
     )
     queries["medal_breakdown_by_country"] = start_complete_report(
-        reports.medal_breakdown_by_country(enriched),
+        live.medal_breakdown_by_country(enriched),
         folder,
         "medal_breakdown_by_country",
         None if archive_medals is None else lambda batch: live.combine_medal_breakdown(archive_medals, batch),
@@ -210,129 +213,90 @@ def start_live_feed(
     return queries
 
 
-def _close_open_hours(
-    emitted: DataFrame, rows: DataFrame, time_column: str, report, start_column: str = "hour_start"
-) -> DataFrame:
-    """The emitted hours plus the hours after the last emitted one, computed from ``rows``.
-
-    The last emitted hour stays in Spark as a scalar subquery; nothing is
-    brought to the driver.
-    """
-    after_last = emitted.agg(F.max(start_column) + F.expr("INTERVAL 1 HOUR")).scalar()
-    open_rows = rows.filter(F.col(time_column) >= F.coalesce(after_last, F.col(time_column)))
-    return emitted.unionByName(report(open_rows))
-
-
-def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_feed(spark: SparkSession, data_dir: str, folder: LiveFolder | None = None) -> DataFrame:
     """One cleaned row per on-time feed message, redelivered copies removed."""
-    folder = LiveFolder(run_folder(spark, "stream_clean_feed"))
+    folder = folder or LiveFolder(run_folder(spark, "stream_clean_feed"))
     run_ingest(spark, data_dir, folder)
     return ingest.read_table(spark, folder.results, ingest.RESULTS_TABLE).select(*ingest.CLEAN_FEED_COLUMNS)
 
 
-def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_messages(spark: SparkSession, data_dir: str, folder: LiveFolder | None = None) -> DataFrame:
     """Messages that arrived more than an hour after they were sent, with their delay."""
-    folder = LiveFolder(run_folder(spark, "stream_late_messages"))
+    folder = folder or LiveFolder(run_folder(spark, "stream_late_messages"))
     run_ingest(spark, data_dir, folder)
     return ingest.read_table(spark, folder.late, ingest.LATE_TABLE)
 
 
-def stream_master_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_master_enrich(spark: SparkSession, data_dir: str, folder: LiveFolder | None = None) -> DataFrame:
     """On-time feed results with the athlete's physique, birth data, age group and BMI."""
-    folder = LiveFolder(run_folder(spark, "stream_master_enrich"))
+    folder = folder or LiveFolder(run_folder(spark, "stream_master_enrich"))
     run_ingest(spark, data_dir, folder)
     athletes = publish_athletes(spark, data_dir, folder)
     out = run_append_report(live.enrich(results_stream(spark, folder), athletes), folder, "master_enrich")
     return out.select(*live.ENRICHED_COLUMNS)
 
 
-def stream_unattributed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unattributed_messages(spark: SparkSession, data_dir: str, folder: LiveFolder | None = None) -> DataFrame:
     """On-time feed results that no known athlete claims, for the results desk."""
-    folder = LiveFolder(run_folder(spark, "stream_unattributed_messages"))
+    folder = folder or LiveFolder(run_folder(spark, "stream_unattributed_messages"))
     run_ingest(spark, data_dir, folder)
     athletes = publish_athletes(spark, data_dir, folder)
     out = run_append_report(live.unattributed(results_stream(spark, folder), athletes), folder, "unattributed")
     return out.select("msg_id", "sent_at", "athlete_id", "as_name", "reason")
 
 
-def stream_medals_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, medals and points per hour of sending, each window emitted once final.
+def stream_medals_per_hour(spark: SparkSession, data_dir: str, folder: LiveFolder | None = None) -> DataFrame:
+    """Messages, medals and points per hour of sending.
 
-    At the end of a replay the newest windows are still open, because no
-    later message has moved the watermark past them; the job closes them by
-    computing the windows after the last emitted one from the results table.
+    The live table says of each hour whether it is final; at the end of a replay
+    no further message can come, so all hours are returned.
     """
-    folder = LiveFolder(run_folder(spark, "stream_medals_per_hour"))
+    folder = folder or LiveFolder(run_folder(spark, "stream_medals_per_hour"))
     run_ingest(spark, data_dir, folder)
-    emitted = run_append_report(live.medals_per_hour(results_stream(spark, folder)), folder, "medals_per_hour")
-    rows = ingest.read_table(spark, folder.results, ingest.RESULTS_TABLE)
-    return _close_open_hours(
-        emitted.select("window_start", "messages", "medals", "points"),
-        rows,
-        "sent_at",
-        live.medals_per_hour_batch,
-        "window_start",
-    )
+    hours = live.medals_per_hour(results_stream(spark, folder))
+    return run_complete_report(hours, folder, "medals_per_hour", live.with_final_hours).drop("final")
 
 
-def stream_feed_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_health_by_hour(spark: SparkSession, data_dir: str, folder: LiveFolder | None = None) -> DataFrame:
     """Deliveries, first arrivals, redeliveries, late and early arrivals per hour, kept live.
 
-    Two watermarked hourly streams, each hour emitted once it can no longer
-    change: deliveries from the raw feed by landing hour, and first arrivals
-    from the ingest's on-time and late tables by arrival hour.  At the end of
-    a replay the job closes the still open hours as the medal board does.
+    Two hourly counts: deliveries from the raw feed by landing hour, and first
+    arrivals from the ingest's on-time and late tables by arrival hour.
     """
-    folder = LiveFolder(run_folder(spark, "stream_feed_health_by_hour"))
+    folder = folder or LiveFolder(run_folder(spark, "stream_feed_health_by_hour"))
     run_ingest(spark, data_dir, folder)
-    keys = ["msg_id", "sent_at", "arrived_at"]
-    arrivals_now = results_stream(spark, folder).select(*keys).unionByName(
-        ingest.stream_table(spark, folder.late, ingest.LATE_TABLE).select(*keys)
-    )
-    delivered = run_append_report(live.deliveries_per_hour(_feed_stream_of(spark, data_dir)), folder, "deliveries")
-    arrived = run_append_report(live.arrivals_per_hour(arrivals_now), folder, "arrivals")
-    raw = files.read_result_feed(spark, files.table_path(data_dir, FEED))
-    tables = ingest.read_table(spark, folder.results, ingest.RESULTS_TABLE).select(*keys).unionByName(
-        ingest.read_table(spark, folder.late, ingest.LATE_TABLE).select(*keys)
-    )
-    deliveries = _close_open_hours(
-        delivered.select("hour_start", "deliveries"), raw, "landed_at",
-        lambda rows: live.deliveries_per_hour(rows, None),
-    )
-    arrivals = _close_open_hours(
-        arrived.select("hour_start", "messages", "late_messages", "early_messages"), tables, "arrived_at",
-        lambda rows: live.arrivals_per_hour(rows, None),
-    )
+    deliveries = run_complete_report(live.deliveries_per_hour(_feed_stream_of(spark, data_dir)), folder, "deliveries")
+    arrivals = run_complete_report(live.arrivals_per_hour(arrivals_stream(spark, folder)), folder, "arrivals")
     return live.feed_health(deliveries, arrivals)
 
 
-def stream_medal_breakdown_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_medal_breakdown_by_country(spark: SparkSession, data_dir: str, folder: LiveFolder | None = None) -> DataFrame:
     """Gold, silver and bronze per Games year and birth country over the archive plus the live feed."""
-    folder = LiveFolder(run_folder(spark, "stream_medal_breakdown_by_country"))
+    folder = folder or LiveFolder(run_folder(spark, "stream_medal_breakdown_by_country"))
     athletes = publish_athletes(spark, data_dir, folder)
     archive_path = f"{folder.root}/archive/medal_breakdown_by_country"
     master = build_master(clean_results(results(spark, data_dir)), athletes)
     files.write_parquet(reports.medal_breakdown_by_country(master), archive_path)
     archive = spark.read.parquet(archive_path)
     run_ingest(spark, data_dir, folder)
-    live_counts = reports.medal_breakdown_by_country(live.enrich(results_stream(spark, folder), athletes))
+    live_counts = live.medal_breakdown_by_country(live.enrich(results_stream(spark, folder), athletes))
     return run_complete_report(
         live_counts, folder, "medal_breakdown_by_country", lambda batch: live.combine_medal_breakdown(archive, batch)
     )
 
 
-def stream_podium_rate_by_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_podium_rate_by_discipline(spark: SparkSession, data_dir: str, folder: LiveFolder | None = None) -> DataFrame:
     """Live podium rates per Games year, age group and discipline over the enriched feed."""
-    folder = LiveFolder(run_folder(spark, "stream_podium_rate_by_discipline"))
+    folder = folder or LiveFolder(run_folder(spark, "stream_podium_rate_by_discipline"))
     run_ingest(spark, data_dir, folder)
     athletes = publish_athletes(spark, data_dir, folder)
     enriched = live.enrich(results_stream(spark, folder), athletes)
     return run_complete_report(live.podium_rate_by_discipline(enriched), folder, "podium_rate_by_discipline")
 
 
-def stream_year_total_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_year_total_points(spark: SparkSession, data_dir: str, folder: LiveFolder | None = None) -> DataFrame:
     """Points per Games year and age group over the archive plus the live feed."""
-    folder = LiveFolder(run_folder(spark, "stream_year_total_points"))
+    folder = folder or LiveFolder(run_folder(spark, "stream_year_total_points"))
     athletes = publish_athletes(spark, data_dir, folder)
     archive_path = f"{folder.root}/archive/year_total_points"
     master = build_master(clean_results(results(spark, data_dir)), athletes)

@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,14 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# Streaming state on disk, without reserving megabytes for each of many small partitions.
+DISK_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "podiumkit", conf: dict | None = None) -> SparkSession:
     """A session with the recommended settings; ``conf`` overrides them."""
@@ -37,6 +47,22 @@ def build_session(master: str | None = None, app_name: str = "podiumkit", conf:
     return builder.getOrCreate()
 
 
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Streaming queries started inside keep their state on disk; the session's settings are restored after."""
+    before = {name: spark.conf.get(name, None) for name in DISK_STATE_CONF}
+    for name, value in DISK_STATE_CONF.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; raises if none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None)

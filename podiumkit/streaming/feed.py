@@ -1,27 +1,25 @@
 """Ingest of the live result feed with Structured Streaming.
 
-The feed delivers some messages more than once.  A message's copies share
-``msg_id``, ``sent_at`` and content; its arrival is its earliest
-``landed_at``, and it is late when it arrives more than an hour after it was
-sent.  The ingest keeps one row per message: copies within a micro-batch are
-reduced to the earliest per ``msg_id``, and Spark's streaming deduplication
-remembers every id it has passed, so copies in later micro-batches add
-nothing, however late they land.
-
-Each micro-batch is then split: on-time messages are cleaned exactly as
-batch results are and appended to the results table; late ones go to the
-late-arrivals table.  Both writes go to a folder named after the batch id and
-a batch whose folders are complete is never written again, so a restart
-that replays a batch neither loses nor repeats messages.
+The feed delivers some messages more than once, and copies may differ.  The copy
+that landed first decides: it gives a message its arrival and its content, and the
+message is late if it arrived more than an hour after it was sent.  The first copy
+of every message is kept in the stream's state, on disk and for good, so it does
+not matter in which order copies land or how far apart.
+
+Each micro-batch passes on only messages that are new or have a new first copy.
+On-time messages are cleaned exactly as batch results are and appended to the
+results table; late ones go to the late-arrivals table.  When an earlier copy turns
+up after a message was written, its former row is withdrawn: written once more with
+``change`` -1 instead of 1.  Readers leave withdrawn rows out, and live counts add
+up ``change``, so every report ends where a run over the whole feed would.
+
+Both writes go to a folder named after the batch id and a batch whose folders are
+complete is never written again, so a restart that replays a batch neither loses
+nor repeats messages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +27,7 @@ from pyspark.sql import types as T
 from podiumkit import schemas
 from podiumkit.functions.numeric import int_div
 from podiumkit.operators.cleaning import clean_results_columns
+from podiumkit.session import disk_backed_state
 
 # A message is late when it arrives more than this long after it was sent.
 LATE_AFTER_SECONDS = 3600
@@ -56,6 +55,8 @@ LATE_TABLE = T.StructType(
     [ARRIVALS["msg_id"], ARRIVALS["sent_at"], ARRIVALS["arrived_at"]]
     + [T.StructField("delay_seconds", T.LongType(), True)]
 )
+# In both tables: 1 for a row that is added, -1 for an earlier row that is withdrawn.
+CHANGE = T.StructField("change", T.IntegerType(), True)
 
 
 def read_feed_stream(
@@ -73,46 +74,32 @@ def read_feed_stream(
     return reader.parquet(folder)
 
 
-def earliest_copies():
-    """A ``mapInArrow`` function keeping, per ``msg_id``, the copy with the earliest ``landed_at``.
+def first_copies(feed: DataFrame) -> DataFrame:
+    """The first copy of every message, and when the feed took in this and the message's other copies.
 
-    It runs once per partition of a micro-batch on Arrow data, vectorised:
-    the partition is ordered by (msg_id, landed_at) and the first row of each
-    id is kept.  It is built here so that it travels to the executors by value.
+    A copy carries the time of the micro-batch that took it in.  Copies are
+    reduced before the shuffle, so a message delivered a great many times moves
+    as one row per task.
     """
+    copies = feed.withColumn("taken_at", F.current_timestamp())
+    return copies.groupBy("msg_id").agg(
+        F.min(F.struct("landed_at", "sent_at", *schemas.RESULT_COLUMNS, "taken_at")).alias("first"),
+        F.min("taken_at").alias("known_since"),
+        F.max("taken_at").alias("touched_at"),
+    )
 
-    def keep_earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
-        if not tables:
-            return
-        table = pa.concat_tables(tables) if len(tables) > 1 else tables[0]
-        order = pc.sort_indices(table, sort_keys=[("msg_id", "ascending"), ("landed_at", "ascending")])
-        table = table.take(order)
-        ids = table.column("msg_id").to_numpy(zero_copy_only=False)
-        first = np.ones(len(ids), dtype=bool)
-        first[1:] = ids[1:] != ids[:-1]
-        yield from table.filter(pa.array(first)).to_batches(max_chunksize=10_000)
-
-    return keep_earliest
-
-
-def first_arrivals(feed: DataFrame) -> DataFrame:
-    """One row per message, its earliest copy, with ``arrived_at``; later copies are dropped.
-
-    Copies are first reduced within each input partition, before any
-    shuffle, so even a message delivered a great many times sends at most
-    one row per input partition across the network.  The survivors meet in
-    one partition after a hash repartition on ``msg_id`` and are reduced to
-    the earliest there.  Spark's streaming deduplication then remembers each
-    id for good, in the state store: a copy adds nothing however late it lands,
-    and a file that lands long after newer ones loses no message.  The deduplication needs its own hash
-    exchange on ``msg_id`` (an Arrow map does not carry its partitioning
-    forward); by then it moves at most one row per message.
+
+def changed_messages(copies: DataFrame) -> DataFrame:
+    """Messages that are new in a micro-batch, or whose first copy is, with ``revised`` for the latter.
+
+    The first copy is news exactly if it came with the batch that touched the
+    message last.
     """
-    local = feed.mapInArrow(earliest_copies(), feed.schema)
-    collapsed = local.repartition("msg_id").mapInArrow(earliest_copies(), feed.schema)
-    first = collapsed.dropDuplicates(["msg_id"])
-    return first.withColumnRenamed("landed_at", "arrived_at").select(*ARRIVALS.fieldNames())
+    return copies.filter("first.taken_at = touched_at").select(
+        "msg_id", "first.sent_at", F.col("first.landed_at").alias("arrived_at"),
+        *(F.col(f"first.{name}") for name in schemas.RESULT_COLUMNS),
+        (F.col("known_since") < F.col("touched_at")).alias("revised"),
+    )
 
 
 def delay_seconds():
@@ -161,24 +148,37 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return status is not None and status.isDirectory()
 
 
+def without_withdrawn(rows: DataFrame) -> DataFrame:
+    """Rows that stand: those added and not withdrawn later.  Withdrawals are rare, so the join is small."""
+    withdrawn = rows.filter("change < 0").select("msg_id", "arrived_at")
+    return rows.filter("change > 0").join(withdrawn, ["msg_id", "arrived_at"], "left_anti").select(*rows.columns)
+
+
 def batch_writer(results_path: str, late_path: str):
-    """A ``foreachBatch`` function that splits arrivals into the two tables, once per batch id."""
+    """A ``foreachBatch`` function that splits messages into the two tables, once per batch id."""
+    tables = {
+        results_path: (RESULTS_TABLE, lambda rows: clean_feed_rows(rows.filter(~is_late()))),
+        late_path: (LATE_TABLE, lambda rows: late_rows(rows.filter(is_late()))),
+    }
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        targets = {
-            f"{results_path}/batch_id={batch_id}": lambda b: clean_feed_rows(b.filter(~is_late())),
-            f"{late_path}/batch_id={batch_id}": lambda b: late_rows(b.filter(is_late())),
-        }
-        pending = {p: f for p, f in targets.items() if not _path_exists(spark, f"{p}/_SUCCESS")}
+        pending = [path for path in tables if not _path_exists(spark, f"{path}/batch_id={batch_id}/_SUCCESS")]
         if not pending:
             return
-        batch.persist()
+        messages = changed_messages(batch).persist()
         try:
-            for path, derive in pending.items():
-                derive(batch).write.mode("overwrite").parquet(path)
+            revised = messages.filter("revised").select("msg_id")
+            any_revised = bool(revised.take(1))
+            for path in pending:
+                schema, derive = tables[path]
+                rows = derive(messages).withColumn("change", F.lit(1))
+                if any_revised:
+                    former = read_table(spark, path, schema, before_batch=batch_id).join(revised, "msg_id", "left_semi")
+                    rows = rows.unionByName(former.withColumn("change", F.lit(-1)))
+                rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            messages.unpersist()
 
     return write
 
@@ -191,30 +191,36 @@ def ingest_feed(
     available_now: bool = True,
     processing_time: str | None = None,
 ):
-    """Starts the ingest: deduplicated, split into on-time results and late arrivals.
+    """Starts the ingest: one row per message, split into on-time results and late arrivals.
 
     Returns the running query.  ``available_now`` processes what has landed
-    and stops; otherwise the query runs on ``processing_time`` triggers.
+    and stops; otherwise the query runs on ``processing_time`` triggers.  The
+    state lies on disk whatever the session's settings.
     """
     writer = (
-        first_arrivals(feed)
-        .writeStream.foreachBatch(batch_writer(results_path, late_path))
+        first_copies(feed)
+        .writeStream.outputMode("update").foreachBatch(batch_writer(results_path, late_path))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
+    with disk_backed_state(feed.sparkSession):
+        return writer.start()
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A table written by the ingest, read whole; empty when no batch has been written yet."""
+def read_table(spark: SparkSession, path: str, schema: T.StructType, before_batch: int | None = None) -> DataFrame:
+    """The rows of an ingest table that stand, after all batches or those before one; empty when none is written yet."""
     if not _path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    rows = spark.read.schema(T.StructType([*schema.fields, CHANGE, T.StructField("batch_id", T.LongType())])).parquet(path)
+    if before_batch is not None:
+        rows = rows.filter(F.col("batch_id") < before_batch)
+    return without_withdrawn(rows).select(*schema.fieldNames())
 
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A table written by the ingest, read as a stream of its new batch folders."""
-    return spark.readStream.schema(schema).parquet(f"{path}/batch_id=*").select(*schema.fieldNames())
+    """An ingest table as a stream of its new batch folders, with ``change``."""
+    columns = T.StructType([*schema.fields, CHANGE])
+    return spark.readStream.schema(columns).parquet(f"{path}/batch_id=*").select(*columns.fieldNames())

@@ -7,6 +7,7 @@ import os
 import re
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -134,16 +135,46 @@ def test_hourly_windows_are_emitted_once_across_restarts(spark, odd):
         stream = feed.read_feed_stream(spark, f"{landing}/part=*", max_files_per_trigger=1)
         feed.ingest_feed(stream, folder.results, folder.late, folder.checkpoint("ingest")).awaitTermination()
         report = live.medals_per_hour(feed.stream_table(spark, folder.results, feed.RESULTS_TABLE))
-        emitted_per_run.append(stream_jobs.run_append_report(report, folder, "medals_per_hour").count())
+        table = stream_jobs.run_complete_report(report, folder, "medals_per_hour", live.with_final_hours)
+        emitted_per_run.append({tuple(r) for r in table.filter("final").drop("final").collect()})
+    assert 0 < len(emitted_per_run[0]) < len(emitted_per_run[1]) < len(emitted_per_run[2])
+    # A window that was called final never changes, and only the newest are still open.
+    assert emitted_per_run[0] < emitted_per_run[1] < emitted_per_run[2]
     emitted = spark.read.parquet(folder.output("medals_per_hour"))
     starts = [r.window_start for r in emitted.collect()]
-    assert len(starts) == len(set(starts))
-    assert emitted_per_run[0] < emitted_per_run[1] < emitted_per_run[2]
+    assert len(starts) == len(set(starts)) and emitted.filter("NOT final").count() <= 3
     want = bag(duck(odd).execute(feed_sql.STREAM_MEDALS_PER_HOUR).fetchall())
-    got = bag(emitted.select("window_start", "messages", "medals", "points").collect())
-    # Every emitted window is final and correct; only the newest, still open, may be missing.
-    assert not (got - want)
-    assert 0 < sum((want - got).values()) <= 3
+    assert bag(emitted.drop("final").collect()) == want
+
+
+def test_an_earlier_copy_that_lands_later_corrects_every_report(spark, small, tmp_path):
+    """Copies land in the wrong order over three runs; after each, all reports are right for what has landed."""
+    # Made-up feed messages of (id, sent, landed, medal, discipline, athlete).
+    runs = [
+        [(1, "10:00", "12:00", "Gold", "Row", "1"), (2, "10:00", "10:30", None, "Row", "2"), (3, "10:00", "10:20", "Gold", "Row", "n/a")],
+        [(1, "10:00", "10:10", "Silver", "Row", "1"), (2, "10:00", "10:20", "Bronze", "Ski", "3"), (3, "10:00", "10:40", None, "Ski", "1")],
+        # A sender's clock is a day ahead; then an hour before all others comes in, and a first copy that was late.
+        [(4, "34:00", "10:05", "Gold", "Row", "2"), (5, "08:30", "09:10", "Gold", "Row", "2"), (2, "08:00", "10:15", "Gold", "Row", "1")],
+    ]
+    day = dt.datetime(2028, 7, 20)
+    at = lambda text: day + dt.timedelta(hours=int(text[:2]), minutes=int(text[3:]))
+    folder = str(tmp_path)
+    for table in ("athlete_bios", "event_results"):
+        spark.read.parquet(os.path.join(small, f"{table}.parquet")).limit(300).write.parquet(f"{folder}/{table}.parquet")
+    live_folders = {name: stream_jobs.LiveFolder(f"{folder}/live/{name}") for name in STREAM_CASES}
+    for rows in runs:
+        messages = [
+            (i, at(sent), at(landed), "2028 Summer Games", "Eight, Men", "1", medal, "A B", athlete, "AAA", discipline)
+            for i, sent, landed, medal, discipline, athlete in rows
+        ]
+        spark.createDataFrame(messages, schemas.RESULT_FEED).coalesce(1).write.mode("append").parquet(f"{folder}/result_feed.parquet")
+        for name, (job, sql) in STREAM_CASES.items():
+            got = job(spark, folder, live_folders[name])
+            con = duckdb.connect()
+            con.execute("SET TimeZone='UTC'")
+            for table in ("athlete_bios", "event_results", "result_feed"):
+                con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet/*.parquet')")
+            assert bag(got.collect()) == bag(con.execute(sql).fetchall()), (name, rows)
 
 
 def test_live_deployment_runs_every_report_concurrently(spark, small):
