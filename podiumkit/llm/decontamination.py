@@ -123,8 +123,12 @@ def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         wanted.select("item_id", F.col("keys").alias("item_keys"), F.col("weights").alias("item_weights")), "item_id"
     )
     total = lambda weights: F.aggregate(weights, F.lit(0), lambda a, w: a + w)
+    # A shingle counts as often as both sides have it.
+    times = lambda keys, key: F.size(F.filter(keys, lambda k: k == key))
     common = F.aggregate(
-        F.zip_with("keys", "weights", lambda k, w: F.when(F.array_contains("item_keys", k), w).otherwise(0)), F.lit(0), lambda a, w: a + w
+        F.array_intersect("keys", "item_keys"), F.lit(0),
+        lambda sum, key: sum + F.element_at("item_weights", F.array_position("item_keys", key).cast("int"))
+        * F.least(times("keys", key), times("item_keys", key)),
     )
     similarity = F.col("common") / (total(F.col("weights")) + total(F.col("item_weights")) - F.col("common"))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("order"), "length")).alias("best")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumkit.llm import textops
@@ -93,12 +93,15 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, entries: int = MODEL_ENTRIES) -> Model:
-    """Learns from ``text`` and ``lang``, reading at most ``docs_per_language`` whole texts of each language."""
+    """Learns from ``text`` and ``lang``, reading about ``docs_per_language`` whole texts of each language, or all.
+
+    A hash of ``doc_id`` chooses them, as large a share of each language as gives that number.
+    """
     rows = docs.filter("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    sizes = small_side(stored(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("size")), "language-sizes"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     chosen = stored(
-        rows.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= docs_per_language).select("doc_id"),
-        "language-sample",
+        rows.join(sizes, "lang").filter(place * F.col("size") < docs_per_language).select("doc_id").distinct(), "language-sample"
     )
     sample = docs.join(small_side(chosen), "doc_id", "left_semi").select("lang", F.lower("text").alias("text"))
     counted = stored(
@@ -156,8 +159,10 @@ def identify(docs: DataFrame, model: Model, text: Column | None = None) -> DataF
 
     Only the text decides.  A NULL text or one without a letter is ``und`` with
     score 0, and so is every text if the model has no language.  Ties go to the
-    language first in the alphabet.
+    language first in the alphabet.  Columns of ``docs`` with these names are
+    replaced.
     """
+    docs = docs.drop("lang_pred", "score")
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
     names = [*docs.columns]

@@ -54,8 +54,10 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", max_ratio: float = M
     A line repeated within a page counts once for it, white space around a line
     does not matter, and blank lines always stay.  All pages of a site count,
     those without text too.  Documents stay even if no line is left; NULL texts
-    stay NULL, and documents with a NULL site are left as they are.
+    stay NULL, and documents with a NULL site are left as they are.  A column of
+    ``docs`` named ``removed_lines`` is replaced.
     """
+    docs = docs.drop("removed_lines")
     known = small_side(stored(boilerplate(docs, site, max_ratio, min_pages), "boilerplate").withColumnsRenamed(
         {"site": "_site", "lines": "_lines"}))
     found = docs.join(known, docs[site] == F.col("_site"), "left").withColumn(

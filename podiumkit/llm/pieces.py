@@ -211,8 +211,10 @@ def encode(docs: DataFrame, model_file: str, key: str = "doc_id", temperature: f
     """``docs`` with ``pieces``, the ids of a sampled segmentation of ``text`` seeded by ``key``.
 
     NULL texts give NULL and empty ones an empty list.  Rows with equal key and
-    text get equal pieces; a NULL key is a key like any other.
+    text get equal pieces; a NULL key is a key like any other.  A column of
+    ``docs`` named ``pieces`` is replaced.
     """
+    docs = docs.drop("pieces")
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_file, temperature))
     names = [*docs.columns]
 
@@ -230,7 +232,11 @@ def encode(docs: DataFrame, model_file: str, key: str = "doc_id", temperature: f
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``encoded`` with ``decoded``, the text that ``pieces`` stand for; NULL stays NULL."""
+    """``encoded`` with ``decoded``, the text that ``pieces`` stand for; NULL stays NULL.
+
+    An earlier column of that name is replaced.
+    """
+    encoded = encoded.drop("decoded")
     shared = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(model_file))
     names = [*encoded.columns]
 

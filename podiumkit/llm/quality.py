@@ -53,7 +53,7 @@ def fit(rated: DataFrame, rated_docs: int = RATED_DOCS, steps: int = 150) -> Mod
     Reads at most ``rated_docs`` whole documents.  Without two grades there is
     nothing to tell apart, and every text is expected to have the one grade.
     """
-    rows = rated.dropna(subset=["doc_id", "text", "grade"])
+    rows = rated.filter("doc_id IS NOT NULL AND text IS NOT NULL AND grade IS NOT NULL")
     chosen = stored(rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rated_docs), "quality-sample")
     sample = rows.join(small_side(chosen), "doc_id", "left_semi").select("text", F.col("grade").cast("int").alias("grade")).toArrow().combine_chunks()
     grades, level = np.unique(sample["grade"].to_numpy(), return_inverse=True)
@@ -88,8 +88,9 @@ def grade(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with ``expected_grade`` and ``at_least``, the chance of every grade above the lowest, or better.
 
     Whole texts count.  NULL and empty texts are graded as texts without any
-    known feature.
+    known feature.  Columns of ``docs`` with these names are replaced.
     """
+    docs = docs.drop("expected_grade", "at_least")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = [*docs.columns]
 

@@ -259,8 +259,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     Whole texts are scored, case does not matter.  NULL and empty texts, and
     those without three letters in a word, get the score of a text that has
-    nothing toxic in it.
+    nothing toxic in it.  Columns of ``docs`` with these names are replaced.
     """
+    docs = docs.drop("score", "predicted")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = [*docs.columns]
 

@@ -53,8 +53,10 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
 
     An entry counts from its listing (included) to its removal (excluded).  A
     capture with a NULL or empty URL or without a fetch time is not blocked;
-    repeated captures are judged alike.
+    repeated captures are judged alike.  Columns of ``captures`` with these names
+    are replaced.
     """
+    captures = captures.drop("blocked", "blocked_by")
     intervals = small_side(stored(list_intervals(changes), "url-intervals"))
     asked = captures.select("url", "fetched_at").dropna().distinct()
     keys = asked.select("url", "fetched_at", F.explode(entries_for(F.col("url"))).alias("entry")).filter("entry != ''")

@@ -31,7 +31,7 @@ def odd_docs(spark):
     texts = [None, "", "  \n\t", "one two", "one two", " ".join(base), " ".join(near), " ".join(base), " ".join(words(2, 60_000))]
     rows = [(i, t, None if i % 2 else "en", None if i == 3 else "site", None) for i, t in enumerate(texts)]
     rows += [rows[5], (None, "text without an id", None, None, None)]
-    return spark.createDataFrame(rows, SCHEMA).withColumn("component", F.lit("x")).withColumn("score", F.lit(7)).drop("score")
+    return spark.createDataFrame(rows, SCHEMA).withColumn("component", F.lit("x")).withColumn("score", F.lit(7))
 
 
 @pytest.fixture(scope="module")
@@ -224,4 +224,77 @@ def test_short_texts_in_a_long_frame_are_no_copies(spark, tmp_path):
     assert got == own | {0: rows[0][1]}
 
 
+def test_columns_named_like_results_are_replaced_and_kept_by_the_pipeline(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"the cat {i} sat\non the mat", "en", "s", 1) for i in range(4)], SCHEMA)
+    clashing = docs
+    for name in ("score", "predicted", "lang_pred", "removed_lines", "expected_grade", "at_least", "pieces", "decoded", "component"):
+        clashing = clashing.withColumn(name, F.lit(7))
+    model = language_id.fit(clashing)
+    assert {r.lang_pred for r in language_id.identify(clashing, model).collect()} == {"en"}
+    assert line_dedup.drop_boilerplate(clashing).agg(F.sum("removed_lines")).first()[0] == 4
+    nobody = toxicity.fit(clashing.limit(0).withColumn("toxic", F.lit(1)))
+    assert toxicity.score(clashing, nobody).filter("score BETWEEN 0 AND 1").count() == 4
+    grades = quality.fit(clashing.limit(0).withColumn("grade", F.lit(1)))
+    assert quality.grade(clashing, grades).filter("expected_grade = 7").count() == 0
+    kept = corpus_pipeline.known_language(spark, clashing, str(tmp_path))
+    assert kept.columns == clashing.columns and kept.filter("score = 7").count() == 4
+    captures = spark.createDataFrame([("http://a.example", 1, 2)], "url string, blocked int, blocked_by int").withColumn("fetched_at", F.current_timestamp())
+    none = spark.createDataFrame([], "entry string, listed boolean, changed_at timestamp")
+    assert [r.blocked for r in url_filters.judge_captures(captures, none).collect()] == [False]
+
+
+def test_without_any_known_language_all_documents_stay(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"some text {i}", None, "s", 1) for i in range(5)], SCHEMA)
+    assert corpus_pipeline.known_language(spark, docs, str(tmp_path)).count() == 5
+
+
+def test_a_repeated_word_is_no_benchmark_item(spark):
+    item = ["no"] * 20 + words(70, 20)
+    docs = spark.createDataFrame([(1, " ".join(["no"] * 60)), (2, " ".join(item))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert [(r.doc_id, r.similarity) for r in decontamination.leaks(docs, items).collect()] == [(2, 1.0)]
+
+
+def test_removed_passages_equal_brute_force(spark):
+    rng, passages = random.Random(6), [words(80 + k, 90) for k in range(4)]
+    texts = []
+    for i in range(40):
+        parts = [words(600 + i, rng.randint(0, 30))]
+        for passage in rng.sample(passages, 2):
+            start = rng.randint(0, 40)
+            parts += [passage[start : start + rng.randint(30, 90)], words(700 + 7 * i, rng.randint(0, 5))]
+        texts.append([w for part in parts for w in part])
+    first: dict[tuple, int] = {}
+    for i, text in enumerate(texts):
+        for at in range(len(text) - 49):
+            first.setdefault(tuple(text[at : at + 50]), i)
+    kept = {}
+    for i, text in enumerate(texts):
+        covered = {k for at in range(len(text) - 49) if first[tuple(text[at : at + 50])] < i for k in range(at, at + 50)}
+        kept[i] = " ".join(w for k, w in enumerate(text) if k not in covered)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.kept_text for r in repeated_passages.remove_repeated_passages(docs).collect()} == kept
+
+
+def test_exact_groups_equal_brute_force(spark, tmp_path):
+    rng = random.Random(9)
+    texts = ["".join(rng.choice("ab \n\u00a0") for _ in range(rng.randint(0, 6))) for _ in range(200)]
+    groups: dict[str, list[int]] = {}
+    for i, text in enumerate(texts):
+        groups.setdefault("".join(c for c in text if c not in " \t\n\x0b\x0c\r"), []).append(i)
+    want = {i: (max(g, key=lambda k: (len(texts[k]), -k)), len(g)) for g in groups.values() for i in g}
+    path = str(tmp_path / "docs")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3).write.parquet(path)
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.exact_duplicates(spark, path).collect()} == want
+
+
+def test_boilerplate_equals_brute_force(spark):
+    rng = random.Random(10)
+    pages = [(i, "\n".join(rng.choice("abcdefghij") * 3 for _ in range(rng.randint(1, 4))), f"s{i % 3}") for i in range(90)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string"), max_ratio=0.3).collect()}
+    for i, text, site in pages:
+        own = [set(t.split("\n")) for _, t, s in pages if s == site]
+        assert got[i] == "\n".join(line for line in text.split("\n") if sum(line in p for p in own) <= 0.3 * len(own))
+
+
 SCHEMA_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
