@@ -22,9 +22,18 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without a recognisable language; ``lang`` stays as it was."""
-    found = language_id.identify(docs, language_id.fit(docs))
-    return found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
+    """Drops documents without a recognisable language; ``lang`` stays as it was.
+
+    If no document names its language, none can be learnt, and all documents stay.
+    """
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs
+    # The other columns travel together, so that none is taken for a result.
+    others = [name for name in docs.columns if name != "text"]
+    found = language_id.identify(docs.select("text", F.struct(*others).alias("row")), model)
+    clear = found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    return clear.select("text", "row.*").select(*docs.columns)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,8 +60,13 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def in_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Adds the token ids of each text, from the model in the folder that TOKENIZER_DIR names."""
-    return pieces.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Adds the token ids of each text and whether they decode to exactly this text.
+
+    The model lies in the folder that TOKENIZER_DIR names.
+    """
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = pieces.decode(pieces.encode(docs, model_file), model_file)
+    return decoded.withColumn("lossless", F.col("decoded").eqNullSafe(F.col("text"))).drop("decoded")
 
 
 STAGES = [

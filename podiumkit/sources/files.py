@@ -23,6 +23,9 @@ CSV_NULL = "\\N"
 # Values may span lines, so a CSV file is read by one task; files are cut at this many rows.
 CSV_ROWS_PER_FILE = 1_000_000
 
+# Session setting: the number of tasks that parse a raw table.
+PARSE_TASKS = "spark.podiumkit.parseTasks"
+
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": CSV_NULL,
@@ -49,14 +52,24 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deals the rows out to as many tasks as the session's ``spark.podiumkit.parseTasks`` asks for; off by default.
+
+    A table written as a single row group is otherwise read and parsed by one
+    task.  Tables of several files are parsed in parallel anyway.
+    """
+    tasks = df.sparkSession.conf.get(PARSE_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df
+
+
 def read_athlete_bios(spark: SparkSession, path: str) -> DataFrame:
     """Raw biographies, sixteen text columns."""
-    return read_parquet(spark, path, schemas.ATHLETE_BIOS)
+    return spread(read_parquet(spark, path, schemas.ATHLETE_BIOS))
 
 
 def read_event_results(spark: SparkSession, path: str) -> DataFrame:
     """Raw results, eight text columns."""
-    return read_parquet(spark, path, schemas.EVENT_RESULTS)
+    return spread(read_parquet(spark, path, schemas.EVENT_RESULTS))
 
 
 def read_result_feed(spark: SparkSession, path: str) -> DataFrame:
