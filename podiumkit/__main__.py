@@ -2,8 +2,8 @@
 
     python -m podiumkit JOB DATA_FOLDER [--output PATH] [--show N] [--master URL]
 
-JOB is the name of a function in ``podiumkit.plans.jobs``,
-``podiumkit.plans.stream_jobs`` or ``podiumkit.plans.column_jobs``.  The
+JOB is the name of a function in one of the ``*jobs`` modules of
+``podiumkit.plans`` that turns a session and a data folder into a table.  The
 result is written as Parquet to ``--output`` (replacing earlier output) or
 its first rows are shown.  ``spark.checkpoint.dir`` must name a shared folder
 on a cluster; pass it with ``--conf``.
@@ -15,7 +15,7 @@ import argparse
 import inspect
 import sys
 
-from podiumkit.plans import column_jobs, jobs, stream_jobs
+from podiumkit.plans import archive_jobs, column_jobs, jobs, person_jobs, stream_jobs
 from podiumkit.session import build_session
 from podiumkit.sources import files
 
@@ -23,12 +23,13 @@ from podiumkit.sources import files
 def available_jobs() -> dict:
     """Every job of (session, data folder) by name."""
     found = {}
-    for module in (column_jobs, jobs, stream_jobs):
+    for module in (archive_jobs, column_jobs, jobs, person_jobs, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params == ["spark", "data_dir"]:
+            signature = inspect.signature(fn)
+            required = [p.name for p in signature.parameters.values() if p.default is p.empty]
+            if required == ["spark", "data_dir"] and signature.return_annotation == "DataFrame":
                 found[name] = fn
     return found
 

@@ -193,7 +193,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow
 
 
 def test_no_batch_job_runs_python(spark, small):
-    """Every batch job plans with built-in expressions only; Python appears only in the feed ingest."""
+    """Every batch job plans with built-in expressions only."""
     from podiumkit.__main__ import available_jobs
     from podiumkit.plans import stream_jobs
 

@@ -124,7 +124,8 @@ def test_command_line_lists_every_registered_kind_of_job():
     from podiumkit.__main__ import available_jobs
 
     names = available_jobs()
-    for expected in ("clean_results", "year_total_points", "stream_clean_feed", "measurements", "publish_layers"):
+    for expected in ("clean_results", "year_total_points", "stream_clean_feed", "measurements", "publish_layers", "consolidate_athletes",
+                     "update_layers_with_feed"):
         assert expected in names
 
 
