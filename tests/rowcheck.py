@@ -15,6 +15,8 @@ RAW_TABLES = ("athlete_bios", "event_results", "result_feed")
 def normalise(value):
     if value is None:
         return None
+    if isinstance(value, list):
+        return tuple(map(normalise, value))
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)
     if isinstance(value, dt.datetime):
