@@ -29,6 +29,8 @@ from podiumkit.llm import textops
 from podiumkit.llm.tables import documents
 
 MAX_PIECE = 16
+# Text whose lattices are in memory at once; they take some 200 bytes for each of its bytes.
+LATTICE_BYTES = 1 << 19
 _SLOT_BITS = 21
 _NONE = -2
 # Bounds that keep sums of products of weights finite and above zero.
@@ -221,7 +223,7 @@ def encode(docs: DataFrame, model_file: str, key: str = "doc_id", temperature: f
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seeds = batch["_seed"].to_numpy().view(np.uint64)
-            for chunk in textops.chunks(batch["_text"]):
+            for chunk in textops.chunks(batch["_text"], LATTICE_BYTES):
                 ids, bounds = sample(shared.value, chunk, seeds[chunk.rows])
                 none = batch["_text"][chunk.rows].is_null().to_numpy(zero_copy_only=False)
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids), mask=pa.array(none))
