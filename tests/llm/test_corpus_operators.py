@@ -255,7 +255,8 @@ def test_a_repeated_word_is_no_benchmark_item(spark):
     assert [(r.doc_id, r.similarity) for r in decontamination.leaks(docs, items).collect()] == [(2, 1.0)]
 
 
-def test_removed_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("group_words", [repeated_passages.GROUP_WORDS, 2000, 60])
+def test_removed_passages_equal_brute_force(spark, group_words):
     rng, passages = random.Random(6), [words(80 + k, 90) for k in range(4)]
     texts = []
     for i in range(40):
@@ -273,7 +274,7 @@ def test_removed_passages_equal_brute_force(spark):
         covered = {k for at in range(len(text) - 49) if first[tuple(text[at : at + 50])] < i for k in range(at, at + 50)}
         kept[i] = " ".join(w for k, w in enumerate(text) if k not in covered)
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
-    assert {r.doc_id: r.kept_text for r in repeated_passages.remove_repeated_passages(docs).collect()} == kept
+    assert {r.doc_id: r.kept_text for r in repeated_passages.remove_repeated_passages(docs, group_words).collect()} == kept
 
 
 def test_exact_groups_equal_brute_force(spark, tmp_path):
