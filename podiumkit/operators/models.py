@@ -3,12 +3,14 @@
 Both are fitted and applied with Spark.  The classifier is a Spark ML
 pipeline: its logistic regression trains with distributed L-BFGS on the
 master rows aggregated to distinct input combinations, and scores every row
-in a map-only pass.  The imputation is a per-sex least-squares fit computed
+after a join to its discipline's medal odds.  The imputation is a per-sex least-squares fit computed
 from one aggregation of sums.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -20,10 +22,14 @@ from pyspark.sql import functions as F
 from podiumkit import functions as X
 from podiumkit.functions import patterns as P
 
-# Inputs of the medal model, all categorical; a NULL is a category of its own.
+# Inputs of the medal model with few values; a NULL is a category of its own.
 # Height and weight enter as bands of BAND_WIDTH centimetres or kilograms.
-CATEGORICAL = ("discipline", "gender", "season", "age_group", "height_band", "weight_band")
+CATEGORICAL = ("gender", "season", "age_group", "height_band", "weight_band")
 BAND_WIDTH = 5
+# Disciplines are free text without a bound on their number, so each enters as
+# one figure: the log odds of a medal in it, as if this many average entries more
+# had been seen.
+PRIOR_ENTRIES = 10
 
 
 def _model_inputs(master: DataFrame) -> DataFrame:
@@ -33,7 +39,7 @@ def _model_inputs(master: DataFrame) -> DataFrame:
         "weight_band": X.int_div(F.col("weight_kg"), F.lit(BAND_WIDTH)),
     }
     cols = [F.col(c) for c in master.columns]
-    for c in CATEGORICAL:
+    for c in ("discipline", *CATEGORICAL):
         value = bands.get(c, F.col(c))
         cols.append(F.coalesce(value.cast("string"), F.lit("<null>")).alias(f"{c}_cat"))
     cols.append((F.col("performance_result") == P.MEDALIST).cast("double").alias("label"))
@@ -47,7 +53,7 @@ def training_rows(inputs: DataFrame) -> DataFrame:
     by the number of category combinations, not by the number of rows, so the
     optimiser's many passes run over a small table.
     """
-    cats = [f"{c}_cat" for c in CATEGORICAL]
+    cats = [f"{c}_cat" for c in ("discipline", *CATEGORICAL)]
     counts = inputs.groupBy(*cats).agg(
         F.sum("label").alias("medals"), F.count(F.lit(1)).alias("rows")
     )
@@ -62,12 +68,22 @@ def training_rows(inputs: DataFrame) -> DataFrame:
     ).select(*cats, "w.label", "w.weight").filter(F.col("weight") > 0)
 
 
+def discipline_odds(train: DataFrame) -> tuple[DataFrame, float]:
+    """(discipline_cat, discipline_odds) of the training rows, and the log odds over all of them."""
+    medals = F.sum(F.col("label") * F.col("weight"))
+    total = train.agg(medals.alias("medals"), F.sum("weight").alias("rows")).first()
+    share = ((total.medals or 0.0) + 0.5) / ((total.rows or 0.0) + 1.0)
+    won = F.col("medals") + PRIOR_ENTRIES * share
+    lost = F.col("rows") - F.col("medals") + PRIOR_ENTRIES * (1 - share)
+    counts = train.groupBy("discipline_cat").agg(medals.alias("medals"), F.sum("weight").alias("rows"))
+    return counts.select("discipline_cat", F.log(won / lost).alias("discipline_odds")), math.log(share / (1 - share))
+
+
 def medal_model(max_iter: int = 100) -> Pipeline:
-    """One-hot categories into an unregularised, weighted logistic regression.
+    """One-hot categories and the discipline's log odds into an unregularised, weighted logistic regression.
 
     Without regularisation the fitted probabilities sum to the number of
-    medalists overall and within every category of every input, so the mean
-    predicted chance matches the medal share of each discipline.
+    medalists overall and within every category.
     """
     indexer = StringIndexer(
         inputCols=[f"{c}_cat" for c in CATEGORICAL],
@@ -79,7 +95,9 @@ def medal_model(max_iter: int = 100) -> Pipeline:
         outputCols=[f"{c}_vec" for c in CATEGORICAL],
         handleInvalid="keep",
     )
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL], outputCol="features")
+    assembler = VectorAssembler(
+        inputCols=["discipline_odds", *(f"{c}_vec" for c in CATEGORICAL)], outputCol="features"
+    )
     regression = LogisticRegression(
         featuresCol="features", labelCol="label", weightCol="weight", maxIter=max_iter, regParam=0.0, tol=1e-7
     )
@@ -91,16 +109,21 @@ def medalist_classifier(master: DataFrame, max_iter: int = 100, train_on: DataFr
 
     The model trains on the aggregated input combinations of ``train_on``
     (by default the master rows themselves), persisted while the optimiser
-    makes its passes; scoring is a map-only pass over the master rows.
+    makes its passes.  Scoring joins each row to its discipline's odds; a
+    discipline that the training rows lack counts as an average one.
     """
     inputs = _model_inputs(master)
     source = inputs if train_on is None else _model_inputs(train_on)
-    train = training_rows(source).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = training_rows(source).persist(StorageLevel.MEMORY_AND_DISK)
+    odds, average = discipline_odds(counts)
+    with_odds = lambda rows: rows.join(odds, "discipline_cat", "left").fillna({"discipline_odds": average})
+    train = with_odds(counts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = medal_model(max_iter).fit(train)
     finally:
         train.unpersist()
-    scored = fitted.transform(inputs)
+        counts.unpersist()
+    scored = fitted.transform(with_odds(inputs))
     prob = vector_to_array(F.col("probability"))[1]
     return scored.select(*master.columns, prob.cast("double").alias("medal_prob"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -201,3 +202,15 @@ def test_imputed_heights_track_hidden_known_heights(spark, medium):
     assert judged
     for r in judged:
         assert abs(r.est - r.true) <= 3
+
+
+def test_disciplines_enter_the_medal_model_as_one_figure(spark):
+    """However many disciplines there are, the driver holds none of their names; rare ones stay near the average."""
+    rows = [(f"d{i}", 1.0, 1.0) for i in range(50)] + [("big", 1.0, 100.0), ("big", 0.0, 900.0), ("none", 0.0, 950.0)]
+    odds, average = models.discipline_odds(spark.createDataFrame(rows, "discipline_cat string, label double, weight double"))
+    share = 150.5 / 2001
+    assert math.isclose(average, math.log(share / (1 - share)))
+    got = {r.discipline_cat: r.discipline_odds for r in odds.collect()}
+    assert math.isclose(got["big"], math.log((100 + 10 * share) / (900 + 10 * (1 - share))))
+    assert math.isclose(got["d7"], math.log((1 + 10 * share) / (10 * (1 - share)))) and got["none"] < average < got["d7"]
+    assert not any("discipline_cat" in str(stage.extractParamMap()) for stage in models.medal_model().getStages())
