@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from podiumkit.session import run_folder
 from podiumkit.sources.files import read_parquet, table_path
@@ -31,8 +32,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Marks a table of a few short columns for broadcast if it has at most ``max_rows`` rows.
 
-    The rows are counted first; a larger table is returned as it is, and Spark
-    then joins it by shuffling.  Give it a table that is cheap to count, such
-    as a stored one.
+    Each item of a list column counts as a row more, so long lists aren't taken
+    for a small table.  The rows are counted first; a larger table is returned
+    as it is, and Spark then joins it by shuffling.  Give it a table that is
+    cheap to count, such as a stored one.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    lists = [F.col(field.name) for field in df.schema if isinstance(field.dataType, ArrayType)]
+    items = sum((F.when(items.isNotNull(), F.size(items)).otherwise(0) for items in lists), F.lit(1))
+    rows = df.agg(F.sum(items)).first()[0] if lists else df.count()
+    return F.broadcast(df) if (rows or 0) <= max_rows else df

@@ -13,6 +13,7 @@ from podiumkit.llm import (
     decontamination, exact_dedup, language_id, line_dedup, near_dedup, pieces, quality, repeated_passages, toxicity,
     url_filters,
 )
+from podiumkit.llm.tables import small_side
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -289,6 +290,12 @@ def test_exact_groups_equal_brute_force(spark, tmp_path):
     assert {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.exact_duplicates(spark, path).collect()} == want
 
 
+def test_long_lists_are_not_broadcast(spark):
+    lists = spark.createDataFrame([(1, list(range(8))), (2, None), (3, [])], "site long, lines array<long>")
+    plan = lambda most: small_side(lists, most)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in plan(11) and "broadcast" not in plan(10)
+
+
 def test_boilerplate_equals_brute_force(spark):
     rng = random.Random(10)
     pages = [(i, "\n".join(rng.choice("abcdefghij") * 3 for _ in range(rng.randint(1, 4))), f"s{i % 3}") for i in range(90)]
