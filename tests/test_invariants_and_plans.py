@@ -178,7 +178,7 @@ def test_the_shared_id_is_split_when_the_join_shuffles(spark, medium, tmp_path):
         df = jobs.master_of(spark, folder)
         rows = df.collect()
         plan = plan_text(df)
-        assert "SortMergeJoin(skew=true)" in plan
+        assert "ShuffledHashJoin(skew=true)" in plan
         assert len(rows) == jobs.master_of(spark, medium).count()
     finally:
         for key, value in before.items():
@@ -188,6 +188,18 @@ def test_the_shared_id_is_split_when_the_join_shuffles(spark, medium, tmp_path):
                 spark.conf.set(key, value)
 
 
+def test_joins_to_athletes_never_sort_the_results(spark, small):
+    """The results of a shared id are streamed past a hash table of athletes instead of sorted in memory."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (jobs.master_of, jobs.join_inner, jobs.orphan_results, jobs.gender_sex_mismatch):
+            text = plan_text(job(spark, small))
+            assert "ShuffledHashJoin" in text and "Sort" not in text, job.__name__
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas",
                 "PythonUDF", "AggregateInPandas", "WindowInPandas")
 
