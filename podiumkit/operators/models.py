@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from podiumkit import functions as X
 from podiumkit.functions import patterns as P
+from podiumkit.session import run_folder
+from podiumkit.sources import files
 
 # Inputs of the medal model with few values; a NULL is a category of its own.
 # Height and weight enter as bands of BAND_WIDTH centimetres or kilograms.
@@ -110,18 +112,25 @@ def medalist_classifier(master: DataFrame, max_iter: int = 100, train_on: DataFr
     The model trains on the aggregated input combinations of ``train_on``
     (by default the master rows themselves), persisted while the optimiser
     makes its passes.  Scoring joins each row to its discipline's odds; a
-    discipline that the training rows lack counts as an average one.
+    discipline that the training rows lack counts as an average one.  The odds
+    are stored first: Spark then knows their size and need not shuffle the master
+    rows by discipline while they are few, nor aggregate the training rows again.
     """
     inputs = _model_inputs(master)
     source = inputs if train_on is None else _model_inputs(train_on)
     counts = training_rows(source).persist(StorageLevel.MEMORY_AND_DISK)
-    odds, average = discipline_odds(counts)
-    with_odds = lambda rows: rows.join(odds, "discipline_cat", "left").fillna({"discipline_odds": average})
-    train = with_odds(counts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fitted = medal_model(max_iter).fit(train)
+        computed, average = discipline_odds(counts)
+        path = f"{run_folder(master.sparkSession, 'medalist_classifier')}/discipline_odds"
+        files.write_parquet(computed, path)
+        odds = files.read_parquet(master.sparkSession, path, computed.schema)
+        with_odds = lambda rows: rows.join(odds, "discipline_cat", "left").fillna({"discipline_odds": average})
+        train = with_odds(counts).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fitted = medal_model(max_iter).fit(train)
+        finally:
+            train.unpersist()
     finally:
-        train.unpersist()
         counts.unpersist()
     scored = fitted.transform(with_odds(inputs))
     prob = vector_to_array(F.col("probability"))[1]

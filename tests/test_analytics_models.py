@@ -118,6 +118,12 @@ def test_medal_chance_is_calibrated_overall_and_per_discipline(spark, medium):
     assert scored.count() == jobs.master_of(spark, medium).count()
 
 
+def test_scoring_does_not_aggregate_the_training_rows_again(spark, small):
+    plan = models.medalist_classifier(jobs.master_of(spark, small), max_iter=1)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
+    assert "BroadcastHashJoin [discipline_cat" in plan
+
+
 def test_imputation_keeps_known_values_and_stays_in_range(spark, odd):
     athletes = jobs.athletes_clean_of(spark, odd)
     out = models.impute_measurements(athletes).cache()
