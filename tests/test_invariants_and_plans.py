@@ -200,6 +200,11 @@ def test_joins_to_athletes_never_sort_the_results(spark, small):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_duplicate_rows_are_counted_after_the_shuffle(spark, small):
+    text = plan_text(jobs.duplicate_result_rows(spark, small))
+    assert "Aggregate" not in text[text.index("Exchange"):]
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas",
                 "PythonUDF", "AggregateInPandas", "WindowInPandas")
 
