@@ -205,6 +205,17 @@ def test_duplicate_rows_are_counted_after_the_shuffle(spark, small):
     assert "Aggregate" not in text[text.index("Exchange"):]
 
 
+JOBS_OVER_MASTER = (
+    jobs.audit_unknown_age,
+)
+
+
+def test_jobs_over_the_master_table_join_without_a_sort(spark, small):
+    for job in JOBS_OVER_MASTER:
+        text = plan_text(job(spark, small))
+        assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text, job.__name__
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas",
                 "PythonUDF", "AggregateInPandas", "WindowInPandas")
 
