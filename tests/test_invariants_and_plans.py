@@ -208,6 +208,7 @@ def test_duplicate_rows_are_counted_after_the_shuffle(spark, small):
 JOBS_OVER_MASTER = (
     jobs.audit_unknown_age,
     jobs.last_rows,
+    jobs.age_stats_by_discipline,
 )
 
 
