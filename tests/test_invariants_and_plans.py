@@ -209,6 +209,7 @@ JOBS_OVER_MASTER = (
     jobs.audit_unknown_age,
     jobs.last_rows,
     jobs.age_stats_by_discipline,
+    jobs.bmi_stats_by_discipline,
 )
 
 
