@@ -210,6 +210,7 @@ JOBS_OVER_MASTER = (
     jobs.last_rows,
     jobs.age_stats_by_discipline,
     jobs.bmi_stats_by_discipline,
+    lambda spark, folder: reports.podium_rate_by_discipline(jobs.master_of(spark, folder)),
 )
 
 
