@@ -211,6 +211,7 @@ JOBS_OVER_MASTER = (
     jobs.age_stats_by_discipline,
     jobs.bmi_stats_by_discipline,
     lambda spark, folder: reports.podium_rate_by_discipline(jobs.master_of(spark, folder)),
+    jobs.athletes_by_birth_country,
 )
 
 
