@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumkit import schemas
+from podiumkit.session import run_folder
+from podiumkit.sources import files
 
 COLUMNS = schemas.RESULT_COLUMNS
 
@@ -23,16 +25,27 @@ def message_results(feed: DataFrame) -> DataFrame:
     return feed.groupBy("msg_id").agg(first).select(*(F.col(f"first.{c}").alias(c) for c in COLUMNS))
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes a table under the shared checkpoint folder and reads it back, so that Spark knows its size."""
+    path = f"{run_folder(df.sparkSession, 'archive')}/{name}"
+    files.write_parquet(df, path)
+    return files.read_parquet(df.sparkSession, path, df.schema)
+
+
 def new_results(archive: DataFrame, feed: DataFrame) -> DataFrame:
     """The feed's results that the archive does not hold yet; messages with equal content each give a row.
 
-    The archive is first reduced to the rows that some message repeats.  The feed
-    is small beside it, so Spark can send the messages to the archive and does not
-    have to shuffle the archive.
+    Archive and feed first meet by a hash of the eight columns alone, so whole
+    archive rows are never shuffled to be compared.  Only rows whose hash occurs on
+    both sides are compared in full, which decides.
     """
-    messages = message_results(feed)
-    asked = messages.distinct()
-    held = archive.join(asked, _same_result(archive, asked), "left_semi").select(*COLUMNS).distinct()
+    row_hash = F.xxhash64(*COLUMNS).alias("row_hash")
+    messages = _stored(message_results(feed), "messages")
+    shared = _stored(
+        archive.select(row_hash).join(messages.select(row_hash), "row_hash", "left_semi").distinct(), "shared_hashes"
+    )
+    held = archive.select(*COLUMNS, row_hash).join(shared, "row_hash", "left_semi").select(*COLUMNS).distinct()
+    held = _stored(held, "held")
     return messages.join(held, _same_result(messages, held), "left_anti")
 
 

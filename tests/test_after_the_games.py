@@ -99,6 +99,20 @@ def test_the_archive_takes_each_message_once(spark):
     assert archive.new_results(extended, feed).count() == 0
 
 
+def test_whole_archive_rows_stay_in_place_when_the_feed_is_compared(spark, small):
+    """They meet the feed by a hash beforehand, so the last join reads no archive."""
+    new = archive.new_results(jobs.results(spark, small), archive_jobs.feed_of(spark, small))
+    assert "event_results" not in new._jdf.queryExecution().executedPlan().toString()
+
+
+def test_results_of_equal_hash_are_told_apart(spark):
+    """Spark's hash skips NULLs, so made-up rows with one text in different columns share theirs."""
+    at = dt.datetime(2028, 7, 20)
+    old = spark.createDataFrame([("x", *[None] * 7)], schemas.EVENT_RESULTS)
+    feed = spark.createDataFrame([(1, at, at, None, "x", *[None] * 6), (2, at, at, "x", *[None] * 7)], schemas.RESULT_FEED)
+    assert [(r.games, r.event) for r in archive.new_results(old, feed).collect()] == [(None, "x")]
+
+
 def test_updated_layers_equal_a_full_run(spark, small, tmp_path):
     root, full = str(tmp_path / "layers"), str(tmp_path / "full")
     bios, results, feed = jobs.bios(spark, small), jobs.results(spark, small), archive_jobs.feed_of(spark, small)
