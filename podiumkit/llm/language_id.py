@@ -162,38 +162,33 @@ def identify(docs: DataFrame, model: Model, text: Column | None = None) -> DataF
     language first in the alphabet.  Columns of ``docs`` with these names are
     replaced.
     """
-    docs = docs.drop("lang_pred", "score")
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    names = [*docs.columns]
-    plain = docs.withColumn("_lower", F.lower(F.col("text").cast("string") if text is None else text))
-    plain = plain.withColumn("_letters", F.coalesce(F.col("_lower").rlike(r"\p{L}"), F.lit(False)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def judge(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
-        for batch in batches:
+        for column in texts:
             predicted, share = [], []
-            for chunk in textops.chunks(batch["_lower"]):
+            for chunk in textops.chunks(column):
                 if not model.languages:
                     predicted += [UNKNOWN] * (len(chunk.bounds) - 1)
                     share += [0.0] * (len(chunk.bounds) - 1)
                     continue
                 sums = _text_scores(model, chunk)
-                best = sums.argmax(axis=1)
-                predicted += [model.languages[i] for i in best]
+                predicted += [model.languages[i] for i in sums.argmax(axis=1)]
                 share += (1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)).tolist()
-            letters = batch["_letters"].to_pylist()
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *(batch[name] for name in names),
-                    pa.array([p if ok else UNKNOWN for p, ok in zip(predicted, letters)], pa.string()),
-                    pa.array([float(s) if ok else 0.0 for s, ok in zip(share, letters)], pa.float64()),
-                ],
-                names=[*names, "lang_pred", "score"],
+            yield pa.StructArray.from_arrays(
+                [pa.array(predicted, pa.string()), pa.array([float(s) for s in share], pa.float64())], names=["lang_pred", "score"]
             )
 
-    shape = docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return plain.mapInArrow(score, shape)
+    # Only the lower-cased text goes to Python.  Called non-deterministic, a text is judged once however often its result is used.
+    judged = F.arrow_udf(judge, "lang_pred string, score double").asNondeterministic()
+    lower = F.lower(F.col("text").cast("string") if text is None else text)
+    nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    found = F.when(F.coalesce(lower.rlike(r"\p{L}"), F.lit(False)), judged(lower)).otherwise(nothing)
+    return (
+        docs.drop("lang_pred", "score").withColumn("_found", found)
+        .select("*", "_found.lang_pred", "_found.score").drop("_found")
+    )
 
 
 def held_out(parts: int, part: int) -> Column:

@@ -47,6 +47,25 @@ def test_near_copies_share_a_component(odd_docs, no_docs):
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_near_dedup_hands_few_texts_to_python_at_once(spark, monkeypatch):
+    """The session's own batch size holds again afterwards."""
+    docs = spark.range(20).selectExpr("id AS doc_id", "'some words' AS text")
+    seen = []
+    keep = near_dedup.stored
+    monkeypatch.setattr(near_dedup, "stored", lambda df, name: (
+        seen.append((name, spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))), keep(df, name))[1])
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert near_dedup.near_duplicates(docs).filter("kept").count() == 1
+    assert {rows for name, rows in seen if name in ("near-sketches", "near-sets", "near-links")} == {"1000"}
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
+def test_only_lower_cased_text_goes_to_python_for_its_language(spark, odd_docs, no_docs):
+    """Other columns and the original text would take memory twice over."""
+    found = language_id.identify(odd_docs, language_id.fit(no_docs))
+    assert "MapInArrow" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng, texts = random.Random(3), []
     for group in range(12):
