@@ -24,6 +24,8 @@ DOCS_PER_LANGUAGE = 2_500
 # Words and n-grams kept in the model, the most frequent ones.
 MODEL_ENTRIES = 400_000
 NGRAMS = (4, 3, 2, 1)
+# Text whose n-grams are in memory at once; they take some 300 bytes for each of its bytes.
+CHUNK_BYTES = 1 << 18
 UNKNOWN = "und"
 
 _SEPARATOR = np.ones(256, bool)
@@ -68,7 +70,7 @@ def _ngrams(chunk: textops.Chunk, starts: np.ndarray, ends: np.ndarray, n: int)
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk in textops.chunks(batch["text"]):
+        for chunk in textops.chunks(batch["text"], CHUNK_BYTES):
             chunk = _letters_only(chunk)
             found = textops.words(chunk)
             text = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
@@ -168,7 +170,7 @@ def identify(docs: DataFrame, model: Model, text: Column | None = None) -> DataF
         model = shared.value
         for column in texts:
             predicted, share = [], []
-            for chunk in textops.chunks(column):
+            for chunk in textops.chunks(column, CHUNK_BYTES):
                 if not model.languages:
                     predicted += [UNKNOWN] * (len(chunk.bounds) - 1)
                     share += [0.0] * (len(chunk.bounds) - 1)

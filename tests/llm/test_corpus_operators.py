@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,10 +58,25 @@ def test_near_dedup_hands_few_texts_to_python_at_once(spark, monkeypatch):
         seen.append((name, spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))), keep(df, name))[1])
     before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert near_dedup.near_duplicates(docs).filter("kept").count() == 1
-    assert {rows for name, rows in seen if name in ("near-sketches", "near-sets", "near-links")} == {"1000"}
+    assert {rows for name, rows in seen if name in ("near-sketches", "near-likely", "near-open-sets", "near-sets", "near-links")} == {"1000"}
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
 
 
+@pytest.mark.parametrize("step, most_mb", [(language_id._counts, 60), (near_dedup._sketches, 12), (near_dedup._shingle_lists, 12)])
+def test_python_works_on_little_text_at_once(step, most_mb):
+    """What a step needs at its peak stays with the worker, which later steps use again."""
+    text = " ".join(words(4, 30) * 50)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(200)), "text": [text] * 200, "lang": ["en"] * 200})
+    list(step(iter([batch.slice(0, 1)])))
+    tracemalloc.start()
+    try:
+        for _ in step(iter([batch])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < most_mb << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_only_lower_cased_text_goes_to_python_for_its_language(spark, odd_docs, no_docs):
     """Other columns and the original text would take memory twice over."""
     found = language_id.identify(odd_docs, language_id.fit(no_docs))
